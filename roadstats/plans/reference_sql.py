@@ -1,0 +1,22 @@
+"""Plain SQL statements of what the analyses return.
+
+Each ``sql/<name>.sql`` file states one analysis as a direct join-and-count
+query over the tables registered as views under their names.  They are
+executable specifications: they build every pair the analysis counts, so they
+are meant for small inputs and for testing the Spark plans against.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text stored for analysis ``name``."""
+    return resources.files("roadstats.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    """Names of all stored statements."""
+    folder = resources.files("roadstats.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
