@@ -22,10 +22,13 @@ from roadstats.plans.reports import (
     ANALYSES,
     HEADINGS,
     LINES_SCHEMA,
+    all_report_lines,
     analysis_lines,
     read_report,
     read_reports,
+    report_path,
     write_report,
+    write_reports,
     write_scalar_report,
 )
 from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_tables
@@ -67,18 +70,18 @@ def run_crash_analyses(
 ) -> DataFrame:
     """Run the analyses one after another and write one report each under ``out``.
 
-    Report ``n`` goes to ``<out>/analysis_<n>`` and replaces earlier output.
-    An analysis that fails stops the run.  Returns the result lines of the
+    All reports are written by one Spark job (see :func:`write_reports`);
+    report ``n`` goes to ``<out>/analysis=<n>`` and the folder ``out`` is
+    replaced.  An analysis that fails stops the run.  Returns the result lines of the
     written reports, read back in one scan and without headings:
     ``analysis``, ``position`` (from 1), ``line``.
     """
     numbers = list(analyses)
-    for n in numbers:
-        write_report(analysis_lines(n, tables), HEADINGS[n], f"{out}/analysis_{n}")
+    write_reports(all_report_lines(tables, numbers), out, len(numbers))
     spark = next(iter(tables.values())).sparkSession
-    lines = read_reports(spark, [f"{out}/analysis_{n}" for n in numbers])
+    lines = read_reports(spark, [report_path(out, n) for n in numbers])
     return lines.where(F.col("position") >= 1).select(
-        F.regexp_extract("report", r"analysis_(\d+)$", 1).cast("int").alias("analysis"),
+        F.regexp_extract("report", r"analysis=(\d+)$", 1).cast("int").alias("analysis"),
         "position",
         "line",
     )
@@ -93,7 +96,7 @@ def run_analysis(tables: Mapping[str, DataFrame], n: int, out: str) -> DataFrame
     spark = next(iter(tables.values())).sparkSession
     if n not in HEADINGS:
         return spark.createDataFrame([], LINES_SCHEMA)
-    path = f"{out}/analysis_{n}"
+    path = report_path(out, n)
     write_report(analysis_lines(n, tables), HEADINGS[n], path)
     return read_report(spark, path).where(F.col("position") >= 1)
 
@@ -111,7 +114,7 @@ def run_one_analysis(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
 def motorcycle_crash_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write analysis 2 as a one-line labelled report and read it back (``line``)."""
     units = read_crash_tables(spark, folder, ["crash_units"])["crash_units"]
-    path = shared_folder(spark, "labelled", hashlib.sha1(folder.encode()).hexdigest()[:16], "analysis_2")
+    path = report_path(shared_folder(spark, "labelled", hashlib.sha1(folder.encode()).hexdigest()[:16]), 2)
     write_scalar_report(A.motorcycle_crashes(units), "crash_count", HEADINGS[2], path)
     return read_report(spark, path).select("line")
 
@@ -119,7 +122,7 @@ def motorcycle_crash_report(spark: SparkSession, folder: str) -> DataFrame:
 def speeding_makes_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write analysis 10 with its heading and read it back (``position`` 0 is the heading)."""
     tables = read_crash_tables(spark, folder, ["crash_charges", "crash_persons", "crash_units"])
-    path = f"{report_folder(spark, folder)}/analysis_10"
+    path = report_path(report_folder(spark, folder), 10)
     write_report(analysis_lines(10, tables), HEADINGS[10], path)
     return read_report(spark, path)
 

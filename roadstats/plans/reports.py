@@ -96,6 +96,55 @@ def analysis_lines(n: int, tables: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"no analysis numbered {n}")
 
 
+def report_path(out: str, n: int) -> str:
+    """Folder of report ``n`` inside the report folder ``out``."""
+    return f"{out}/analysis={n}"
+
+
+def all_report_lines(tables: Mapping[str, DataFrame], analyses: Iterable[int] = ANALYSES) -> DataFrame:
+    """Heading and result lines of several analyses as one lazy DataFrame.
+
+    Columns ``analysis``, ``position`` (0 for the heading) and ``line``.  All
+    analyses sit in one plan, so Spark schedules their independent stages
+    side by side and reuses any exchange two analyses share.
+    """
+    numbers = list(analyses)
+    unknown = [n for n in numbers if n not in HEADINGS]
+    if unknown:
+        raise ValueError(f"no analysis numbered {unknown}")
+    spark = next(iter(tables.values())).sparkSession
+    headings = spark.createDataFrame(
+        [(n, 0, HEADINGS[n]) for n in numbers], "analysis int, position int, line string"
+    )
+    parts = [headings]
+    for n in numbers:
+        lines = analysis_lines(n, tables)
+        parts.append(lines.select(F.lit(n).alias("analysis"), F.col("position").cast("int"), "line"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def write_reports(lines: DataFrame, out: str, reports: int = len(HEADINGS)) -> None:
+    """Write ``lines`` (``analysis``, ``position``, ``line``) as one text file per analysis.
+
+    One Spark job writes every report: rows are hash-partitioned by analysis,
+    so each report is written by a single task as a single file, in position
+    order, under ``<out>/analysis=<n>``.  ``reports`` is the number of
+    analyses in ``lines`` and sets the number of write tasks.  The folder
+    ``out`` is replaced as a whole; a failure in any analysis fails the job.
+    """
+    (
+        lines.repartition(max(1, reports), "analysis")
+        .sortWithinPartitions("analysis", "position")
+        .select("analysis", "line")
+        .write.mode("overwrite")
+        .partitionBy("analysis")
+        .text(out)
+    )
+
+
 def write_report(lines: DataFrame, heading: str, path: str) -> None:
     """Write ``heading`` and then ``lines`` (``position``, ``line``) as one text file.
 
@@ -129,7 +178,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read several report folders in one scan: ``report`` (folder name), ``position``, ``line``."""
+    """Read several report folders in one scan: ``report`` (folder name), ``position``, ``line``.
+
+    The folder name is ``analysis=<n>`` for the reports of :func:`write_reports`.
+    """
     files = spark.read.text(list(paths), wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("report"),
         F.col("value"),
