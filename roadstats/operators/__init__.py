@@ -1,6 +1,12 @@
 """Reusable DataFrame operators the analyses are built from."""
 
-from roadstats.operators.aggregate import count_distinct_keys, distinct_keys, group_count, group_sum
+from roadstats.operators.aggregate import (
+    count_distinct_keys,
+    distinct_keys,
+    group_count,
+    group_sum,
+    latest_versions,
+)
 from roadstats.operators.joins import keys_on_both_sides, rows_with_top_values, top_values
 from roadstats.operators.pairs import keyed_weights, pair_totals
 from roadstats.operators.ranking import (
@@ -20,6 +26,7 @@ __all__ = [
     "group_sum",
     "keyed_weights",
     "keys_on_both_sides",
+    "latest_versions",
     "number_rows",
     "pair_totals",
     "rows_with_top_values",

@@ -38,3 +38,22 @@ def group_sum(
     cols = [by] if isinstance(by, str) else list(by)
     m = F.col(measure) if isinstance(measure, str) else measure
     return df.groupBy(*cols).agg(F.sum(m).cast("bigint").alias(name))
+
+
+def latest_versions(df: DataFrame, keys: list[str], version: str = "RPT_TS") -> DataFrame:
+    """One row per ``keys``: the version with the largest ``version`` value.
+
+    Repeated rows collapse into one.  Two different rows with the same
+    ``version`` are told apart by the remaining columns in table order, the
+    larger value winning and NULL counting as smallest, so the choice never
+    depends on row order or partitioning.  Taking the maximum of one struct
+    is an ordinary aggregate: it is combined map-side before the shuffle, so
+    a key repeated many times costs one row per map task.  (A struct maximum
+    runs as a sort-based aggregate; the sort is per map task, never global.)
+    """
+    rest = [c for c in df.columns if c not in keys and c != version]
+    latest = F.max(F.struct(version, *rest)).alias("_latest")
+    picked = df.groupBy(*keys).agg(latest)
+    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version, *rest]]).select(
+        *df.columns
+    )

@@ -17,7 +17,7 @@ actually computed; that computed behaviour is the definition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import contains_text, whole_number
@@ -29,6 +29,7 @@ from roadstats.operators import (
     group_count,
     keyed_weights,
     keys_on_both_sides,
+    latest_versions,
     number_rows,
     pair_totals,
     rows_with_top_values,
@@ -342,3 +343,68 @@ def top_factor_per_body_style(units: DataFrame) -> DataFrame:
     """For each body style (NULL and ``NA`` included), the commonest first factors, ties kept."""
     counted = group_count(units, ["VEH_BODY_STYL_ID", "CONTRIB_FACTR_1_ID"], "unit_rows")
     return top_per_group_with_ties(counted, "VEH_BODY_STYL_ID", "unit_rows")
+
+
+# --- record versions ---------------------------------------------------------
+PERSON_KEY = [KEY, "UNIT_NBR", "PRSN_NBR"]
+UNIT_KEY = [KEY, "UNIT_NBR"]
+
+_DAY_MICROS = 86_400_000_000
+
+
+def current_person_records(persons: DataFrame) -> DataFrame:
+    """The latest reported version of every person record.
+
+    A person record is ``(CRASH_ID, UNIT_NBR, PRSN_NBR)``; re-sent copies
+    collapse and a correction (later ``RPT_TS``) replaces what it corrects.
+    Same columns as ``crash_persons``, one row per record.
+    """
+    return latest_versions(persons, PERSON_KEY)
+
+
+def current_unit_records(units: DataFrame) -> DataFrame:
+    """The latest reported version of every vehicle record ``(CRASH_ID, UNIT_NBR)``."""
+    return latest_versions(units, UNIT_KEY)
+
+
+def _utc_month(ts: str) -> Column:
+    # The UTC calendar month of a timestamp, whatever the session time zone:
+    # whole days since 1970-01-01 (floored, in exact integer arithmetic).
+    micros = f"unix_micros(`{ts}`)"
+    day = F.expr(f"({micros} - pmod({micros}, {_DAY_MICROS})) div {_DAY_MICROS}")
+    return F.trunc(F.date_from_unix_date(day.cast("int")), "month")
+
+
+def _revisions(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    versions = df.groupBy(*keys, "RPT_TS").agg(F.count(F.lit(1)).alias("copies"))
+    per_record = versions.groupBy(*keys).agg(
+        F.min("RPT_TS").alias("first"),
+        F.max("RPT_TS").alias("last"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("copies").alias("copies"),
+    )
+    return per_record.groupBy(_utc_month("first").alias("first_report_month")).agg(
+        F.lit(table).alias("table_name"),
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.sum("copies").cast("bigint").alias("record_rows"),
+        F.count(F.when(F.col("versions") > 1, 1)).cast("bigint").alias("revised_records"),
+        F.max(
+            F.expr(f"(unix_micros(`last`) - unix_micros(`first`)) div {_DAY_MICROS}")
+        ).cast("bigint").alias("max_revision_days"),
+    )
+
+
+def record_revision_profile(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """How often person and vehicle records are re-sent or corrected, by month of first report.
+
+    For each table and UTC month in which a record was first reported:
+    ``records`` (distinct record keys), ``record_rows`` (rows carrying them),
+    ``revised_records`` (records reported at more than one time) and
+    ``max_revision_days`` (the longest span, in whole days, between a
+    record's first and last report).
+    """
+    columns = ["table_name", "first_report_month", "records", "record_rows",
+               "revised_records", "max_revision_days"]
+    return _revisions(persons, "crash_persons", PERSON_KEY).select(*columns).unionByName(
+        _revisions(units, "crash_units", UNIT_KEY).select(*columns)
+    )

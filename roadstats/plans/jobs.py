@@ -229,6 +229,18 @@ def top_factor_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_factor_per_body_style(*_t(spark, folder, "crash_units"))
 
 
+def current_person_records(spark: SparkSession, folder: str) -> DataFrame:
+    return A.current_person_records(*_t(spark, folder, "crash_persons"))
+
+
+def current_unit_records(spark: SparkSession, folder: str) -> DataFrame:
+    return A.current_unit_records(*_t(spark, folder, "crash_units"))
+
+
+def record_revision_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.record_revision_profile(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
 def run_crash_analyses_from_csv(
     spark: SparkSession, paths: Mapping[str, str], out: str, multiline: bool = False
 ) -> DataFrame:

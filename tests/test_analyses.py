@@ -271,3 +271,63 @@ def test_make_row_rank_band(spark):
     u = units(spark, [{"CRASH_ID": i, "VEH_MAKE_ID": m} for i, m in enumerate(makes)])
     got = sorted(rows(A.make_row_rank_band(u)), key=str)
     assert got == sorted([("B", 3, 2), ("C", 3, 2), ("D", 2, 3), ("E", 1, 4), (None, 1, 4)], key=str)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    u = units(spark, [
+        {"CRASH_ID": 1, "FIN_RESP_PROOF_ID": "Y", "VEH_DMAG_SCL_1_ID": "DAMAGED 5"},
+        {"CRASH_ID": 2, "FIN_RESP_PROOF_ID": "Y", "VEH_DMAG_SCL_1_ID": "6"},
+        {"CRASH_ID": 3, "FIN_RESP_PROOF_ID": "Y", "VEH_DMAG_SCL_1_ID": "6.0"},
+    ])
+    d = damages(spark, [{"CRASH_ID": c, "DAMAGED_PROPERTY": None} for c in (1, 2, 3)])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results.append((rows(A.insured_high_damage_crashes(u, d)), sorted(rows(A.high_damage_units(u)))))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results[0] == results[1] == ([(1,)], [(2, 1, "6", 6)])
+
+
+def test_current_records_take_the_latest_version(spark):
+    from datetime import datetime
+
+    early, late = datetime(2020, 1, 1), datetime(2020, 3, 1)
+    p = persons(spark, [
+        # a re-sent copy and a later correction of the same record
+        {"CRASH_ID": 1, "TOT_INJRY_CNT": 1, "RPT_TS": early},
+        {"CRASH_ID": 1, "TOT_INJRY_CNT": 1, "RPT_TS": early},
+        {"CRASH_ID": 1, "TOT_INJRY_CNT": 3, "RPT_TS": late},
+        # two different rows reported at the same time: the larger value wins, NULL is smallest
+        {"CRASH_ID": 2, "DRVR_ZIP": None, "RPT_TS": early},
+        {"CRASH_ID": 2, "DRVR_ZIP": "75001", "RPT_TS": early},
+        {"CRASH_ID": 2, "DRVR_ZIP": "07001", "RPT_TS": early},
+        {"CRASH_ID": 2, "PRSN_NBR": 2, "DRVR_ZIP": None, "RPT_TS": early},
+    ])
+    current = {(r.CRASH_ID, r.PRSN_NBR): r for r in A.current_person_records(p).collect()}
+    assert len(current) == 3
+    assert current[(1, 1)].TOT_INJRY_CNT == 3 and current[(1, 1)].RPT_TS == late
+    assert current[(2, 1)].DRVR_ZIP == "75001"
+    assert current[(2, 2)].DRVR_ZIP is None
+    assert A.current_person_records(p).columns == p.columns
+
+
+def test_record_revision_profile(spark):
+    from datetime import date, datetime
+
+    p = persons(spark, [
+        {"CRASH_ID": 1, "RPT_TS": datetime(2020, 1, 31, 23, 0)},
+        {"CRASH_ID": 1, "RPT_TS": datetime(2020, 1, 31, 23, 0)},
+        {"CRASH_ID": 1, "RPT_TS": datetime(2020, 3, 2, 22, 59)},
+        {"CRASH_ID": 2, "RPT_TS": datetime(2020, 1, 5)},
+        {"CRASH_ID": 3, "RPT_TS": datetime(2020, 2, 1)},
+    ])
+    u = units(spark, [{"CRASH_ID": 1, "RPT_TS": datetime(2020, 2, 10)}])
+    got = sorted(rows(A.record_revision_profile(p, u)))
+    assert got == [
+        ("crash_persons", date(2020, 1, 1), 2, 4, 1, 30),
+        ("crash_persons", date(2020, 2, 1), 1, 1, 0, 0),
+        ("crash_units", date(2020, 2, 1), 1, 1, 0, 0),
+    ]

@@ -19,7 +19,8 @@ LAZY_JOBS = [
     "licence_state_ranking", "top_charge_texts", "distinct_charged_vehicles",
     "distinct_citation_count", "make_row_rank_band", "top_factor_per_body_style",
     "body_style_ethnicity_pairs", "make_injury_totals", "insured_high_damage_crash_ids",
-    "high_damage_units", "speeding_triple_count",
+    "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
+    "record_revision_profile",
 ]
 
 
