@@ -24,9 +24,9 @@ from roadstats.plans.reports import (
     LINES_SCHEMA,
     all_report_lines,
     analysis_lines,
+    latest_reports,
     read_report,
-    read_reports,
-    report_path,
+    read_run,
     write_report,
     write_reports,
     write_scalar_report,
@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def report_folder(spark: SparkSession, folder: str) -> str:
-    """The report folder for the tables of ``folder``; reruns replace its reports."""
+    """The report folder for the tables of ``folder``; each run adds a run folder to it."""
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
     return shared_folder(spark, "reports", digest)
 
@@ -68,36 +68,31 @@ def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def run_crash_analyses(
     tables: Mapping[str, DataFrame], out: str, analyses: Iterable[int] = ANALYSES
 ) -> DataFrame:
-    """Run the analyses one after another and write one report each under ``out``.
+    """Run the analyses and write one report each as a new run under ``out``.
 
     All reports are written by one Spark job (see :func:`write_reports`);
-    report ``n`` goes to ``<out>/analysis=<n>`` and the folder ``out`` is
-    replaced.  An analysis that fails stops the run.  Returns the result lines of the
-    written reports, read back in one scan and without headings:
+    from then on :func:`latest_reports` returns them in place of earlier
+    ones.  An analysis that fails stops the run.  Returns the result lines of
+    the written reports, read back in one scan and without headings:
     ``analysis``, ``position`` (from 1), ``line``.
     """
     numbers = list(analyses)
-    write_reports(all_report_lines(tables, numbers), out, len(numbers))
+    run = write_reports(all_report_lines(tables, numbers), out, len(numbers))
     spark = next(iter(tables.values())).sparkSession
-    lines = read_reports(spark, [report_path(out, n) for n in numbers])
-    return lines.where(F.col("position") >= 1).select(
-        F.regexp_extract("report", r"analysis=(\d+)$", 1).cast("int").alias("analysis"),
-        "position",
-        "line",
-    )
+    return read_run(spark, run).where(F.col("position") >= 1)
 
 
 def run_analysis(tables: Mapping[str, DataFrame], n: int, out: str) -> DataFrame:
-    """Run analysis ``n`` alone and write its report under ``out``.
+    """Run analysis ``n`` alone and write its report as a new run under ``out``.
 
-    An unknown number does nothing and gives no rows.  Returns ``position``
-    (from 1) and ``line`` of the written report.
+    Only report ``n`` changes for readers of ``out``.  An unknown number
+    does nothing and gives no rows.  Returns ``position`` (from 1) and
+    ``line`` of the written report.
     """
     spark = next(iter(tables.values())).sparkSession
     if n not in HEADINGS:
         return spark.createDataFrame([], LINES_SCHEMA)
-    path = report_path(out, n)
-    write_report(analysis_lines(n, tables), HEADINGS[n], path)
+    path = write_report(analysis_lines(n, tables), HEADINGS[n], out, n)
     return read_report(spark, path).where(F.col("position") >= 1)
 
 
@@ -111,19 +106,23 @@ def run_one_analysis(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     return run_analysis(load_tables(spark, folder), n, report_folder(spark, folder))
 
 
+def current_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The current report lines for the tables of ``folder``, headings included."""
+    return latest_reports(spark, report_folder(spark, folder))
+
+
 def motorcycle_crash_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write analysis 2 as a one-line labelled report and read it back (``line``)."""
     units = read_crash_tables(spark, folder, ["crash_units"])["crash_units"]
-    path = report_path(shared_folder(spark, "labelled", hashlib.sha1(folder.encode()).hexdigest()[:16]), 2)
-    write_scalar_report(A.motorcycle_crashes(units), "crash_count", HEADINGS[2], path)
+    out = shared_folder(spark, "labelled", hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16])
+    path = write_scalar_report(A.motorcycle_crashes(units), "crash_count", HEADINGS[2], out, 2)
     return read_report(spark, path).select("line")
 
 
 def speeding_makes_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write analysis 10 with its heading and read it back (``position`` 0 is the heading)."""
     tables = read_crash_tables(spark, folder, ["crash_charges", "crash_persons", "crash_units"])
-    path = report_path(report_folder(spark, folder), 10)
-    write_report(analysis_lines(10, tables), HEADINGS[10], path)
+    path = write_report(analysis_lines(10, tables), HEADINGS[10], report_folder(spark, folder), 10)
     return read_report(spark, path)
 
 

@@ -1,15 +1,26 @@
 """Text reports of the analyses, written and read back by Spark.
 
 A report is a folder holding one text file: a heading line, then one line per
-result row in result order.  Writing replaces the folder, so a rerun after a
-failure leaves the same report.  Lines are rendered inside Spark, and the
-report is written by a Spark job: no result rows pass through the Python
-driver.
+result row in result order.  Lines are rendered inside Spark and written by a
+Spark job, so no result row passes through the Python driver.
+
+Report folders are append-only.  Every write goes to a new run folder::
+
+    <out>/run=<run id>/analysis=<n>/part-....txt
+
+and nothing is ever deleted.  A newer run replaces an older one for every
+reader: :func:`latest_reports` returns, for each analysis, the report of the
+newest run that holds it.  Run ids start with the UTC time of the write, so
+they sort by age.  A run that fails leaves no report behind (Spark publishes
+the files only when the job commits), so readers keep seeing the last
+complete report, and a rerun after a stop gives the same reports.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,9 +107,20 @@ def analysis_lines(n: int, tables: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"no analysis numbered {n}")
 
 
-def report_path(out: str, n: int) -> str:
-    """Folder of report ``n`` inside the report folder ``out``."""
-    return f"{out}/analysis={n}"
+def new_run_id() -> str:
+    """A fresh run id: the UTC time of the call, then a random suffix."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def run_path(out: str, run_id: str) -> str:
+    """Folder of one run inside the report folder ``out``."""
+    return f"{out.rstrip('/')}/run={run_id}"
+
+
+def report_path(out: str, run_id: str, n: int) -> str:
+    """Folder of report ``n`` of run ``run_id`` inside the report folder ``out``."""
+    return f"{run_path(out, run_id)}/analysis={n}"
 
 
 def all_report_lines(tables: Mapping[str, DataFrame], analyses: Iterable[int] = ANALYSES) -> DataFrame:
@@ -126,69 +148,92 @@ def all_report_lines(tables: Mapping[str, DataFrame], analyses: Iterable[int] =
     return out
 
 
-def write_reports(lines: DataFrame, out: str, reports: int = len(HEADINGS)) -> None:
+def write_reports(lines: DataFrame, out: str, reports: int = len(HEADINGS)) -> str:
     """Write ``lines`` (``analysis``, ``position``, ``line``) as one text file per analysis.
 
-    One Spark job writes every report: rows are hash-partitioned by analysis,
-    so each report is written by a single task as a single file, in position
-    order, under ``<out>/analysis=<n>``.  ``reports`` is the number of
-    analyses in ``lines`` and sets the number of write tasks.  The folder
-    ``out`` is replaced as a whole; a failure in any analysis fails the job.
+    One Spark job writes every report of a new run under ``out`` and the run
+    folder is returned.  Rows are hash-partitioned by analysis, so each
+    report is written by a single task as a single file, in position order,
+    under ``<run>/analysis=<n>``.  ``reports`` is the number of analyses in
+    ``lines`` and sets the number of write tasks.  A failure in any analysis
+    fails the job, and the run then holds no report.
     """
+    run = run_path(out, new_run_id())
     (
         lines.repartition(max(1, reports), "analysis")
         .sortWithinPartitions("analysis", "position")
         .select("analysis", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("analysis")
-        .text(out)
+        .text(run)
     )
+    return run
 
 
-def write_report(lines: DataFrame, heading: str, path: str) -> None:
-    """Write ``heading`` and then ``lines`` (``position``, ``line``) as one text file.
+def write_report(lines: DataFrame, heading: str, out: str, n: int) -> str:
+    """Write ``heading`` and then ``lines`` (``position``, ``line``) as report ``n`` of a new run.
 
-    The folder at ``path`` is replaced.  Lines are sorted by position inside
-    the single output partition, so the file holds them in result order.
+    Lines are sorted by position inside the single output partition, so the
+    file holds them in result order.  Returns the report folder.
     """
     spark = lines.sparkSession
     head = spark.createDataFrame([(0, heading)], LINES_SCHEMA)
     body = head.unionByName(lines.select(F.col("position").cast("int"), "line"))
+    path = report_path(out, new_run_id(), n)
     (
         body.coalesce(1)
         .sortWithinPartitions("position")
         .select("line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
+    return path
+
 
+def write_scalar_report(df: DataFrame, column: str, label: str, out: str, n: int) -> str:
+    """Write one line ``'<label> <value>'`` for the single row of ``df`` as report ``n`` of a new run.
 
-def write_scalar_report(df: DataFrame, column: str, label: str, path: str) -> None:
-    """Write one line ``'<label> <value>'`` for the single row of ``df``, replacing ``path``."""
+    Returns the report folder.
+    """
     line = F.format_string("%s %s", F.lit(label), printable(column)).alias("line")
-    df.select(line).coalesce(1).write.mode("overwrite").text(path)
+    path = report_path(out, new_run_id(), n)
+    df.select(line).coalesce(1).write.mode("errorifexists").text(path)
+    return path
+
+
+def _report_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    # Each file is read whole, so line order is exactly the file's order.
+    files = spark.read.text(paths, wholetext=True)
+    where = F.col("_metadata.file_path")
+    parts = F.split(F.col("value"), "\n")
+    # Every written line ends with a newline, so the last split element is empty.
+    lines = F.slice(parts, 1, F.size(parts) - 1)
+    return files.select(
+        F.regexp_extract(where, r"run=([^/]+)/", 1).alias("run"),
+        F.regexp_extract(where, r"analysis=(-?\d+)/", 1).cast("int").alias("analysis"),
+        F.posexplode(lines).alias("position", "line"),
+    ).select("run", "analysis", F.col("position").cast("int"), "line")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report back as ``position`` (0 for the first line) and ``line``.
+    """Read one report folder back as ``position`` (0 for the heading) and ``line``."""
+    return _report_files(spark, path).select("position", "line")
 
-    Each file is read whole, so line order is exactly the file's order.
-    """
-    return read_reports(spark, [path]).drop("report")
 
+def read_run(spark: SparkSession, run: str) -> DataFrame:
+    """Read all reports of one run folder: ``analysis``, ``position``, ``line``."""
+    return _report_files(spark, run).select("analysis", "position", "line")
 
-def read_reports(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read several report folders in one scan: ``report`` (folder name), ``position``, ``line``.
 
-    The folder name is ``analysis=<n>`` for the reports of :func:`write_reports`.
+def latest_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The current reports of the report folder ``out``: ``analysis``, ``position``, ``line``.
+
+    For each analysis, the lines of the newest run that holds a report for it.
     """
-    files = spark.read.text(list(paths), wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("report"),
-        F.col("value"),
-    )
-    # Every written line ends with a newline, so the last split element is empty.
-    parts = F.split(F.col("value"), "\n")
-    lines = F.slice(parts, 1, F.size(parts) - 1)
-    return files.select("report", F.posexplode(lines).alias("position", "line")).select(
-        "report", F.col("position").cast("int"), "line"
+    files = _report_files(spark, f"{out.rstrip('/')}/run=*/analysis=*")
+    newest = F.max("run").over(Window.partitionBy("analysis"))
+    return (
+        files.withColumn("_newest", newest)
+        .where(F.col("run") == F.col("_newest"))
+        .select("analysis", "position", "line")
     )
