@@ -41,6 +41,20 @@ from roadstats.operators.ranking import descending_then_key
 KEY = "CRASH_ID"
 
 
+def top_pair_groups(sides: list[DataFrame], by: str, measure: str, k: int) -> DataFrame:
+    """Top ``k`` values of ``by`` by pair (or triple) total of the weighted ``sides``.
+
+    Columns ``position``, ``by``, ``measure``; ties go to the smaller value, NULL last.
+    """
+    pairs = pair_totals(sides, KEY, [by], measure)
+    return top_k(pairs, descending_then_key(measure, by), k).select("position", by, measure)
+
+
+def count_rows(df: DataFrame, name: str = "crash_count") -> DataFrame:
+    """One row: the number of rows of ``df`` as ``name``."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
 # --- analysis 1 -------------------------------------------------------------
 def male_fatality_crashes(persons: DataFrame) -> DataFrame:
     """Distinct crashes with a person row of gender ``MALE`` and more than two deaths.
@@ -76,13 +90,11 @@ def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5)
         & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
     )
     vehicles = units.where(F.col("VEH_MAKE_ID") != "NA")
-    pairs = pair_totals(
+    return top_pair_groups(
         [keyed_weights(drivers, KEY, name="drivers"),
          keyed_weights(vehicles, KEY, ["VEH_MAKE_ID"], name="vehicles")],
-        KEY, ["VEH_MAKE_ID"], "pair_count",
+        "VEH_MAKE_ID", "pair_count", k,
     )
-    ranked = top_k(pairs, descending_then_key("pair_count", "VEH_MAKE_ID"), k)
-    return ranked.select("position", "VEH_MAKE_ID", "pair_count")
 
 
 # --- analysis 4 -------------------------------------------------------------
@@ -96,8 +108,7 @@ def licensed_hit_and_run_crashes(persons: DataFrame, units: DataFrame) -> DataFr
         (F.col("PRSN_TYPE_ID") == "DRIVER") & F.col("DRVR_LIC_TYPE_ID").isNotNull()
     )
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y")
-    both = keys_on_both_sides(drivers, hit_and_run, KEY)
-    return both.agg(F.count(F.lit(1)).cast("bigint").alias("crash_count"))
+    return count_rows(keys_on_both_sides(drivers, hit_and_run, KEY))
 
 
 # --- analysis 5 -------------------------------------------------------------
@@ -109,11 +120,15 @@ def top_state_non_female(persons: DataFrame, units: DataFrame) -> DataFrame:
     ``pair_count``; a tie goes to the smaller state, NULL last.
     """
     people = persons.where(F.col("PRSN_GNDR_ID") != "FEMALE")
-    pairs = pair_totals(
-        [keyed_weights(units, KEY, name="vehicles"),
-         keyed_weights(people, KEY, ["DRVR_LIC_STATE_ID"], name="persons")],
-        KEY, ["DRVR_LIC_STATE_ID"], "pair_count",
+    return top_state_by_pairs(
+        keyed_weights(units, KEY, name="vehicles"),
+        keyed_weights(people, KEY, ["DRVR_LIC_STATE_ID"], name="persons"),
     )
+
+
+def top_state_by_pairs(vehicles: DataFrame, people: DataFrame) -> DataFrame:
+    """The state with the largest pair total of weighted vehicles and people-by-state."""
+    pairs = pair_totals([vehicles, people], KEY, ["DRVR_LIC_STATE_ID"], "pair_count")
     return arg_max(pairs, "pair_count", "DRVR_LIC_STATE_ID").select(
         "DRVR_LIC_STATE_ID", "pair_count"
     )
@@ -185,14 +200,15 @@ def top_zips_alcohol(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFr
     alcohol = units.where(
         contains_text("CONTRIB_FACTR_1_ID", "ALCOHOL") | contains_text("CONTRIB_FACTR_2_ID", "ALCOHOL")
     )
-    zipped = persons.where(F.col("DRVR_ZIP").isNotNull())
-    pairs = pair_totals(
-        [keyed_weights(alcohol, KEY, name="vehicles"),
-         keyed_weights(zipped, KEY, ["DRVR_ZIP"], name="persons")],
-        KEY, ["DRVR_ZIP"], "pair_count",
+    return top_pair_groups(
+        [keyed_weights(alcohol, KEY, name="vehicles"), zip_weights(persons)],
+        "DRVR_ZIP", "pair_count", k,
     )
-    ranked = top_k(pairs, descending_then_key("pair_count", "DRVR_ZIP"), k)
-    return ranked.select("position", "DRVR_ZIP", "pair_count")
+
+
+def zip_weights(persons: DataFrame) -> DataFrame:
+    """Person rows with a ZIP, per crash and ZIP: ``CRASH_ID``, ``DRVR_ZIP``, ``persons``."""
+    return keyed_weights(persons.where(F.col("DRVR_ZIP").isNotNull()), KEY, ["DRVR_ZIP"], name="persons")
 
 
 # --- analysis 9 -------------------------------------------------------------
@@ -219,22 +235,24 @@ def insured_high_damage_crash_ids(units: DataFrame, damages: DataFrame) -> DataF
     insured = units.where(
         (F.col("FIN_RESP_PROOF_ID") == "Y") & (whole_number("VEH_DMAG_SCL_1_ID") > 4)
     )
-    no_property = damages.where(F.col("DAMAGED_PROPERTY").isNull())
-    return keys_on_both_sides(insured, no_property, KEY)
+    return keys_on_both_sides(insured, no_property_damages(damages), KEY)
+
+
+def no_property_damages(damages: DataFrame) -> DataFrame:
+    """Damage rows whose property is missing (NULL)."""
+    return damages.where(F.col("DAMAGED_PROPERTY").isNull())
 
 
 def insured_high_damage_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Number of :func:`insured_high_damage_crash_ids`.  One row: ``crash_count``."""
-    return insured_high_damage_crash_ids(units, damages).agg(
-        F.count(F.lit(1)).cast("bigint").alias("crash_count")
-    )
+    return count_rows(insured_high_damage_crash_ids(units, damages))
 
 
 # --- analysis 10 ------------------------------------------------------------
 def _speeding_sides(
     charges: DataFrame, persons: DataFrame, units: DataFrame, colours: int | None, states: int | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    speeding = charges.where(contains_text("CHARGE", "SPEEDING"))
+    speeding = speeding_charges(charges)
     people, vehicles = persons, units
     if states is not None:
         people = people.where(F.col("DRVR_LIC_TYPE_ID").isNotNull())
@@ -261,14 +279,17 @@ def top_makes_speeding(
     ``VEH_MAKE_ID`` (NULL is a make, ordered last among ties), ``make_count``.
     """
     speeding, people, vehicles = _speeding_sides(charges, persons, units, colours, states)
-    triples = pair_totals(
+    return top_pair_groups(
         [keyed_weights(speeding, KEY, name="charges"),
          keyed_weights(people, KEY, name="persons"),
          keyed_weights(vehicles, KEY, ["VEH_MAKE_ID"], name="vehicles")],
-        KEY, ["VEH_MAKE_ID"], "make_count",
+        "VEH_MAKE_ID", "make_count", k,
     )
-    ranked = top_k(triples, descending_then_key("make_count", "VEH_MAKE_ID"), k)
-    return ranked.select("position", "VEH_MAKE_ID", "make_count")
+
+
+def speeding_charges(charges: DataFrame) -> DataFrame:
+    """Charge rows whose text contains ``SPEEDING`` (exact case)."""
+    return charges.where(contains_text("CHARGE", "SPEEDING"))
 
 
 def speeding_triple_count(charges: DataFrame, persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -276,9 +297,8 @@ def speeding_triple_count(charges: DataFrame, persons: DataFrame, units: DataFra
 
     No filter on persons or vehicles.  One row: ``triple_count`` (bigint).
     """
-    speeding = charges.where(contains_text("CHARGE", "SPEEDING"))
     return pair_totals(
-        [keyed_weights(speeding, KEY, name="charges"),
+        [keyed_weights(speeding_charges(charges), KEY, name="charges"),
          keyed_weights(persons, KEY, name="persons"),
          keyed_weights(units, KEY, name="vehicles")],
         KEY, (), "triple_count",

@@ -70,11 +70,11 @@ def run_crash_analyses(
 ) -> DataFrame:
     """Run the analyses and write one report each as a new run under ``out``.
 
-    All reports are written by one Spark job (see :func:`write_reports`);
-    from then on :func:`latest_reports` returns them in place of earlier
-    ones.  An analysis that fails stops the run.  Returns the result lines of
-    the written reports, read back in one scan and without headings:
-    ``analysis``, ``position`` (from 1), ``line``.
+    One Spark job computes every analysis and writes all reports (see
+    :func:`write_reports`).  From then on :func:`latest_reports` returns them
+    in place of earlier ones.  An analysis that fails stops the run.  Returns
+    the result lines of the written reports, read back in one scan and
+    without headings: ``analysis``, ``position`` (from 1), ``line``.
     """
     numbers = list(analyses)
     run = write_reports(all_report_lines(tables, numbers), out, len(numbers))

@@ -63,50 +63,69 @@ def _make_lines(df: DataFrame, template: str, *cols: str) -> DataFrame:
     return df.select(F.col("position").cast("int"), format_line(template, *cols).alias("line"))
 
 
-def analysis_lines(n: int, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Result lines of analysis ``n`` (1 to 10): ``position`` from 1 and ``line``.
+def analysis_result(n: int, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of analysis ``n`` (1 to 10) on its own, from the named tables."""
+    p, u = tables["crash_persons"], tables["crash_units"]
+    if n == 1:
+        return A.male_fatality_crashes(p)
+    if n == 2:
+        return A.motorcycle_crashes(u)
+    if n == 3:
+        return A.top_makes_fatal_no_airbag(u, p)
+    if n == 4:
+        return A.licensed_hit_and_run_crashes(p, u)
+    if n == 5:
+        return A.top_state_non_female(p, u)
+    if n == 6:
+        return A.makes_injury_rank_band(p, u)
+    if n == 7:
+        return A.top_ethnicity_per_body_style(p, u)
+    if n == 8:
+        return A.top_zips_alcohol(p, u)
+    if n == 9:
+        return A.insured_high_damage_crashes(u, tables["crash_damages"])
+    if n == 10:
+        return A.top_makes_speeding(tables["crash_charges"], p, u)
+    raise ValueError(f"no analysis numbered {n}")
+
+
+def result_lines(n: int, result: DataFrame) -> DataFrame:
+    """Report lines of the result of analysis ``n``: ``position`` from 1 and ``line``.
 
     Counts print in decimal, NULL prints as ``None``.  Analysis 6 is ordered
     by injury count descending then make, analysis 7 by body style then
     ethnicity (NULL last).  An analysis without result rows gives no lines.
     """
-    p, u = tables["crash_persons"], tables["crash_units"]
-    if n == 1:
-        return _single(A.male_fatality_crashes(p), "crash_count")
-    if n == 2:
-        return _single(A.motorcycle_crashes(u), "crash_count")
+    if n in (1, 2, 4, 9):
+        return _single(result, "crash_count")
     if n == 3:
-        return _make_lines(A.top_makes_fatal_no_airbag(u, p), "Vehicle Make ID: %s", "VEH_MAKE_ID")
-    if n == 4:
-        return _single(A.licensed_hit_and_run_crashes(p, u), "crash_count")
+        return _make_lines(result, "Vehicle Make ID: %s", "VEH_MAKE_ID")
     if n == 5:
-        return _single(A.top_state_non_female(p, u), "DRVR_LIC_STATE_ID")
+        return _single(result, "DRVR_LIC_STATE_ID")
     if n == 6:
-        band = A.makes_injury_rank_band(p, u)
         return _numbered(
-            band,
+            result,
             [F.col("injury_count").desc(), F.col("VEH_MAKE_ID").asc_nulls_last()],
             format_line("Vehicle Make ID: %s, Injury Count: %s", "VEH_MAKE_ID", "injury_count"),
         )
     if n == 7:
-        top = A.top_ethnicity_per_body_style(p, u)
         return _numbered(
-            top,
+            result,
             [F.col("VEH_BODY_STYL_ID").asc_nulls_last(), F.col("PRSN_ETHNICITY_ID").asc_nulls_last()],
             format_line("Body Style ID: %s, Ethnicity ID: %s", "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
         )
     if n == 8:
-        return _make_lines(A.top_zips_alcohol(p, u), "Zip Code: %s", "DRVR_ZIP")
-    if n == 9:
-        return _single(A.insured_high_damage_crashes(u, tables["crash_damages"]), "crash_count")
+        return _make_lines(result, "Zip Code: %s", "DRVR_ZIP")
     if n == 10:
-        return _make_lines(
-            A.top_makes_speeding(tables["crash_charges"], p, u),
-            "Vehicle Make ID: %s, Count: %s", "VEH_MAKE_ID", "make_count",
-        )
+        return _make_lines(result, "Vehicle Make ID: %s, Count: %s", "VEH_MAKE_ID", "make_count")
     raise ValueError(f"no analysis numbered {n}")
 
 
+def analysis_lines(n: int, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Result lines of analysis ``n`` run on its own: ``position`` from 1 and ``line``."""
+    return result_lines(n, analysis_result(n, tables))
+
+
 def new_run_id() -> str:
     """A fresh run id: the UTC time of the call, then a random suffix."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -128,7 +147,8 @@ def all_report_lines(tables: Mapping[str, DataFrame], analyses: Iterable[int] =
 
     Columns ``analysis``, ``position`` (0 for the heading) and ``line``.  All
     analyses sit in one plan, so Spark schedules their independent stages
-    side by side and reuses any exchange two analyses share.
+    side by side.  Each keeps its own plan: its filters run before its first
+    shuffle and its scan reads only its own columns.
     """
     numbers = list(analyses)
     unknown = [n for n in numbers if n not in HEADINGS]
@@ -148,17 +168,20 @@ def all_report_lines(tables: Mapping[str, DataFrame], analyses: Iterable[int] =
     return out
 
 
-def write_reports(lines: DataFrame, out: str, reports: int = len(HEADINGS)) -> str:
+def write_reports(
+    lines: DataFrame, out: str, reports: int = len(HEADINGS), run_id: str | None = None
+) -> str:
     """Write ``lines`` (``analysis``, ``position``, ``line``) as one text file per analysis.
 
     One Spark job writes every report of a new run under ``out`` and the run
     folder is returned.  Rows are hash-partitioned by analysis, so each
     report is written by a single task as a single file, in position order,
     under ``<run>/analysis=<n>``.  ``reports`` is the number of analyses in
-    ``lines`` and sets the number of write tasks.  A failure in any analysis
-    fails the job, and the run then holds no report.
+    ``lines`` and sets the number of write tasks; ``run_id`` defaults to a
+    new one.  A failure in any analysis fails the job, and the run then holds
+    no report.
     """
-    run = run_path(out, new_run_id())
+    run = run_path(out, run_id or new_run_id())
     (
         lines.repartition(max(1, reports), "analysis")
         .sortWithinPartitions("analysis", "position")
