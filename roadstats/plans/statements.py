@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The SQL text stored for analysis ``name``."""
+def sql_statement(name: str) -> str:
+    """The SQL text stored for query ``name``."""
     return resources.files("roadstats.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all stored statements."""
     folder = resources.files("roadstats.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

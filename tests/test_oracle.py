@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 from roadstats.plans import jobs
-from roadstats.plans.reference_sql import reference_sql, reference_sql_names
+from roadstats.plans.statements import sql_statement, sql_statement_names
 from roadstats.sources import CRASH_TABLES
 from tests.conftest import table_folder
 
@@ -30,14 +30,14 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("set_name", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_matches_sql(spark, name, set_name):
     folder = table_folder(set_name)
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
-    expected = duckdb_rows(folder, reference_sql(name))
+    expected = duckdb_rows(folder, sql_statement(name))
     assert Counter(got) == Counter(expected)
 
 
 def test_every_statement_has_a_job():
-    for name in reference_sql_names():
+    for name in sql_statement_names():
         assert callable(getattr(jobs, name, None)), name
