@@ -82,3 +82,32 @@ def test_weighted_pairs_equal_plain_join(spark):
         )
         expected = p.join(u, "CRASH_ID").agg(F.coalesce(F.sum("TOT_INJRY_CNT"), F.lit(0)))
         assert rows(total) == rows(expected), trial
+
+
+def test_hot_crash_is_counted_without_building_pairs(spark):
+    # One placeholder crash holds 30,000 person rows and 3,000 vehicle rows:
+    # joined, they would make 90 million pairs in a single task.
+    hot = 99999999
+    persons_df = spark.range(30_000).select(
+        F.lit(hot).cast("bigint").alias("CRASH_ID"),
+        F.lit(1).alias("UNIT_NBR"),
+        F.col("id").cast("int").alias("PRSN_NBR"),
+        F.format_string("%05d", F.col("id") % 7).alias("DRVR_ZIP"),
+        (F.col("id") % 4).cast("int").alias("TOT_INJRY_CNT"),
+    )
+    units_df = spark.range(3_000).select(
+        F.lit(hot).cast("bigint").alias("CRASH_ID"),
+        F.col("id").cast("int").alias("UNIT_NBR"),
+        F.when(F.col("id") % 2 == 0, "FORD").otherwise("TOYOTA").alias("VEH_MAKE_ID"),
+        F.lit("UNDER INFLUENCE - ALCOHOL").alias("CONTRIB_FACTR_1_ID"),
+        F.lit(None).cast("string").alias("CONTRIB_FACTR_2_ID"),
+    )
+    zips = rows(A.top_zips_alcohol(persons_df, units_df))
+    # ZIPs 00000..00006 hold 4286 or 4285 persons each; each pairs with 3,000 vehicles.
+    per_zip = Counter(f"{i % 7:05d}" for i in range(30_000))
+    expected = sorted(per_zip.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert zips == [(i + 1, z, n * 3_000) for i, (z, n) in enumerate(expected)]
+    injuries = sum(i % 4 for i in range(30_000))
+    assert dict(rows(A.make_injury_totals(persons_df, units_df))) == {
+        "FORD": injuries * 1_500, "TOYOTA": injuries * 1_500
+    }
