@@ -52,3 +52,22 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 def test_top_lists_are_broadcast(spark):
     text = plan(jobs.top_makes_speeding(spark, table_folder("sf0.001")))
     assert "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize("name", ["top_makes_fatal_no_airbag", "top_zips_alcohol", "body_style_ethnicity_pairs"])
+def test_large_inputs_join_reduced_sides_by_shuffle(spark, name):
+    # With broadcasting off, as when the reduced sides outgrow the threshold,
+    # each side of the pair join is a final aggregate (one row per crash and
+    # label) feeding a sort-merge join.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, table_folder("sf0.001"))
+        df.collect()
+        executed = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in executed
+    assert "BroadcastHashJoin Inner" not in executed
+    join = executed[executed.index("SortMergeJoin"):]
+    assert join.count("HashAggregate") >= 2
