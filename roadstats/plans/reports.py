@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -251,9 +252,14 @@ def read_run(spark: SparkSession, run: str) -> DataFrame:
 def latest_reports(spark: SparkSession, out: str) -> DataFrame:
     """The current reports of the report folder ``out``: ``analysis``, ``position``, ``line``.
 
-    For each analysis, the lines of the newest run that holds a report for it.
+    For each analysis, the lines of the newest run that holds a report for it;
+    no rows when ``out`` holds no report yet.
     """
-    files = _report_files(spark, f"{out.rstrip('/')}/run=*/analysis=*")
+    try:
+        files = _report_files(spark, f"{out.rstrip('/')}/run=*/analysis=*")
+    except AnalysisException:
+        # Spark checks the paths when the read is declared: nothing written yet.
+        return spark.createDataFrame([], "analysis int, position int, line string")
     newest = F.max("run").over(Window.partitionBy("analysis"))
     return (
         files.withColumn("_newest", newest)

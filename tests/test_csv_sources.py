@@ -72,3 +72,17 @@ def test_csv_scan_infer_types_from_data(spark, tmp_path):
     df = csv_scan_infer(spark, path)
     assert dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)["CRASH_ID"] == "int"
     assert sorted(rows(df), key=str) == sorted([(1, "FENCE"), (2, None), (2, "GATE, AT 5549 CR 4165 ")], key=str)
+
+
+def test_column_profile_counts_non_null_values(spark, tmp_path):
+    from roadstats.sources import column_profile
+
+    path = write(str(tmp_path), "persons", PERSONS_CSV)
+    profile = {(r.table_name, r.column_name): (r.data_type, r.non_null_count)
+               for r in column_profile(read_crash_csv(spark, {"crash_persons": path})).collect()}
+    assert profile[("crash_persons", "CRASH_ID")] == ("bigint", 2)
+    assert profile[("crash_persons", "PRSN_GNDR_ID")] == ("string", 1)
+    assert profile[("crash_persons", "DEATH_CNT")] == ("int", 1)
+    assert profile[("crash_persons", "DRVR_ZIP")] == ("string", 2)
+    assert profile[("crash_persons", "RPT_TS")] == ("timestamp", 2)
+    assert profile[("crash_persons", "EXTRA")] == ("string", 1)
