@@ -417,3 +417,44 @@ def record_revision_profile(persons: DataFrame, units: DataFrame) -> DataFrame:
     return _revisions(persons, "crash_persons", PERSON_KEY).select(*columns).unionByName(
         _revisions(units, "crash_units", UNIT_KEY).select(*columns)
     )
+
+
+# --- data quality -------------------------------------------------------------
+# ASCII letters, lower and upper case, for case folding that never depends on
+# locale or Unicode rules.
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def crashes_without_vehicles(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Crashes that have person rows but no vehicle row at all.
+
+    Columns ``CRASH_ID`` and ``person_rows`` (its person rows).  Both sides
+    are reduced to one row per crash before the anti-join, so a crash with
+    many rows costs one row.
+    """
+    counted = group_count(persons, KEY, "person_rows")
+    return counted.join(distinct_keys(units, KEY), KEY, "left_anti").select(KEY, "person_rows")
+
+
+def charge_text_variants(charges: DataFrame) -> DataFrame:
+    """Charge texts that differ only in letter case or blanks, grouped.
+
+    A text's normal form drops leading and trailing white space, turns each
+    run of white space into one blank and upper-cases ASCII letters; other
+    characters stay as they are.  One row per normal form spelled in more
+    than one way: ``normal_charge``, ``spellings`` (distinct raw texts) and
+    ``charge_rows``.  NULL charges take no part.
+    """
+    text = F.col("CHARGE")
+    normal = F.translate(
+        F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), r"\s+", " "), _LOWER, _UPPER
+    )
+    spelled = charges.where(text.isNotNull()).groupBy(normal.alias("normal_charge"), text).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    grouped = spelled.groupBy("normal_charge").agg(
+        F.count(F.lit(1)).cast("bigint").alias("spellings"),
+        F.sum("rows").cast("bigint").alias("charge_rows"),
+    )
+    return grouped.where(F.col("spellings") > 1)

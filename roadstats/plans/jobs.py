@@ -240,6 +240,14 @@ def record_revision_profile(spark: SparkSession, folder: str) -> DataFrame:
     return A.record_revision_profile(*_t(spark, folder, "crash_persons", "crash_units"))
 
 
+def crashes_without_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.crashes_without_vehicles(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
+def charge_text_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return A.charge_text_variants(*_t(spark, folder, "crash_charges"))
+
+
 def run_crash_analyses_from_csv(
     spark: SparkSession, paths: Mapping[str, str], out: str, multiline: bool = False
 ) -> DataFrame:

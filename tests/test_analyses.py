@@ -331,3 +331,31 @@ def test_record_revision_profile(spark):
         ("crash_persons", date(2020, 2, 1), 1, 1, 0, 0),
         ("crash_units", date(2020, 2, 1), 1, 1, 0, 0),
     ]
+
+
+def test_crashes_without_vehicles(spark):
+    p = persons(spark, [
+        {"CRASH_ID": 1}, {"CRASH_ID": 1, "PRSN_NBR": 2},
+        {"CRASH_ID": 2},
+        {"CRASH_ID": 3}, {"CRASH_ID": 3},
+    ])
+    u = units(spark, [{"CRASH_ID": 2}, {"CRASH_ID": 4}])
+    assert sorted(rows(A.crashes_without_vehicles(p, u))) == [(1, 2), (3, 2)]
+
+
+def test_charge_text_variants(spark):
+    # Made-up charge texts: case, blank and look-alike variants of one offence.
+    c = charges(spark, [
+        {"CRASH_ID": 1, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 2, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 3, "CHARGE": "speeding"},
+        {"CRASH_ID": 4, "CHARGE": " Speeding  "},
+        {"CRASH_ID": 5, "CHARGE": "SPEEDİNG"},
+        {"CRASH_ID": 6, "CHARGE": "FAIL TO  YIELD"},
+        {"CRASH_ID": 7, "CHARGE": "FAIL TO YIELD"},
+        {"CRASH_ID": 8, "CHARGE": "DWI"},
+        {"CRASH_ID": 9, "CHARGE": None},
+        {"CRASH_ID": 10, "CHARGE": ""},
+    ])
+    got = sorted(rows(A.charge_text_variants(c)))
+    assert got == [("FAIL TO YIELD", 2, 2), ("SPEEDING", 3, 4)]

@@ -20,7 +20,7 @@ LAZY_JOBS = [
     "distinct_citation_count", "make_row_rank_band", "top_factor_per_body_style",
     "body_style_ethnicity_pairs", "make_injury_totals", "insured_high_damage_crash_ids",
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
-    "record_revision_profile",
+    "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
 ]
 
 
