@@ -6,8 +6,9 @@
 
 ``--tables`` is a folder of Parquet tables (``<table>.parquet``); ``--csv`` a
 folder holding one header-CSV folder or file per table, named after the
-table.  Reports are added as a new run under ``--out``; the run folder is
-printed.  The Spark session comes from the submitting environment.
+table (a whole CSV run first stages the tables as Parquet under
+``<out>/_staged``).  Reports are added as a new run under ``--out``.  The
+Spark session comes from the submitting environment.
 """
 
 from __future__ import annotations
@@ -33,14 +34,18 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("roadstats-reports").getOrCreate()
-    if args.tables:
-        tables = jobs.load_tables(spark, args.tables)
-    else:
-        tables = read_crash_csv(spark, {name: f"{args.csv.rstrip('/')}/{name}" for name in CRASH_TABLES})
-    if args.analysis is None:
-        lines = jobs.run_crash_analyses(tables, args.out)
+    if args.csv:
+        paths = {name: f"{args.csv.rstrip('/')}/{name}" for name in CRASH_TABLES}
+        if args.analysis is None:
+            lines = jobs.run_crash_analyses_from_csv(spark, paths, args.out)
+        else:
+            lines = jobs.run_analysis(read_crash_csv(spark, paths), args.analysis, args.out)
     else:
-        lines = jobs.run_analysis(tables, args.analysis, args.out)
+        tables = jobs.load_tables(spark, args.tables)
+        if args.analysis is None:
+            lines = jobs.run_crash_analyses(tables, args.out)
+        else:
+            lines = jobs.run_analysis(tables, args.analysis, args.out)
     written = lines.count()
     print(f"wrote {written} report lines under {args.out}")
     return 0

@@ -25,13 +25,14 @@ from roadstats.plans.reports import (
     all_report_lines,
     analysis_lines,
     latest_reports,
+    new_run_id,
     read_report,
     read_run,
     write_report,
     write_reports,
     write_scalar_report,
 )
-from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_tables
+from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_csv, read_crash_tables
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
@@ -248,16 +249,43 @@ def charge_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     return A.charge_text_variants(*_t(spark, folder, "crash_charges"))
 
 
+def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
+
+    ``folder`` must be new; nothing is replaced.  The copies are typed,
+    columnar tables: later reads take only the columns they need.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    staged = {}
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        staged[name] = spark.read.parquet(path)
+    return staged
+
+
 def run_crash_analyses_from_csv(
-    spark: SparkSession, paths: Mapping[str, str], out: str, multiline: bool = False
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    out: str,
+    multiline: bool = False,
+    stage: bool = True,
 ) -> DataFrame:
     """The whole job over header CSV exports: type by name, run all ten, write reports.
 
     ``paths`` maps each of the six table names to its CSV file or folder.
+    The ten analyses scan the person table nine times and the vehicle table
+    ten times; over CSV each scan would parse the whole text again.  With
+    ``stage`` (the default) each table is parsed once and written as typed
+    Parquet under ``<out>/_staged/run=<id>``, and the analyses read those
+    copies.  The staged copy is kept: it is the export in columnar form,
+    ready for :func:`crash_analysis_run`-style runs, and may be removed by
+    the folder's owner.
     """
-    from roadstats.sources import read_crash_csv
-
     missing = [n for n in CRASH_TABLES if n not in paths]
     if missing:
         raise ValueError(f"no CSV path for {missing}")
-    return run_crash_analyses(read_crash_csv(spark, paths, multiline), out)
+    tables = read_crash_csv(spark, paths, multiline)
+    if stage:
+        tables = stage_tables(tables, f"{out.rstrip('/')}/_staged/run={new_run_id()}")
+    return run_crash_analyses(tables, out)

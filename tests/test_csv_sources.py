@@ -86,3 +86,21 @@ def test_column_profile_counts_non_null_values(spark, tmp_path):
     assert profile[("crash_persons", "DRVR_ZIP")] == ("string", 2)
     assert profile[("crash_persons", "RPT_TS")] == ("timestamp", 2)
     assert profile[("crash_persons", "EXTRA")] == ("string", 1)
+
+
+def test_whole_run_from_csv_stages_once_and_matches_parquet(spark, tmp_path):
+    from roadstats.plans.jobs import run_crash_analyses, run_crash_analyses_from_csv
+    from roadstats.sources import CRASH_TABLES, read_crash_tables
+    from tests.conftest import table_folder
+
+    tables = read_crash_tables(spark, table_folder("sf0.001"))
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = str(tmp_path / "csv" / name)
+        df.write.options(header="true", escape='"').csv(paths[name])
+    out = str(tmp_path / "reports")
+    from_csv = sorted(rows(run_crash_analyses_from_csv(spark, paths, out)))
+    staged = os.listdir(f"{out}/_staged")
+    assert len(staged) == 1 and sorted(os.listdir(f"{out}/_staged/{staged[0]}")) == sorted(CRASH_TABLES)
+    unstaged = sorted(rows(run_crash_analyses_from_csv(spark, paths, out, stage=False)))
+    assert from_csv == unstaged == sorted(rows(run_crash_analyses(tables, str(tmp_path / "direct"))))
