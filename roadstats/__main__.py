@@ -2,12 +2,16 @@
 
     python -m roadstats --tables /data/crash-export --out /shared/reports
     python -m roadstats --csv /data/csv --out /shared/reports --analysis 10
+    python -m roadstats --csv /data/landing --staging /shared/staged --out /shared/reports
     spark-submit --py-files roadstats.zip roadstats/__main__.py --tables ... --out ...
 
 ``--tables`` is a folder of Parquet tables (``<table>.parquet``); ``--csv`` a
 folder holding one header-CSV folder or file per table, named after the
 table (a whole CSV run first stages the tables as Parquet under
-``<out>/_staged``).  Reports are added as a new run under ``--out``.  The
+``<out>/_staged``).  With ``--staging`` the CSV folders are landing folders
+that grow by new files: only files not yet staged are parsed and appended
+to the Parquet copy in that folder, and the reports read the whole copy.
+Reports are added as a new run under ``--out``.  The
 Spark session comes from the submitting environment.
 """
 
@@ -21,6 +25,7 @@ from pyspark.sql import SparkSession
 from roadstats.plans import jobs
 from roadstats.plans.reports import HEADINGS
 from roadstats.sources import CRASH_TABLES, read_crash_csv
+from roadstats.streaming import stage_csv_export
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,15 +33,25 @@ def main(argv: list[str] | None = None) -> int:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder of Parquet tables <table>.parquet")
     source.add_argument("--csv", help="folder of header CSV exports, one per table")
+    parser.add_argument("--staging", help="with --csv: stage new CSV files incrementally here")
     parser.add_argument("--out", required=True, help="report folder (shared storage)")
     parser.add_argument("--analysis", type=int, choices=sorted(HEADINGS),
                         help="run this analysis only (default: all)")
     args = parser.parse_args(argv)
 
+    if args.staging and not args.csv:
+        parser.error("--staging needs --csv")
+
     spark = SparkSession.builder.appName("roadstats-reports").getOrCreate()
     if args.csv:
         paths = {name: f"{args.csv.rstrip('/')}/{name}" for name in CRASH_TABLES}
-        if args.analysis is None:
+        if args.staging:
+            tables = stage_csv_export(spark, paths, args.staging)
+            if args.analysis is None:
+                lines = jobs.run_crash_analyses(tables, args.out)
+            else:
+                lines = jobs.run_analysis(tables, args.analysis, args.out)
+        elif args.analysis is None:
             lines = jobs.run_crash_analyses_from_csv(spark, paths, args.out)
         else:
             lines = jobs.run_analysis(read_crash_csv(spark, paths), args.analysis, args.out)

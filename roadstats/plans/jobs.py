@@ -33,6 +33,7 @@ from roadstats.plans.reports import (
     write_scalar_report,
 )
 from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_csv, read_crash_tables
+from roadstats.streaming import stage_csv_export
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
@@ -289,3 +290,26 @@ def run_crash_analyses_from_csv(
     if stage:
         tables = stage_tables(tables, f"{out.rstrip('/')}/_staged/run={new_run_id()}")
     return run_crash_analyses(tables, out)
+
+
+def run_crash_analyses_incremental(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    staging: str,
+    out: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The whole job over a growing CSV export, parsing each export file once.
+
+    ``paths`` maps each of the six table names to the folder its CSV files
+    are dropped into.  Files not yet in the Parquet copy under ``staging``
+    are typed and appended to it (see ``roadstats.streaming``), then the ten
+    reports are written from the whole copy as a new run under ``out``.
+    Unlike :func:`run_crash_analyses_from_csv`, a file already staged is
+    never parsed again, so a daily drop costs one parse of that drop.
+    """
+    missing = [n for n in CRASH_TABLES if n not in paths]
+    if missing:
+        raise ValueError(f"no CSV path for {missing}")
+    tables = stage_csv_export(spark, {n: paths[n] for n in CRASH_TABLES}, staging, files_per_batch)
+    return run_crash_analyses(tables, out)

@@ -7,6 +7,8 @@ Two readers, matching the two ways the crash export is consumed:
   no inference job, and codes such as ZIPs keep their leading zeros.
 * :func:`csv_scan_infer` lets Spark infer the types from the whole file,
   which costs an extra full scan and is kept for ad-hoc exploration.
+* :func:`read_csv_text_stream` is the streaming form of the text reader,
+  for picking up new export files as they arrive (see ``roadstats.streaming``).
 
 Both use RFC 4180 quoting (a quote inside a quoted field is doubled) and keep
 leading and trailing blanks, because labels are raw text.
@@ -17,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadstats.sources.tables import typed_by_name
 
@@ -50,6 +53,36 @@ def read_csv_as_text(spark: SparkSession, path: str, multiline: bool = False) ->
     )
 
 
+def read_csv_text_stream(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    max_file_age: str = "3650d",
+) -> DataFrame:
+    """A streaming read of the header CSV files in folder ``path``, every column a string.
+
+    A stream needs its columns up front, so they are taken from the header
+    of a file already in the folder.  Every file read later must carry the
+    same header: one with other or reordered columns fails the stream
+    instead of loading fields under the wrong names.  ``files_per_batch``
+    bounds the files of one micro-batch.  Files are never deleted or moved;
+    one whose modification time is more than ``max_file_age`` older than the
+    newest file seen is skipped, so the default keeps ten years.
+    """
+    header = read_csv_as_text(spark, path).columns
+    schema = StructType([StructField(c, StringType()) for c in header])
+    reader = (
+        spark.readStream.schema(schema)
+        .options(**_TEXT_OPTIONS)
+        .option("enforceSchema", "false")
+        .option("nullValue", _NULL_MARKER)
+        .option("maxFileAge", max_file_age)
+    )
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.csv(path)
+
+
 def read_crash_csv(
     spark: SparkSession, paths: Mapping[str, str], multiline: bool = False
 ) -> dict[str, DataFrame]:

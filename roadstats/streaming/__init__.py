@@ -1,5 +1,5 @@
-"""Streaming entry points: none.
+"""Incremental staging of a growing CSV export (Structured Streaming)."""
 
-The crash export arrives as complete batch files and every analysis ranks or
-counts over the whole export, so the library has no streaming form.
-"""
+from roadstats.streaming.staging import stage_csv_export, stage_csv_table
+
+__all__ = ["stage_csv_export", "stage_csv_table"]
