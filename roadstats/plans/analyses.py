@@ -458,3 +458,41 @@ def charge_text_variants(charges: DataFrame) -> DataFrame:
         F.sum("rows").cast("bigint").alias("charge_rows"),
     )
     return grouped.where(F.col("spellings") > 1)
+
+
+def licence_charge_rates(licences: DataFrame, label: str, charges: DataFrame) -> DataFrame:
+    """Per licence label, the vehicles whose driver holds it and how many were charged.
+
+    ``licences`` is a licence detail table (restrictions or endorsements) and
+    ``label`` its label column; NULL is a label of its own.  A vehicle is a
+    ``(CRASH_ID, UNIT_NBR)`` pair; it counts once per label however many rows
+    repeat it, and it is charged when any charge row names that crash and
+    vehicle (charge rows without a vehicle number match nothing).  Columns
+    ``label``, ``vehicles``, ``charged_vehicles`` and ``charged_share``
+    (charged over all, a double).  Both sides are reduced to distinct keys
+    before the join on the vehicle, so no vehicle fans out and no crash id
+    gathers in one task.
+    """
+    vehicle = [KEY, "UNIT_NBR"]
+    held = distinct_keys(licences, *vehicle, label)
+    charged = distinct_keys(charges.where(F.col("UNIT_NBR").isNotNull()), *vehicle).withColumn(
+        "_charged", F.lit(1)
+    )
+    joined = held.join(charged, vehicle, "left")
+    counted = joined.groupBy(label).agg(
+        F.count(F.lit(1)).cast("bigint").alias("vehicles"),
+        F.count("_charged").cast("bigint").alias("charged_vehicles"),
+    )
+    return counted.withColumn(
+        "charged_share", F.col("charged_vehicles").cast("double") / F.col("vehicles").cast("double")
+    )
+
+
+def restriction_charge_rates(restrictions: DataFrame, charges: DataFrame) -> DataFrame:
+    """:func:`licence_charge_rates` by licence restriction (``DRVR_LIC_RESTRIC_ID``)."""
+    return licence_charge_rates(restrictions, "DRVR_LIC_RESTRIC_ID", charges)
+
+
+def endorsement_charge_rates(endorsements: DataFrame, charges: DataFrame) -> DataFrame:
+    """:func:`licence_charge_rates` by licence endorsement (``DRVR_LIC_ENDORS_ID``)."""
+    return licence_charge_rates(endorsements, "DRVR_LIC_ENDORS_ID", charges)

@@ -250,6 +250,14 @@ def charge_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     return A.charge_text_variants(*_t(spark, folder, "crash_charges"))
 
 
+def restriction_charge_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.restriction_charge_rates(*_t(spark, folder, "licence_restrictions", "crash_charges"))
+
+
+def endorsement_charge_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.endorsement_charge_rates(*_t(spark, folder, "licence_endorsements", "crash_charges"))
+
+
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
 

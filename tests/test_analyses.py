@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from roadstats.plans import analyses as A
-from tests.rows import charges, damages, persons, units
+from tests.rows import charges, damages, persons, table, units
 
 
 def rows(df):
@@ -359,3 +359,27 @@ def test_charge_text_variants(spark):
     ])
     got = sorted(rows(A.charge_text_variants(c)))
     assert got == [("FAIL TO YIELD", 2, 2), ("SPEEDING", 3, 4)]
+
+
+def test_licence_charge_rates_count_vehicles_once(spark):
+    r = table(spark, "licence_restrictions", [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "DRVR_LIC_RESTRIC_ID": "NONE"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "DRVR_LIC_RESTRIC_ID": "NONE"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "DRVR_LIC_RESTRIC_ID": "NONE"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "DRVR_LIC_RESTRIC_ID": "A - WITH CORRECTIVE LENSES"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "DRVR_LIC_RESTRIC_ID": "NONE"},
+        {"CRASH_ID": 3, "UNIT_NBR": 1, "DRVR_LIC_RESTRIC_ID": None},
+    ])
+    c = charges(spark, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "CHARGE": "NO INSURANCE"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "CHARGE": "DWI"},
+        {"CRASH_ID": 3, "UNIT_NBR": None, "CHARGE": "DWI"},
+        {"CRASH_ID": 4, "UNIT_NBR": 1, "CHARGE": "DWI"},
+    ])
+    got = sorted(rows(A.restriction_charge_rates(r, c)), key=lambda t: (t[0] is None, t[0] or ""))
+    assert got == [
+        ("A - WITH CORRECTIVE LENSES", 1, 1, 1.0),
+        ("NONE", 3, 2, 2 / 3),
+        (None, 1, 0, 0.0),
+    ]

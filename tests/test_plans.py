@@ -21,6 +21,7 @@ LAZY_JOBS = [
     "body_style_ethnicity_pairs", "make_injury_totals", "insured_high_damage_crash_ids",
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
+    "restriction_charge_rates", "endorsement_charge_rates",
 ]
 
 
