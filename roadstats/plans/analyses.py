@@ -469,19 +469,29 @@ def licence_charge_rates(licences: DataFrame, label: str, charges: DataFrame) ->
     repeat it, and it is charged when any charge row names that crash and
     vehicle (charge rows without a vehicle number match nothing).  Columns
     ``label``, ``vehicles``, ``charged_vehicles`` and ``charged_share``
-    (charged over all, a double).  Both sides are reduced to distinct keys
-    before the join on the vehicle, so no vehicle fans out and no crash id
-    gathers in one task.
+    (charged over all, a double).
+
+    Both tables are stacked and grouped once by vehicle, in place of
+    de-duplicating each side and joining them (three shuffles once neither
+    side is small enough to broadcast).  Each vehicle keeps the set of its
+    labels, which the map-side partial aggregate already reduces to the
+    distinct labels, so a vehicle repeated in a third of all rows costs one
+    short set per map task; the sets are bounded by the number of labels.
     """
     vehicle = [KEY, "UNIT_NBR"]
-    held = distinct_keys(licences, *vehicle, label)
-    charged = distinct_keys(charges.where(F.col("UNIT_NBR").isNotNull()), *vehicle).withColumn(
-        "_charged", F.lit(1)
+    held = licences.select(
+        *vehicle, F.struct(F.col(label).alias("v")).alias("_held"), F.lit(0).alias("_charged")
     )
-    joined = held.join(charged, vehicle, "left")
-    counted = joined.groupBy(label).agg(
+    charged = charges.where(F.col("UNIT_NBR").isNotNull()).select(
+        *vehicle, F.lit(None).cast(held.schema["_held"].dataType).alias("_held"), F.lit(1).alias("_charged")
+    )
+    per_vehicle = held.unionByName(charged).groupBy(*vehicle).agg(
+        F.collect_set("_held").alias("_labels"), F.max("_charged").alias("_charged")
+    )
+    labelled = per_vehicle.select(F.explode("_labels").alias("_held"), "_charged")
+    counted = labelled.groupBy(F.col("_held.v").alias(label)).agg(
         F.count(F.lit(1)).cast("bigint").alias("vehicles"),
-        F.count("_charged").cast("bigint").alias("charged_vehicles"),
+        F.sum("_charged").cast("bigint").alias("charged_vehicles"),
     )
     return counted.withColumn(
         "charged_share", F.col("charged_vehicles").cast("double") / F.col("vehicles").cast("double")
