@@ -72,3 +72,14 @@ def test_large_inputs_join_reduced_sides_by_shuffle(spark, name):
     assert "BroadcastHashJoin Inner" not in executed
     join = executed[executed.index("SortMergeJoin"):]
     assert join.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("name", ["restriction_charge_rates", "endorsement_charge_rates"])
+def test_licence_charge_rates_shuffle_once_by_vehicle(spark, name):
+    # The licence and charge rows are stacked and grouped once by vehicle;
+    # the only other exchange carries the per-label partial counts.
+    text = plan(getattr(jobs, name)(spark, table_folder("sf0.001")))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len(exchanges) == 2, exchanges
+    assert "CRASH_ID" in exchanges[0] and "UNIT_NBR" in exchanges[0]
+    assert "Join" not in text and "Union" in text

@@ -111,3 +111,44 @@ def test_hot_crash_is_counted_without_building_pairs(spark):
     assert dict(rows(A.make_injury_totals(persons_df, units_df))) == {
         "FORD": injuries * 1_500, "TOYOTA": injuries * 1_500
     }
+
+
+def test_hot_vehicle_in_licence_charge_rates(spark):
+    # One vehicle of a placeholder crash repeats in 60,000 restriction rows and
+    # 20,000 charge rows; 1,000 other vehicles hold one row each.
+    hot = 99999999
+    hot_restrictions = spark.range(60_000).select(
+        F.lit(hot).cast("bigint").alias("CRASH_ID"),
+        F.lit(1).alias("UNIT_NBR"),
+        F.when(F.col("id") % 3 == 0, "NONE").when(F.col("id") % 3 == 1, "A")
+        .otherwise(F.lit(None).cast("string")).alias("DRVR_LIC_RESTRIC_ID"),
+    )
+    others = spark.range(1_000).select(
+        F.col("id").alias("CRASH_ID"),
+        F.lit(1).alias("UNIT_NBR"),
+        F.when(F.col("id") % 2 == 0, "NONE").otherwise("B").alias("DRVR_LIC_RESTRIC_ID"),
+    )
+    restrictions = hot_restrictions.unionByName(others)
+    hot_charges = spark.range(20_000).select(
+        F.lit(hot).cast("bigint").alias("CRASH_ID"),
+        F.lit(1).alias("UNIT_NBR"),
+        F.lit("SPEEDING").alias("CHARGE"),
+    )
+    # Every tenth other vehicle is charged, plus one charge naming no vehicle.
+    other_charges = spark.range(0, 1_000, 10).select(
+        F.col("id").alias("CRASH_ID"), F.lit(1).alias("UNIT_NBR"), F.lit("DWI").alias("CHARGE")
+    )
+    no_vehicle = spark.range(1).select(
+        F.lit(5).cast("bigint").alias("CRASH_ID"),
+        F.lit(None).cast("int").alias("UNIT_NBR"),
+        F.lit("DWI").alias("CHARGE"),
+    )
+    charges_df = hot_charges.unionByName(other_charges).unionByName(no_vehicle)
+    got = {r[0]: tuple(r[1:]) for r in A.restriction_charge_rates(restrictions, charges_df).collect()}
+    # Others: even ids hold NONE, odd ids B; the charged ids are multiples of ten, all even.
+    assert got == {
+        "NONE": (501, 101, 101 / 501),
+        "A": (1, 1, 1.0),
+        "B": (500, 0, 0.0),
+        None: (1, 1, 1.0),
+    }
