@@ -506,3 +506,50 @@ def restriction_charge_rates(restrictions: DataFrame, charges: DataFrame) -> Dat
 def endorsement_charge_rates(endorsements: DataFrame, charges: DataFrame) -> DataFrame:
     """:func:`licence_charge_rates` by licence endorsement (``DRVR_LIC_ENDORS_ID``)."""
     return licence_charge_rates(endorsements, "DRVR_LIC_ENDORS_ID", charges)
+
+
+def casualties_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Per vehicle body style: its vehicles and the deaths and injuries of the persons in them.
+
+    A person row belongs to the vehicle ``(CRASH_ID, UNIT_NBR)`` it names.  A
+    vehicle counts once under each body style its vehicle rows carry (a
+    corrected row may change it; NULL is a style of its own).  The person
+    figures are summed over the vehicle's person rows as sent, repeated rows
+    included; a vehicle without person rows adds zeros, and person rows whose
+    vehicle has no vehicle row take no part.  Columns ``VEH_BODY_STYL_ID``,
+    ``vehicles``, ``person_rows``, ``deaths`` and ``injuries`` (all bigint;
+    NULL death or injury counts add nothing).
+
+    Persons and vehicles are stacked and grouped once by vehicle, the same
+    layout as :func:`licence_charge_rates`: one shuffle, combined map-side,
+    and each vehicle keeps only the set of its distinct styles.
+    """
+    vehicle = [KEY, "UNIT_NBR"]
+    style = F.struct(F.col("VEH_BODY_STYL_ID").alias("v"))
+    styled = units.select(
+        *vehicle,
+        style.alias("_style"),
+        F.lit(0).alias("_rows"),
+        F.lit(None).cast("int").alias("_deaths"),
+        F.lit(None).cast("int").alias("_injuries"),
+    )
+    people = persons.select(
+        *vehicle,
+        F.lit(None).cast(styled.schema["_style"].dataType).alias("_style"),
+        F.lit(1).alias("_rows"),
+        F.col("DEATH_CNT").alias("_deaths"),
+        F.col("TOT_INJRY_CNT").alias("_injuries"),
+    )
+    per_vehicle = styled.unionByName(people).groupBy(*vehicle).agg(
+        F.collect_set("_style").alias("_styles"),
+        F.sum("_rows").alias("_rows"),
+        F.sum("_deaths").alias("_deaths"),
+        F.sum("_injuries").alias("_injuries"),
+    )
+    each_style = per_vehicle.select(F.explode("_styles").alias("_style"), "_rows", "_deaths", "_injuries")
+    return each_style.groupBy(F.col("_style.v").alias("VEH_BODY_STYL_ID")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("vehicles"),
+        F.sum("_rows").cast("bigint").alias("person_rows"),
+        F.coalesce(F.sum("_deaths"), F.lit(0)).cast("bigint").alias("deaths"),
+        F.coalesce(F.sum("_injuries"), F.lit(0)).cast("bigint").alias("injuries"),
+    )

@@ -258,6 +258,10 @@ def endorsement_charge_rates(spark: SparkSession, folder: str) -> DataFrame:
     return A.endorsement_charge_rates(*_t(spark, folder, "licence_endorsements", "crash_charges"))
 
 
+def casualties_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return A.casualties_by_body_style(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
 

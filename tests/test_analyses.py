@@ -383,3 +383,31 @@ def test_licence_charge_rates_count_vehicles_once(spark):
         ("NONE", 3, 2, 2 / 3),
         (None, 1, 0, 0.0),
     ]
+
+
+def test_casualties_by_body_style(spark):
+    u = units(spark, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "PICKUP"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "PICKUP"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_BODY_STYL_ID": "SEDAN"},
+        # A corrected row gives vehicle 2 a second style; it counts under both.
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_BODY_STYL_ID": "VAN"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": None},
+        {"CRASH_ID": 3, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "SEDAN"},
+    ])
+    p = persons(spark, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": 1, "TOT_INJRY_CNT": 0},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": 1, "TOT_INJRY_CNT": 0},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "DEATH_CNT": 0, "TOT_INJRY_CNT": 2},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 2, "DEATH_CNT": None, "TOT_INJRY_CNT": 1},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": None, "TOT_INJRY_CNT": None},
+        # No vehicle row names crash 1 unit 3.
+        {"CRASH_ID": 1, "UNIT_NBR": 3, "PRSN_NBR": 1, "DEATH_CNT": 5, "TOT_INJRY_CNT": 5},
+    ])
+    got = {r[0]: tuple(r[1:]) for r in A.casualties_by_body_style(p, u).collect()}
+    assert got == {
+        "PICKUP": (1, 2, 2, 0),
+        "SEDAN": (2, 2, 0, 3),
+        "VAN": (1, 2, 0, 3),
+        None: (1, 1, 0, 0),
+    }

@@ -21,7 +21,7 @@ LAZY_JOBS = [
     "body_style_ethnicity_pairs", "make_injury_totals", "insured_high_damage_crash_ids",
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
-    "restriction_charge_rates", "endorsement_charge_rates",
+    "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
 ]
 
 
@@ -74,10 +74,12 @@ def test_large_inputs_join_reduced_sides_by_shuffle(spark, name):
     assert join.count("HashAggregate") >= 2
 
 
-@pytest.mark.parametrize("name", ["restriction_charge_rates", "endorsement_charge_rates"])
-def test_licence_charge_rates_shuffle_once_by_vehicle(spark, name):
-    # The licence and charge rows are stacked and grouped once by vehicle;
-    # the only other exchange carries the per-label partial counts.
+@pytest.mark.parametrize(
+    "name", ["restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style"]
+)
+def test_vehicle_rollups_shuffle_once_by_vehicle(spark, name):
+    # The two tables are stacked and grouped once by vehicle; the only other
+    # exchange carries the per-label partial counts.
     text = plan(getattr(jobs, name)(spark, table_folder("sf0.001")))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert len(exchanges) == 2, exchanges
