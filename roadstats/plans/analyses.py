@@ -553,3 +553,37 @@ def casualties_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_deaths"), F.lit(0)).cast("bigint").alias("deaths"),
         F.coalesce(F.sum("_injuries"), F.lit(0)).cast("bigint").alias("injuries"),
     )
+
+
+def crash_summaries(
+    persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame
+) -> DataFrame:
+    """One row per crash id found in any of the four tables, with its figures.
+
+    Columns ``CRASH_ID``, ``person_rows``, ``deaths``, ``injuries``,
+    ``vehicle_rows``, ``charge_rows`` and ``damage_rows`` (all bigint).  Rows
+    are counted as sent, repeated rows included; deaths and injuries are
+    summed over the person rows, NULL adding nothing, and a crash missing
+    from a table has zeros for it.
+
+    The four tables are projected to the crash id and their counters, stacked
+    and summed in one grouping by crash id: a single shuffle, combined
+    map-side, so the placeholder crash id costs one row per map task.
+    """
+    zero = F.lit(0)
+
+    def counters(df: DataFrame, **given: Column) -> DataFrame:
+        names = ["person_rows", "deaths", "injuries", "vehicle_rows", "charge_rows", "damage_rows"]
+        return df.select(KEY, *[given.get(n, zero).cast("bigint").alias(n) for n in names])
+
+    stacked = (
+        counters(persons, person_rows=F.lit(1), deaths=F.col("DEATH_CNT"), injuries=F.col("TOT_INJRY_CNT"))
+        .unionByName(counters(units, vehicle_rows=F.lit(1)))
+        .unionByName(counters(charges, charge_rows=F.lit(1)))
+        .unionByName(counters(damages, damage_rows=F.lit(1)))
+    )
+    sums = [
+        F.coalesce(F.sum(n), zero).cast("bigint").alias(n)
+        for n in ["person_rows", "deaths", "injuries", "vehicle_rows", "charge_rows", "damage_rows"]
+    ]
+    return stacked.groupBy(KEY).agg(*sums)

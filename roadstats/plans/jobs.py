@@ -262,6 +262,12 @@ def casualties_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
     return A.casualties_by_body_style(*_t(spark, folder, "crash_persons", "crash_units"))
 
 
+def crash_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return A.crash_summaries(
+        *_t(spark, folder, "crash_persons", "crash_units", "crash_charges", "crash_damages")
+    )
+
+
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
 

@@ -411,3 +411,29 @@ def test_casualties_by_body_style(spark):
         "VAN": (1, 2, 0, 3),
         None: (1, 1, 0, 0),
     }
+
+
+def test_crash_summaries(spark):
+    p = persons(spark, [
+        {"CRASH_ID": 1, "PRSN_NBR": 1, "DEATH_CNT": 1, "TOT_INJRY_CNT": 2},
+        {"CRASH_ID": 1, "PRSN_NBR": 1, "DEATH_CNT": 1, "TOT_INJRY_CNT": 2},
+        {"CRASH_ID": 1, "PRSN_NBR": 2, "DEATH_CNT": None, "TOT_INJRY_CNT": 1},
+        {"CRASH_ID": 2, "PRSN_NBR": 1, "DEATH_CNT": None, "TOT_INJRY_CNT": None},
+    ])
+    u = units(spark, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1},
+        {"CRASH_ID": 3, "UNIT_NBR": 1},
+        {"CRASH_ID": 3, "UNIT_NBR": 2},
+    ])
+    c = charges(spark, [{"CRASH_ID": 1, "UNIT_NBR": None, "CHARGE": None}])
+    d = damages(spark, [
+        {"CRASH_ID": 4, "DAMAGED_PROPERTY": "FENCE"},
+        {"CRASH_ID": 4, "DAMAGED_PROPERTY": None},
+    ])
+    got = sorted(rows(A.crash_summaries(p, u, c, d)))
+    assert got == [
+        (1, 3, 2, 5, 1, 1, 0),
+        (2, 1, 0, 0, 0, 0, 0),
+        (3, 0, 0, 0, 2, 0, 0),
+        (4, 0, 0, 0, 0, 0, 2),
+    ]

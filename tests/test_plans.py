@@ -22,6 +22,7 @@ LAZY_JOBS = [
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
     "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
+    "crash_summaries",
 ]
 
 
@@ -85,3 +86,10 @@ def test_vehicle_rollups_shuffle_once_by_vehicle(spark, name):
     assert len(exchanges) == 2, exchanges
     assert "CRASH_ID" in exchanges[0] and "UNIT_NBR" in exchanges[0]
     assert "Join" not in text and "Union" in text
+
+
+def test_crash_summaries_shuffle_once_by_crash(spark):
+    text = plan(jobs.crash_summaries(spark, table_folder("sf0.001")))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len(exchanges) == 1 and "CRASH_ID" in exchanges[0], exchanges
+    assert "Join" not in text
