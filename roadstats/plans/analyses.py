@@ -587,3 +587,34 @@ def crash_summaries(
         for n in ["person_rows", "deaths", "injuries", "vehicle_rows", "charge_rows", "damage_rows"]
     ]
     return stacked.groupBy(KEY).agg(*sums)
+
+
+def charges_per_person_type(persons: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per person type: its persons, how many of them were charged, and their charge rows.
+
+    A person is a ``(CRASH_ID, UNIT_NBR, PRSN_NBR)`` key of the person table;
+    it counts once under each person type its rows carry (NULL is a type of
+    its own).  A charge row names its person by the same three columns;
+    charge rows lacking a unit or person number, or naming no person row,
+    take no part.  Columns ``PRSN_TYPE_ID``, ``persons``, ``charged_persons``
+    and ``charge_rows`` (bigint).
+
+    Persons and charges are stacked and grouped once by person key, as in
+    :func:`licence_charge_rates`: one shuffle, combined map-side.
+    """
+    person = [KEY, "UNIT_NBR", "PRSN_NBR"]
+    typed = persons.select(
+        *person, F.struct(F.col("PRSN_TYPE_ID").alias("v")).alias("_type"), F.lit(0).alias("_charges")
+    )
+    charged = charges.where(F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull()).select(
+        *person, F.lit(None).cast(typed.schema["_type"].dataType).alias("_type"), F.lit(1).alias("_charges")
+    )
+    per_person = typed.unionByName(charged).groupBy(*person).agg(
+        F.collect_set("_type").alias("_types"), F.sum("_charges").alias("_charges")
+    )
+    each_type = per_person.select(F.explode("_types").alias("_type"), "_charges")
+    return each_type.groupBy(F.col("_type.v").alias("PRSN_TYPE_ID")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("persons"),
+        F.count(F.when(F.col("_charges") > 0, 1)).cast("bigint").alias("charged_persons"),
+        F.sum("_charges").cast("bigint").alias("charge_rows"),
+    )

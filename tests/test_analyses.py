@@ -437,3 +437,30 @@ def test_crash_summaries(spark):
         (3, 0, 0, 0, 2, 0, 0),
         (4, 0, 0, 0, 0, 0, 2),
     ]
+
+
+def test_charges_per_person_type(spark):
+    p = persons(spark, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_TYPE_ID": "DRIVER"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_TYPE_ID": "DRIVER"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 2, "PRSN_TYPE_ID": "PASSENGER"},
+        # A corrected row makes person (1, 2, 1) both a driver and a pedestrian.
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "PRSN_TYPE_ID": "DRIVER"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "PRSN_TYPE_ID": "PEDESTRIAN"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_TYPE_ID": None},
+    ])
+    c = charges(spark, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "CHARGE": "DWI"},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": None, "CHARGE": "DWI"},
+        {"CRASH_ID": 2, "UNIT_NBR": None, "PRSN_NBR": 1, "CHARGE": "DWI"},
+        {"CRASH_ID": 9, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "DWI"},
+    ])
+    got = {r[0]: tuple(r[1:]) for r in A.charges_per_person_type(p, c).collect()}
+    assert got == {
+        "DRIVER": (2, 2, 3),
+        "PASSENGER": (1, 0, 0),
+        "PEDESTRIAN": (1, 1, 1),
+        None: (1, 0, 0),
+    }

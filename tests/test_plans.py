@@ -22,7 +22,7 @@ LAZY_JOBS = [
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
     "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
-    "crash_summaries",
+    "crash_summaries", "charges_per_person_type",
 ]
 
 
@@ -76,11 +76,13 @@ def test_large_inputs_join_reduced_sides_by_shuffle(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style"]
+    "name",
+    ["restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
+     "charges_per_person_type"],
 )
-def test_vehicle_rollups_shuffle_once_by_vehicle(spark, name):
-    # The two tables are stacked and grouped once by vehicle; the only other
-    # exchange carries the per-label partial counts.
+def test_two_table_rollups_shuffle_once_by_key(spark, name):
+    # The two tables are stacked and grouped once by vehicle (or person); the
+    # only other exchange carries the per-label partial counts.
     text = plan(getattr(jobs, name)(spark, table_folder("sf0.001")))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert len(exchanges) == 2, exchanges
