@@ -618,3 +618,28 @@ def charges_per_person_type(persons: DataFrame, charges: DataFrame) -> DataFrame
         F.count(F.when(F.col("_charges") > 0, 1)).cast("bigint").alias("charged_persons"),
         F.sum("_charges").cast("bigint").alias("charge_rows"),
     )
+
+
+def citations_in_several_crashes(charges: DataFrame) -> DataFrame:
+    """Citation numbers that appear under more than one crash id.
+
+    A citation number should belong to one crash; one found under several
+    is re-used or mistyped.  Columns ``CITATION_NBR``, ``crashes`` (distinct
+    crash ids), ``charge_rows``, ``first_crash_id`` and ``last_crash_id``
+    (the smallest and largest of them).  Charge rows without a citation
+    number take no part.  The crash ids themselves are not listed: a much
+    re-used number would gather an unbounded list in one row.
+
+    Charge rows are first counted per citation and crash (combined map-side),
+    then those counts per citation, so a citation repeated in a third of all
+    rows costs one row per crash it names.
+    """
+    cited = charges.where(F.col("CITATION_NBR").isNotNull())
+    per_crash = cited.groupBy("CITATION_NBR", KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    per_citation = per_crash.groupBy("CITATION_NBR").agg(
+        F.count(F.lit(1)).cast("bigint").alias("crashes"),
+        F.sum("_rows").cast("bigint").alias("charge_rows"),
+        F.min(KEY).alias("first_crash_id"),
+        F.max(KEY).alias("last_crash_id"),
+    )
+    return per_citation.where(F.col("crashes") > 1)

@@ -272,6 +272,10 @@ def charges_per_person_type(spark: SparkSession, folder: str) -> DataFrame:
     return A.charges_per_person_type(*_t(spark, folder, "crash_persons", "crash_charges"))
 
 
+def citations_in_several_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.citations_in_several_crashes(*_t(spark, folder, "crash_charges"))
+
+
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
 

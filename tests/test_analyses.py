@@ -464,3 +464,20 @@ def test_charges_per_person_type(spark):
         "PEDESTRIAN": (1, 1, 1),
         None: (1, 0, 0),
     }
+
+
+def test_citations_in_several_crashes(spark):
+    c = charges(spark, [
+        {"CRASH_ID": 1, "CITATION_NBR": "C1", "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 1, "CITATION_NBR": "C1", "CHARGE": "SPEEDING"},
+        {"CRASH_ID": 7, "CITATION_NBR": "C1", "CHARGE": "DWI"},
+        {"CRASH_ID": 4, "CITATION_NBR": "C1", "CHARGE": "DWI"},
+        {"CRASH_ID": 2, "CITATION_NBR": "C2", "CHARGE": "DWI"},
+        {"CRASH_ID": 2, "CITATION_NBR": "C2", "CHARGE": "DWI"},
+        # Case differs, so these are two different numbers, each under one crash.
+        {"CRASH_ID": 3, "CITATION_NBR": "c3", "CHARGE": None},
+        {"CRASH_ID": 5, "CITATION_NBR": "C3", "CHARGE": None},
+        {"CRASH_ID": 3, "CITATION_NBR": None, "CHARGE": "DWI"},
+        {"CRASH_ID": 6, "CITATION_NBR": None, "CHARGE": "DWI"},
+    ])
+    assert rows(A.citations_in_several_crashes(c)) == [("C1", 3, 4, 1, 7)]

@@ -22,7 +22,7 @@ LAZY_JOBS = [
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
     "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
-    "crash_summaries", "charges_per_person_type",
+    "crash_summaries", "charges_per_person_type", "citations_in_several_crashes",
 ]
 
 
