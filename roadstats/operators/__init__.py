@@ -5,6 +5,7 @@ from roadstats.operators.aggregate import (
     distinct_keys,
     group_count,
     group_sum,
+    label_rollup,
     latest_versions,
 )
 from roadstats.operators.joins import keys_on_both_sides, rows_with_top_values, top_values
@@ -26,6 +27,7 @@ __all__ = [
     "group_sum",
     "keyed_weights",
     "keys_on_both_sides",
+    "label_rollup",
     "latest_versions",
     "number_rows",
     "pair_totals",

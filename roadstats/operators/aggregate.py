@@ -57,3 +57,57 @@ def latest_versions(df: DataFrame, keys: list[str], version: str = "RPT_TS") ->
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version, *rest]]).select(
         *df.columns
     )
+
+
+def label_rollup(
+    labelled: DataFrame,
+    label: str,
+    facts: DataFrame,
+    key: list[str],
+    sums: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Per value of ``label``: its distinct keys and the totals of their fact rows.
+
+    ``labelled`` gives each key (the ``key`` columns) one or more labels;
+    NULL is a label of its own, and a key counts once under each distinct
+    label it carries.  ``facts`` holds the rows that describe a key, such as
+    charges naming a vehicle; fact rows whose key carries no label take no
+    part.  Columns: ``label``, ``keys`` (keys carrying it), ``keys_with_facts``
+    (those with at least one fact row), ``fact_rows`` and one column per
+    entry of ``sums``, the fact rows' values of that expression summed as
+    bigint (NULL adds nothing; no values give 0).
+
+    Both tables are stacked and grouped once by key, in place of
+    de-duplicating each side and joining them on the key.  That is one
+    shuffle, combined map-side: each key keeps the set of its distinct labels
+    and the partial totals, so a key repeated in a third of all rows costs one
+    short row per map task.  The sets are bounded by the number of labels.
+    """
+    sums = dict(sums or {})
+    label_type = labelled.select(F.struct(F.col(label).alias("v"))).schema[0].dataType
+    no_label = F.lit(None).cast(label_type)
+    tagged = labelled.select(
+        *key,
+        F.struct(F.col(label).alias("v")).alias("_label"),
+        F.lit(0).alias("_rows"),
+        *[F.lit(None).cast("bigint").alias(f"_{n}") for n in sums],
+    )
+    described = facts.select(
+        *key,
+        no_label.alias("_label"),
+        F.lit(1).alias("_rows"),
+        *[expr.cast("bigint").alias(f"_{n}") for n, expr in sums.items()],
+    )
+    totals = [F.sum(f"_{n}").alias(f"_{n}") for n in ["rows", *sums]]
+    per_key = tagged.unionByName(described).groupBy(*key).agg(
+        F.collect_set("_label").alias("_labels"), *totals
+    )
+    each_label = per_key.select(
+        F.explode("_labels").alias("_label"), *[f"_{n}" for n in ["rows", *sums]]
+    )
+    return each_label.groupBy(F.col("_label.v").alias(label)).agg(
+        F.count(F.lit(1)).cast("bigint").alias("keys"),
+        F.count(F.when(F.col("_rows") > 0, 1)).cast("bigint").alias("keys_with_facts"),
+        F.sum("_rows").cast("bigint").alias("fact_rows"),
+        *[F.coalesce(F.sum(f"_{n}"), F.lit(0)).cast("bigint").alias(n) for n in sums],
+    )

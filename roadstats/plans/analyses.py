@@ -29,6 +29,7 @@ from roadstats.operators import (
     group_count,
     keyed_weights,
     keys_on_both_sides,
+    label_rollup,
     latest_versions,
     number_rows,
     pair_totals,
@@ -469,32 +470,16 @@ def licence_charge_rates(licences: DataFrame, label: str, charges: DataFrame) ->
     repeat it, and it is charged when any charge row names that crash and
     vehicle (charge rows without a vehicle number match nothing).  Columns
     ``label``, ``vehicles``, ``charged_vehicles`` and ``charged_share``
-    (charged over all, a double).
-
-    Both tables are stacked and grouped once by vehicle, in place of
-    de-duplicating each side and joining them (three shuffles once neither
-    side is small enough to broadcast).  Each vehicle keeps the set of its
-    labels, which the map-side partial aggregate already reduces to the
-    distinct labels, so a vehicle repeated in a third of all rows costs one
-    short set per map task; the sets are bounded by the number of labels.
+    (charged over all, a double).  One grouping by vehicle over both tables
+    (see :func:`label_rollup`).
     """
-    vehicle = [KEY, "UNIT_NBR"]
-    held = licences.select(
-        *vehicle, F.struct(F.col(label).alias("v")).alias("_held"), F.lit(0).alias("_charged")
-    )
-    charged = charges.where(F.col("UNIT_NBR").isNotNull()).select(
-        *vehicle, F.lit(None).cast(held.schema["_held"].dataType).alias("_held"), F.lit(1).alias("_charged")
-    )
-    per_vehicle = held.unionByName(charged).groupBy(*vehicle).agg(
-        F.collect_set("_held").alias("_labels"), F.max("_charged").alias("_charged")
-    )
-    labelled = per_vehicle.select(F.explode("_labels").alias("_held"), "_charged")
-    counted = labelled.groupBy(F.col("_held.v").alias(label)).agg(
-        F.count(F.lit(1)).cast("bigint").alias("vehicles"),
-        F.sum("_charged").cast("bigint").alias("charged_vehicles"),
-    )
-    return counted.withColumn(
-        "charged_share", F.col("charged_vehicles").cast("double") / F.col("vehicles").cast("double")
+    charged = charges.where(F.col("UNIT_NBR").isNotNull())
+    rolled = label_rollup(licences, label, charged, [KEY, "UNIT_NBR"])
+    return rolled.select(
+        label,
+        F.col("keys").alias("vehicles"),
+        F.col("keys_with_facts").alias("charged_vehicles"),
+        (F.col("keys_with_facts").cast("double") / F.col("keys").cast("double")).alias("charged_share"),
     )
 
 
@@ -518,40 +503,19 @@ def casualties_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     included; a vehicle without person rows adds zeros, and person rows whose
     vehicle has no vehicle row take no part.  Columns ``VEH_BODY_STYL_ID``,
     ``vehicles``, ``person_rows``, ``deaths`` and ``injuries`` (all bigint;
-    NULL death or injury counts add nothing).
-
-    Persons and vehicles are stacked and grouped once by vehicle, the same
-    layout as :func:`licence_charge_rates`: one shuffle, combined map-side,
-    and each vehicle keeps only the set of its distinct styles.
+    NULL death or injury counts add nothing).  One grouping by vehicle over
+    both tables (see :func:`label_rollup`).
     """
-    vehicle = [KEY, "UNIT_NBR"]
-    style = F.struct(F.col("VEH_BODY_STYL_ID").alias("v"))
-    styled = units.select(
-        *vehicle,
-        style.alias("_style"),
-        F.lit(0).alias("_rows"),
-        F.lit(None).cast("int").alias("_deaths"),
-        F.lit(None).cast("int").alias("_injuries"),
-    )
-    people = persons.select(
-        *vehicle,
-        F.lit(None).cast(styled.schema["_style"].dataType).alias("_style"),
-        F.lit(1).alias("_rows"),
-        F.col("DEATH_CNT").alias("_deaths"),
-        F.col("TOT_INJRY_CNT").alias("_injuries"),
+    rolled = label_rollup(
+        units, "VEH_BODY_STYL_ID", persons, [KEY, "UNIT_NBR"],
+        {"deaths": F.col("DEATH_CNT"), "injuries": F.col("TOT_INJRY_CNT")},
     )
-    per_vehicle = styled.unionByName(people).groupBy(*vehicle).agg(
-        F.collect_set("_style").alias("_styles"),
-        F.sum("_rows").alias("_rows"),
-        F.sum("_deaths").alias("_deaths"),
-        F.sum("_injuries").alias("_injuries"),
-    )
-    each_style = per_vehicle.select(F.explode("_styles").alias("_style"), "_rows", "_deaths", "_injuries")
-    return each_style.groupBy(F.col("_style.v").alias("VEH_BODY_STYL_ID")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("vehicles"),
-        F.sum("_rows").cast("bigint").alias("person_rows"),
-        F.coalesce(F.sum("_deaths"), F.lit(0)).cast("bigint").alias("deaths"),
-        F.coalesce(F.sum("_injuries"), F.lit(0)).cast("bigint").alias("injuries"),
+    return rolled.select(
+        "VEH_BODY_STYL_ID",
+        F.col("keys").alias("vehicles"),
+        F.col("fact_rows").alias("person_rows"),
+        "deaths",
+        "injuries",
     )
 
 
@@ -597,26 +561,16 @@ def charges_per_person_type(persons: DataFrame, charges: DataFrame) -> DataFrame
     its own).  A charge row names its person by the same three columns;
     charge rows lacking a unit or person number, or naming no person row,
     take no part.  Columns ``PRSN_TYPE_ID``, ``persons``, ``charged_persons``
-    and ``charge_rows`` (bigint).
-
-    Persons and charges are stacked and grouped once by person key, as in
-    :func:`licence_charge_rates`: one shuffle, combined map-side.
+    and ``charge_rows`` (bigint).  One grouping by person key over both
+    tables (see :func:`label_rollup`).
     """
-    person = [KEY, "UNIT_NBR", "PRSN_NBR"]
-    typed = persons.select(
-        *person, F.struct(F.col("PRSN_TYPE_ID").alias("v")).alias("_type"), F.lit(0).alias("_charges")
-    )
-    charged = charges.where(F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull()).select(
-        *person, F.lit(None).cast(typed.schema["_type"].dataType).alias("_type"), F.lit(1).alias("_charges")
-    )
-    per_person = typed.unionByName(charged).groupBy(*person).agg(
-        F.collect_set("_type").alias("_types"), F.sum("_charges").alias("_charges")
-    )
-    each_type = per_person.select(F.explode("_types").alias("_type"), "_charges")
-    return each_type.groupBy(F.col("_type.v").alias("PRSN_TYPE_ID")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("persons"),
-        F.count(F.when(F.col("_charges") > 0, 1)).cast("bigint").alias("charged_persons"),
-        F.sum("_charges").cast("bigint").alias("charge_rows"),
+    named = charges.where(F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull())
+    rolled = label_rollup(persons, "PRSN_TYPE_ID", named, [KEY, "UNIT_NBR", "PRSN_NBR"])
+    return rolled.select(
+        "PRSN_TYPE_ID",
+        F.col("keys").alias("persons"),
+        F.col("keys_with_facts").alias("charged_persons"),
+        F.col("fact_rows").alias("charge_rows"),
     )
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from roadstats.operators import keyed_weights, pair_totals
+from roadstats.operators import keyed_weights, label_rollup, pair_totals
 from roadstats.plans import analyses as A
 from roadstats.sources import read_crash_tables
 from tests.conftest import table_folder
@@ -152,3 +152,31 @@ def test_hot_vehicle_in_licence_charge_rates(spark):
         "B": (500, 0, 0.0),
         None: (1, 1, 1.0),
     }
+
+
+def test_label_rollup_equals_plain_python(spark):
+    rng = random.Random(11)
+    styles = ["SUV", "BUS", None]
+    for trial in range(3):
+        # One hot vehicle holds about a third of the rows on both sides.
+        def vehicle():
+            return (99999999, 1) if rng.random() < 0.33 else (rng.randint(1, 8), rng.randint(1, 3))
+
+        labelled = [(*vehicle(), rng.choice(styles)) for _ in range(rng.randint(0, 50))]
+        facts = [(*vehicle(), rng.choice([None, 0, 1, 5])) for _ in range(rng.randint(0, 50))]
+        u = units(spark, [{"CRASH_ID": c, "UNIT_NBR": n, "VEH_BODY_STYL_ID": s} for c, n, s in labelled])
+        p = persons(spark, [{"CRASH_ID": c, "UNIT_NBR": n, "DEATH_CNT": d} for c, n, d in facts])
+        got = rows(label_rollup(u, "VEH_BODY_STYL_ID", p, ["CRASH_ID", "UNIT_NBR"],
+                                {"deaths": F.col("DEATH_CNT")}))
+        expected = []
+        for style in {s for _, _, s in labelled}:
+            keys = {(c, n) for c, n, s in labelled if s == style}
+            described = [(c, n, d) for c, n, d in facts if (c, n) in keys]
+            expected.append((
+                style,
+                len(keys),
+                len({(c, n) for c, n, _ in described}),
+                len(described),
+                sum(d for _, _, d in described if d is not None),
+            ))
+        assert Counter(got) == Counter(expected), trial
