@@ -65,7 +65,8 @@ def parse_run_config(text: str) -> RunConfig:
         if not isinstance(path, str) or not path:
             raise ConfigError(f"table {key!r} needs a path")
         paths[name] = path
-    missing = [n for n in CRASH_TABLES if n not in paths]
+    short = {table: key for key, table in EXPORT_NAMES.items()}
+    missing = [f"{n} ({short[n]})" for n in CRASH_TABLES if n not in paths]
     if missing:
         raise ConfigError(f"input_csv lacks {', '.join(missing)}")
     out = doc.get("output_directory")
