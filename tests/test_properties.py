@@ -180,3 +180,35 @@ def test_label_rollup_equals_plain_python(spark):
                 sum(d for _, _, d in described if d is not None),
             ))
         assert Counter(got) == Counter(expected), trial
+
+
+def test_crash_summaries_equal_plain_python_with_a_hot_crash(spark):
+    from tests.rows import charges, damages
+
+    rng = random.Random(5)
+
+    def crash():
+        return 99999999 if rng.random() < 0.33 else rng.randint(1, 12)
+
+    people = [(crash(), rng.choice([None, 0, 1]), rng.choice([None, 0, 2])) for _ in range(80)]
+    vehicles = [crash() for _ in range(40)]
+    charged = [crash() for _ in range(30)]
+    damaged = [crash() for _ in range(20)]
+    p = persons(spark, [{"CRASH_ID": c, "DEATH_CNT": d, "TOT_INJRY_CNT": i} for c, d, i in people])
+    u = units(spark, [{"CRASH_ID": c} for c in vehicles])
+    ch = charges(spark, [{"CRASH_ID": c} for c in charged])
+    dm = damages(spark, [{"CRASH_ID": c} for c in damaged])
+    ids = {c for c, _, _ in people} | set(vehicles) | set(charged) | set(damaged)
+    expected = [
+        (
+            c,
+            sum(1 for x, _, _ in people if x == c),
+            sum(d for x, d, _ in people if x == c and d is not None),
+            sum(i for x, _, i in people if x == c and i is not None),
+            vehicles.count(c),
+            charged.count(c),
+            damaged.count(c),
+        )
+        for c in ids
+    ]
+    assert Counter(rows(A.crash_summaries(p, u, ch, dm))) == Counter(expected)
