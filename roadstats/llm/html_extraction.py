@@ -222,7 +222,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     """
     columns = [c for c in pages.columns if c != "main_text"]
     templates = broadcast_if_small(cut_lineage(template_paths(
-        pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html")), min_pages, min_importance)))
+        pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html")), min_pages, min_importance)), "template")
     joined = pages.select(*columns, host_of(F.col(url_column)).alias("template_host")).join(
         templates.select(F.col("host").alias("template_host"), F.col("template").alias("template_list")), "template_host", "left")
     return joined.select(*columns, F.arrow_udf(_main_text, "string")(html_column, "template_list").alias("main_text"))

@@ -67,7 +67,7 @@ def remove_boilerplate(documents: DataFrame, id_column: str = "doc_id", text_col
     later = (F.col("place") != F.col("first"))
     removed = broadcast_if_small(cut_lineage(
         lines.join(shared, "line").where(later)
-        .groupBy("document").agg(F.collect_set("position").alias("removed"))))
+        .groupBy("document").agg(F.collect_set("position").alias("removed"))), "removed")
 
     kept = F.filter(_lines(F.col(text_column)), lambda line, i: ~F.array_contains("line_dedup_removed", i))
     joined = documents.withColumn("line_dedup_key", document).join(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 #: Words are split at ASCII white space only, as ``bytes.split()`` does.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Up to this many rows of a few numbers each (about 50 MB) are sent to every executor.
-BROADCAST_ROWS = 500_000
+#: A table of up to this many values (about 50 MB with its index) is sent to every executor.
+BROADCAST_VALUES = 2_000_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -39,9 +39,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast of ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffled join.
+def broadcast_if_small(df: DataFrame, array: str | None = None, max_values: int = BROADCAST_VALUES) -> DataFrame:
+    """Ask for a broadcast of ``df`` when it has at most ``max_values`` values, else leave it to a shuffled join.
 
-    ``df`` is counted, so pass a table whose lineage is cut.
+    The elements of ``array``, a column of varying length, count as values of their
+    own. ``df`` is counted, so pass a table whose lineage is cut.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    values = F.count("*") * len(df.columns)
+    if array:
+        values = values + F.coalesce(F.sum(F.size(array)), F.lit(0))
+    return F.broadcast(df) if df.agg(values).first()[0] <= max_values else df

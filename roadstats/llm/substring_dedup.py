@@ -99,44 +99,56 @@ def _anchor_column(text_column: str, window: int):
 
 
 def _window_column(text_column: str, branching_column: str, window: int):
-    """Two hashes of every window that belongs to a branching k-mer, with its first word."""
-    @F.arrow_udf("struct<start:array<int>,one:array<bigint>,two:array<bigint>>")
+    """Two hashes of every window in the given spans, with its first word and whether its variant has one place."""
+    @F.arrow_udf("struct<start:array<int>,one:array<bigint>,two:array<bigint>,alone:array<boolean>>")
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = _WordHashes()
         for texts, branching in batches:
-            starts, ones, twos = [], [], []
+            starts, ones, twos, alone = [], [], [], []
             for text, spans in zip(texts, branching):
                 words = known.of((text.as_py() or "").encode().split())
-                start = np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in spans.as_py()])
+                spans = spans.as_py()
+                start = np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in spans])
+                alone.append(np.repeat([s["alone"] for s in spans], [s["count"] for s in spans]))
                 starts.append(start)
                 ones.append(_signed(ngram_hashes(words, window)[start]))
                 twos.append(_signed(ngram_hashes((words ^ (words >> np.uint64(29))) * _MIXERS[0], window)[start]))
             yield pa.StructArray.from_arrays(
                 [pa.array(starts, pa.list_(pa.int32())), pa.array(ones, pa.list_(pa.int64())),
-                 pa.array(twos, pa.list_(pa.int64()))], ["start", "one", "two"])
+                 pa.array(twos, pa.list_(pa.int64())), pa.array(alone, pa.list_(pa.bool_()))], ["start", "one", "two", "alone"])
 
     return find(text_column, branching_column)
 
 
+SPANS = "array<struct<start:int,end:int>>"
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def _merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for documents in batches:
+        yield pa.array([[{"start": start, "end": end} for start, end in merge_spans((s["start"], s["end"]) for s in spans.as_py())]
+                        for spans in documents], _ARROW_SPANS)
+
+
 _CUT = "struct<n_words:bigint,n_removed:bigint,removed:array<struct<start:int,end:int>>,kept_text:string>"
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()),
-                      ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                      ("removed", _ARROW_SPANS),
                       ("kept_text", pa.string())])
     for texts, repeated in batches:
         rows = []
         for text, spans in zip(texts, repeated):
             words = (text.as_py() or "").encode().split()
-            merged = merge_spans((s["start"], s["end"]) for s in spans.as_py() or ())
+            merged = spans.as_py() or []
             kept, at = [], 0
-            for start, end in merged:
-                kept += words[at:start]
-                at = end
+            for span in merged:
+                kept += words[at:span["start"]]
+                at = span["end"]
             kept += words[at:]
             rows.append({"n_words": len(words), "n_removed": len(words) - len(kept),
-                         "removed": [{"start": start, "end": end} for start, end in merged],
+                         "removed": merged,
                          "kept_text": b" ".join(kept).decode()})
         yield pa.array(rows, kind)
 
@@ -155,7 +167,9 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     that stands for it is, which leaves about one k-mer in fourteen words to count.
     Where a repeated k-mer has the same surroundings at all its places, the path through
     it doesn't branch: it's repeated as a whole and kept as one span of source
-    coordinates. Only where paths branch are single windows compared, by two hashes.
+    coordinates. Where paths branch, places with the same surroundings still repeat each
+    other as a whole, and only different surroundings are compared window by window, with
+    one document standing for all places of each.
     """
     if window < KMER:
         raise ValueError(f"a window needs at least {KMER} words")
@@ -168,21 +182,30 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
         F.count("*").alias("places"), F.min("context").alias("low"), F.max("context").alias("high"))
     repeated = broadcast_if_small(cut_lineage(
         edges.where("places > 1").select("kmer", (F.col("low") != F.col("high")).alias("branching"))))
-    spans = cut_lineage(places.join(repeated, "kmer").groupBy("document", "branching").agg(
-        F.collect_set(F.struct("first", "count")).alias("spans")))
-
-    branching = broadcast_if_small(spans.where("branching").select("document", "spans"))
-    windows = cut_lineage(documents.select(document.alias("document"), text_column).join(branching, "document").select(
+    on_paths = cut_lineage(places.join(repeated, "kmer"))
+
+    # Where paths branch, places with the same surroundings form one variant. One document of each stands for it.
+    variants = on_paths.where("branching").groupBy("kmer", "context").agg(
+        F.count("*").alias("places"), F.min("document").alias("owner"))
+    variants = broadcast_if_small(cut_lineage(variants))
+    branches = on_paths.where("branching").join(variants, ["kmer", "context"])
+    compared = cut_lineage(branches.where("document = owner").groupBy("document").agg(
+        F.collect_set(F.struct("first", "count", (F.col("places") == 1).alias("alone"))).alias("spans")))
+    windows = cut_lineage(documents.select(document.alias("document"), text_column).join(
+        broadcast_if_small(compared, "spans"), "document").select(
         "document", _window_column(text_column, "spans", window).alias("found")))
     single = windows.select("document", F.explode(F.arrays_zip(
-        *(F.col(f"found.{c}").alias(c) for c in ("start", "one", "two")))).alias("at")).select("document", "at.*")
+        *(F.col(f"found.{c}").alias(c) for c in ("start", "one", "two", "alone")))).alias("at")).select("document", "at.*")
     twice = broadcast_if_small(cut_lineage(single.groupBy("one", "two").count().where("count > 1").select("one", "two")))
-    confirmed = single.join(twice, ["one", "two"]).groupBy("document").agg(F.collect_set("start").alias("starts")).select(
-        "document", F.transform("starts", lambda s: F.struct(s.alias("start"), (s + window).alias("end"))).alias("spans"))
-    whole = spans.where("not branching").select("document", F.transform("spans", lambda s: F.struct(
-        s["first"].alias("start"), (s["first"] + s["count"] + (window - 1)).alias("end"))).alias("spans"))
+    confirmed = single.where("alone").join(twice, ["one", "two"]).select(
+        "document", F.col("start"), (F.col("start") + window).alias("end"))
+
+    whole = on_paths.where("not branching").select("document", "first", "count").union(
+        branches.where("places > 1").select("document", "first", "count")).select(
+        "document", F.col("first").alias("start"), (F.col("first") + F.col("count") + (window - 1)).alias("end"))
     removed = broadcast_if_small(cut_lineage(
-        whole.union(confirmed).groupBy("document").agg(F.flatten(F.collect_list("spans")).alias("passages_spans"))))
+        whole.union(confirmed).groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .select("document", F.arrow_udf(_merge, SPANS)("spans").alias("passages_spans"))), "passages_spans")
 
     joined = documents.select(*columns, document.alias("passages_key")).join(
         removed.withColumnRenamed("document", "passages_key"), "passages_key", "left")
