@@ -18,17 +18,21 @@ def bucket_directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
     the ``bucket`` that holds it. An overfull bucket is split by looking at one
     bit more, which doubles the directory; a bucket is therefore the shortest
     hash prefix with at most ``bucket_entries`` entries. All depths are counted
-    in one aggregation instead of one job for each doubling.
+    in one aggregation instead of one job for each doubling. What is joined to
+    the cells again are the overfull prefixes alone: fewer than ``DIRECTORY_BITS``
+    for each ``bucket_entries`` entries.
     """
-    cells = entries.groupBy(
-        F.shiftrightunsigned("hash", 64 - DIRECTORY_BITS).alias("cell")).agg(F.count("*").alias("entries"))
-    depths = F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth")
-    prefixes = cells.select("cell", "entries", depths).withColumn(
-        "prefix", F.expr(f"shiftright(cell, {DIRECTORY_BITS} - depth)"))
-    full = prefixes.groupBy("depth", "prefix").agg(F.sum("entries").alias("held")).where(
-        (F.col("held") <= bucket_entries) | (F.col("depth") == DIRECTORY_BITS))
-    return prefixes.join(full, ["depth", "prefix"]).groupBy("cell").agg(
-        F.min(F.struct("depth", "prefix")).alias("bucket"))
+    cells = cut_lineage(entries.groupBy(
+        F.shiftrightunsigned("hash", 64 - DIRECTORY_BITS).alias("cell")).agg(F.count("*").alias("entries")))
+    depths = F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS - 1))).alias("depth")
+    prefix = F.expr(f"shiftright(cell, {DIRECTORY_BITS} - depth)")
+    prefixes = cells.select("cell", "entries", depths).withColumn("prefix", prefix)
+    overfull = broadcast_if_small(cut_lineage(
+        prefixes.groupBy("depth", "prefix").agg(F.sum("entries").alias("held"))
+        .where(F.col("held") > bucket_entries).select("depth", "prefix")))
+    split = prefixes.join(overfull, ["depth", "prefix"]).groupBy("cell").agg((F.max("depth") + 1).alias("depth"))
+    return cells.join(split, "cell", "left").withColumn("depth", F.coalesce("depth", F.lit(0))).select(
+        "cell", F.struct("depth", prefix.alias("prefix")).alias("bucket"))
 
 
 def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
