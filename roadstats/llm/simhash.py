@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,6 +24,8 @@ GENERATOR = 0b101011100011
 CODE_LENGTH, CHECK_BITS = 23, 11
 #: Bits of the fingerprint's three segments, lowest first.
 SEGMENTS = (23, 23, 18)
+#: More fingerprints than this under one key aren't compared in pairs.
+CROWD = 100
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -116,16 +118,46 @@ def _keys(fingerprints: Iterator[pa.Array]) -> Iterator[pa.Array]:
             [pa.array(list(stored), pa.list_(pa.int64())), pa.array(probes, pa.list_(pa.int64()))], ["stored", "probes"])
 
 
+def _meeting_points(fingerprint: Column, max_bits: int) -> Column:
+    """Values that two fingerprints share exactly if they differ in at most ``max_bits`` (1 or 2) bits.
+
+    Two bits apart, they meet halfway, at a value one bit from both. One bit apart, they
+    are equal once that bit is cleared in both.
+    """
+    def bit(i: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), i)
+
+    if max_bits == 1:
+        return F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.struct(
+            i.alias("place"), fingerprint.bitwiseAND(F.bitwise_not(bit(i))).alias("value")))
+    return F.transform(F.sequence(F.lit(-1), F.lit(63)), lambda i: F.struct(
+        F.lit(-1).alias("place"), F.when(i < 0, fingerprint).otherwise(fingerprint.bitwiseXOR(bit(i))).alias("value")))
+
+
 def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct ``fingerprint`` values that differ in at most ``max_bits`` (up to 2) bits."""
+    """Pairs ``a`` < ``b`` of distinct ``fingerprint`` values that differ in at most ``max_bits`` (up to 2) bits.
+
+    All such pairs are connected by the links returned, directly or through others.
+    Fingerprints under a key with up to ``CROWD`` others are compared in pairs. A larger
+    crowd, as thousands of near copies make, isn't: each of its members is linked to the
+    smallest fingerprint at each of its meeting points, which takes a fixed number of rows.
+    """
     if not 0 <= max_bits <= 2:
         raise ValueError("the keys find fingerprints that differ in at most 2 bits")
+    if max_bits == 0:
+        return fingerprints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     keyed = cut_lineage(fingerprints.select("fingerprint", F.arrow_udf(_keys, "struct<stored:array<bigint>,probes:array<bigint>>")("fingerprint").alias("keys")))
     stored = keyed.select(F.col("fingerprint").alias("a"), F.explode("keys.stored").alias("key"))
     probes = keyed.select(F.col("fingerprint").alias("b"), F.explode("keys.probes").alias("key"))
-    near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    found = stored.join(probes, (stored["key"] == probes["key"]) & near)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    crowded = broadcast_if_small(cut_lineage(stored.groupBy("key").count().where(F.col("count") > CROWD).select("key")))
+
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_bits)
+    found = stored.join(crowded, "key", "left_anti").join(probes, "key").where(near).select("a", "b")
+    crowd = probes.join(crowded, "key", "left_semi").select(F.col("b").alias("fingerprint")).distinct()
+    points = crowd.select("fingerprint", F.explode(_meeting_points(F.col("fingerprint"), max_bits)).alias("point"))
+    smallest = points.groupBy("point").agg(F.min("fingerprint").alias("a"), F.count("*").alias("members")).where("members > 1")
+    met = points.join(smallest, "point").select("a", F.col("fingerprint").alias("b")).where("a != b")
+    return found.union(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -138,7 +170,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     Only distinct fingerprints are compared, so copies never meet in pairs. Each
     gets a few keys from the Golay code (see ``golay_keys``); a join on them
     proposes pairs, the bit distance settles each, and the links' connected
-    components are the groups. Null and empty texts have the fingerprint zero and
+    components are the groups (``near_links`` says how very large groups are linked). Null and empty texts have the fingerprint zero and
     are linked like any other. A group whose ids are all null has a null
     ``component_id``.
     """
