@@ -169,7 +169,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     it doesn't branch: it's repeated as a whole and kept as one span of source
     coordinates. Where paths branch, places with the same surroundings still repeat each
     other as a whole, and only different surroundings are compared window by window, with
-    one document standing for all places of each.
+    one place standing for all of each.
     """
     if window < KMER:
         raise ValueError(f"a window needs at least {KMER} words")
@@ -184,13 +184,12 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
         edges.where("places > 1").select("kmer", (F.col("low") != F.col("high")).alias("branching"))))
     on_paths = cut_lineage(places.join(repeated, "kmer"))
 
-    # Where paths branch, places with the same surroundings form one variant. One document of each stands for it.
-    variants = on_paths.where("branching").groupBy("kmer", "context").agg(
-        F.count("*").alias("places"), F.min("document").alias("owner"))
-    variants = broadcast_if_small(cut_lineage(variants))
-    branches = on_paths.where("branching").join(variants, ["kmer", "context"])
-    compared = cut_lineage(branches.where("document = owner").groupBy("document").agg(
-        F.collect_set(F.struct("first", "count", (F.col("places") == 1).alias("alone"))).alias("spans")))
+    # Where paths branch, places with the same surroundings form one variant. One place of each stands for it.
+    variants = cut_lineage(on_paths.where("branching").groupBy("kmer", "context").agg(
+        F.count("*").alias("places"), F.min(F.struct("document", "first", "count")).alias("place")))
+    compared = cut_lineage(variants.groupBy("place.document").agg(
+        F.collect_set(F.struct("place.first", "place.count", (F.col("places") == 1).alias("alone"))).alias("spans")))
+    several = broadcast_if_small(cut_lineage(variants.where("places > 1").select("kmer", "context")))
     windows = cut_lineage(documents.select(document.alias("document"), text_column).join(
         broadcast_if_small(compared, "spans"), "document").select(
         "document", _window_column(text_column, "spans", window).alias("found")))
@@ -201,7 +200,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
         "document", F.col("start"), (F.col("start") + window).alias("end"))
 
     whole = on_paths.where("not branching").select("document", "first", "count").union(
-        branches.where("places > 1").select("document", "first", "count")).select(
+        on_paths.where("branching").join(several, ["kmer", "context"], "left_semi").select("document", "first", "count")).select(
         "document", F.col("first").alias("start"), (F.col("first") + F.col("count") + (window - 1)).alias("end"))
     removed = broadcast_if_small(cut_lineage(
         whole.union(confirmed).groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
