@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadstats.llm.decontamination import merge_spans
 from roadstats.llm.shared import broadcast_if_small, cut_lineage
 
 #: Words of a k-mer, and the multiplier of the polynomial hashes over word hashes.
@@ -98,26 +97,49 @@ def _anchor_column(text_column: str, window: int):
     return find(text_column)
 
 
-def _window_column(text_column: str, branching_column: str, window: int):
-    """Two hashes of every window in the given spans, with its first word and whether its variant has one place."""
-    @F.arrow_udf("struct<start:array<int>,one:array<bigint>,two:array<bigint>,alone:array<boolean>>")
+_PIECES = "array<struct<alone:boolean,core:bigint,start:int,one:array<bigint>,two:array<bigint>>>"
+
+
+def _window_column(text_column: str, spans_column: str, window: int):
+    """Two hashes of every window in the given spans, in pieces that share a ``core``.
+
+    Of the words that a window has beside its k-mer, half or more stand on one side.
+    The k-mer and that half are the window's core, so equal windows have equal cores,
+    and the windows of one k-mer in a text have two cores at most.
+    """
+    half = (window - KMER + 1) // 2
+
+    def pieces(words: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and core of the left and of the right piece of each span; an empty piece ends at its start."""
+        kmers, cores = ngram_hashes(words, KMER), ngram_hashes(words, KMER + half)
+        kmer = first + kmers[first[:, None] + np.arange(window - KMER + 1)].argmin(axis=1)
+        end, middle = first + count, np.clip(kmer - half + 1, first, first + count)
+        return np.r_[first, middle], np.r_[middle, end], cores[np.r_[np.maximum(kmer - half, 0), np.minimum(kmer, len(cores) - 1)]]
+
+    @F.arrow_udf(_PIECES)
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = _WordHashes()
-        for texts, branching in batches:
-            starts, ones, twos, alone = [], [], [], []
-            for text, spans in zip(texts, branching):
+        for texts, spans in batches:
+            firsts, counts, alone = (spans.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("first", "count", "alone"))
+            ends = np.cumsum([0, *spans.value_lengths().to_pylist()])
+            found: tuple[list, ...] = ([], [], [], [], [], [])
+            for text, low, high in zip(texts, ends[:-1], ends[1:]):
                 words = known.of((text.as_py() or "").encode().split())
-                spans = spans.as_py()
-                start = np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in spans])
-                alone.append(np.repeat([s["alone"] for s in spans], [s["count"] for s in spans]))
-                starts.append(start)
-                ones.append(_signed(ngram_hashes(words, window)[start]))
-                twos.append(_signed(ngram_hashes((words ^ (words >> np.uint64(29))) * _MIXERS[0], window)[start]))
-            yield pa.StructArray.from_arrays(
-                [pa.array(starts, pa.list_(pa.int32())), pa.array(ones, pa.list_(pa.int64())),
-                 pa.array(twos, pa.list_(pa.int64())), pa.array(alone, pa.list_(pa.bool_()))], ["start", "one", "two", "alone"])
+                start, end, core = pieces(words, firsts[low:high], counts[low:high])
+                real = end > start
+                start, sizes = start[real], (end - start)[real]
+                at = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                one, two = ngram_hashes(words, window)[at], ngram_hashes((words ^ (words >> np.uint64(29))) * _MIXERS[0], window)[at]
+                for column, values in zip(found, (np.tile(alone[low:high], 2)[real], core[real], start, sizes, one, two)):
+                    column.append(values)
+            alone, core, start, sizes, one, two = (np.concatenate(c) if c else np.empty(0, np.int64) for c in found)
+            inner = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+            rows = pa.StructArray.from_arrays(
+                [pa.array(alone, pa.bool_()), pa.array(_signed(core)), pa.array(start, pa.int32()),
+                 *(pa.ListArray.from_arrays(inner, pa.array(_signed(x))) for x in (one, two))], ["alone", "core", "start", "one", "two"])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found[0])]), pa.int32()), rows)
 
-    return find(text_column, branching_column)
+    return find(text_column, spans_column)
 
 
 SPANS = "array<struct<start:int,end:int>>"
@@ -125,9 +147,18 @@ _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same words as few spans, in order; all documents of a batch at once, laid out on one long line."""
     for documents in batches:
-        yield pa.array([[{"start": start, "end": end} for start, end in merge_spans((s["start"], s["end"]) for s in spans.as_py())]
-                        for spans in documents], _ARROW_SPANS)
+        spans = documents.flatten()
+        document = np.repeat(np.arange(len(documents)), documents.value_lengths())
+        start, end = (spans.field(name).to_numpy().astype(np.int64) + (document << 32) for name in ("start", "end"))
+        order = np.argsort(start)
+        start, reach = start[order], np.maximum.accumulate(end[order])
+        opens = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]][:len(start)])
+        merged = pa.StructArray.from_arrays(
+            [pa.array(x & 0xFFFFFFFF, pa.int32()) for x in (start[opens], reach[np.r_[opens[1:], len(start)][:len(opens)] - 1])], ["start", "end"])
+        offsets = np.searchsorted(start[opens] >> 32, np.arange(len(documents) + 1))
+        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), merged)
 
 
 _CUT = "struct<n_words:bigint,n_removed:bigint,removed:array<struct<start:int,end:int>>,kept_text:string>"
@@ -169,7 +200,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     it doesn't branch: it's repeated as a whole and kept as one span of source
     coordinates. Where paths branch, places with the same surroundings still repeat each
     other as a whole, and only different surroundings are compared window by window, with
-    one place standing for all of each.
+    one place standing for all of each, if they share at least the half of a window
+    around the k-mer.
     """
     if window < KMER:
         raise ValueError(f"a window needs at least {KMER} words")
@@ -190,11 +222,13 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     compared = cut_lineage(variants.groupBy("place.document").agg(
         F.collect_set(F.struct("place.first", "place.count", (F.col("places") == 1).alias("alone"))).alias("spans")))
     several = broadcast_if_small(cut_lineage(variants.where("places > 1").select("kmer", "context")))
-    windows = cut_lineage(documents.select(document.alias("document"), text_column).join(
+    pieces = cut_lineage(documents.select(document.alias("document"), text_column).join(
         broadcast_if_small(compared, "spans"), "document").select(
-        "document", _window_column(text_column, "spans", window).alias("found")))
-    single = windows.select("document", F.explode(F.arrays_zip(
-        *(F.col(f"found.{c}").alias(c) for c in ("start", "one", "two", "alone")))).alias("at")).select("document", "at.*")
+        "document", F.explode(_window_column(text_column, "spans", window)).alias("piece")).select("document", "piece.*"))
+    cores = broadcast_if_small(cut_lineage(pieces.groupBy("core").count().where("count > 1").select("core")))
+    single = cut_lineage(pieces.join(cores, "core", "left_semi").select(
+        "document", "alone", "start", F.posexplode(F.arrays_zip("one", "two")).alias("place", "at")).select(
+        "document", "alone", (F.col("start") + F.col("place")).alias("start"), "at.*"))
     twice = broadcast_if_small(cut_lineage(single.groupBy("one", "two").count().where("count > 1").select("one", "two")))
     confirmed = single.where("alone").join(twice, ["one", "two"]).select(
         "document", F.col("start"), (F.col("start") + window).alias("end"))
