@@ -24,7 +24,7 @@ from roadstats.llm.simhash import drop_near_duplicates
 def keep_good_documents(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that the quality model takes for bad; a third of the labels stays unseen for tests."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "quality")
-    model = fit_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality_model(documents, labels)
     return documents.where(quality_score(F.col("text"), model) >= 0.5)
 
 

@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.shared import cut_lineage
+
 #: Bytes of each dictionary, and of the pieces of text it is trained on.
 DICTIONARY_BYTES, PIECE_BYTES = 1 << 16, 2000
 #: Keeps the calibration's weights small where few labels decide them.
@@ -60,23 +62,29 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_quality_model(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def fit_quality_model(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       label_column: str = "quality", texts_per_label: int = 4000, max_chars: int = 20_000) -> QualityModel:
-    """Train the dictionaries and their calibration on labelled texts (1 good, 0 bad).
+    """Train the dictionaries and their calibration on documents with labels (1 good, 0 bad).
 
-    Fits on a bounded sample: per label, the ``texts_per_label`` texts with the smallest
+    Fits on a bounded sample: per label, the ``texts_per_label`` documents with the smallest
     hashed ids, among those of at most ``max_chars`` characters. Half of them train the
     dictionaries and the other half, which these haven't seen, the calibration. The
-    calibration keeps the labels' shares in the whole table. Rows without a text or
-    label are ignored; without texts of both labels there is nothing to learn, and an
-    error says so.
+    calibration keeps the labels' shares in the whole table. Only ids are shuffled to
+    choose the sample; its texts are then picked out during a scan.
+
+    Rows without an id, text or label are ignored. Of rows that repeat an id, one text
+    counts. Without texts of both labels there is nothing to learn, and an error says so.
     """
-    usable = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isin(0, 1))
-    share = {row[0]: row[1] for row in usable.groupBy(label_column).count().collect()}
-    samples = {
-        label: [row[0].encode() for row in usable.where((F.col(label_column) == label) & (F.length(text_column) <= max_chars))
-                .orderBy(F.xxhash64(id_column), text_column).limit(texts_per_label).select(text_column).collect()]
-        for label in (0, 1)}
+    short = documents.where(F.length(text_column) <= max_chars).select(id_column).distinct()
+    usable = cut_lineage(labels.where(F.col(label_column).isin(0, 1)).select(
+        id_column, F.col(label_column).alias("label")).distinct().join(short, id_column))
+    share = {row[0]: row[1] for row in usable.groupBy("label").count().collect()}
+    chosen = [usable.where(F.col("label") == label).orderBy(F.xxhash64(id_column), id_column).limit(texts_per_label) for label in (0, 1)]
+    texts = documents.where(F.length(text_column) <= max_chars).select(id_column, text_column).join(
+        F.broadcast(chosen[0].union(chosen[1])), id_column).groupBy(id_column, "label").agg(F.min(text_column).alias("text"))
+    samples: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in texts.orderBy(F.xxhash64(id_column), id_column).collect():
+        samples[row["label"]].append(row["text"].encode())
     if not samples[0] or not samples[1]:
         raise ValueError("the quality model needs texts of both labels")
     good, bad = _dictionary(samples[1][::2]), _dictionary(samples[0][::2])

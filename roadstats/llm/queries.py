@@ -69,7 +69,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels that aren't held out."""
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = _table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    score = quality_score(F.col("text"), fit_quality_model(documents.join(labels, "doc_id")))
+    score = quality_score(F.col("text"), fit_quality_model(documents, labels))
     return documents.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
