@@ -97,11 +97,11 @@ def _anchor_column(text_column: str, window: int):
     return find(text_column)
 
 
-_PIECES = "array<struct<alone:boolean,core:bigint,start:int,one:array<bigint>,two:array<bigint>>>"
+_PIECES = "array<struct<alone:boolean,core:bigint,start:int,windows:array<bigint>>>"
 
 
 def _window_column(text_column: str, spans_column: str, window: int):
-    """Two hashes of every window in the given spans, in pieces that share a ``core``.
+    """A hash of every window in the given spans, in pieces that share a ``core``.
 
     Of the words that a window has beside its k-mer, half or more stand on one side.
     The k-mer and that half are the window's core, so equal windows have equal cores,
@@ -122,21 +122,20 @@ def _window_column(text_column: str, spans_column: str, window: int):
         for texts, spans in batches:
             firsts, counts, alone = (spans.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("first", "count", "alone"))
             ends = np.cumsum([0, *spans.value_lengths().to_pylist()])
-            found: tuple[list, ...] = ([], [], [], [], [], [])
+            found: tuple[list, ...] = ([], [], [], [], [])
             for text, low, high in zip(texts, ends[:-1], ends[1:]):
                 words = known.of((text.as_py() or "").encode().split())
                 start, end, core = pieces(words, firsts[low:high], counts[low:high])
                 real = end > start
                 start, sizes = start[real], (end - start)[real]
                 at = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                one, two = ngram_hashes(words, window)[at], ngram_hashes((words ^ (words >> np.uint64(29))) * _MIXERS[0], window)[at]
-                for column, values in zip(found, (np.tile(alone[low:high], 2)[real], core[real], start, sizes, one, two)):
+                for column, values in zip(found, (np.tile(alone[low:high], 2)[real], core[real], start, sizes, ngram_hashes(words, window)[at])):
                     column.append(values)
-            alone, core, start, sizes, one, two = (np.concatenate(c) if c else np.empty(0, np.int64) for c in found)
-            inner = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+            alone, core, start, sizes, windows = (np.concatenate(c) if c else np.empty(0, np.int64) for c in found)
+            windows = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(_signed(windows)))
             rows = pa.StructArray.from_arrays(
-                [pa.array(alone, pa.bool_()), pa.array(_signed(core)), pa.array(start, pa.int32()),
-                 *(pa.ListArray.from_arrays(inner, pa.array(_signed(x))) for x in (one, two))], ["alone", "core", "start", "one", "two"])
+                [pa.array(alone, pa.bool_()), pa.array(_signed(core)), pa.array(start, pa.int32()), windows],
+                ["alone", "core", "start", "windows"])
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found[0])]), pa.int32()), rows)
 
     return find(text_column, spans_column)
@@ -147,11 +146,14 @@ _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The same words as few spans, in order; all documents of a batch at once, laid out on one long line."""
+    """The same words as few spans, in order; all documents of a batch at once, laid out on one long line.
+
+    A span comes as one number, its start in the upper and its end in the lower half.
+    """
     for documents in batches:
-        spans = documents.flatten()
+        spans = documents.flatten().to_numpy()
         document = np.repeat(np.arange(len(documents)), documents.value_lengths())
-        start, end = (spans.field(name).to_numpy().astype(np.int64) + (document << 32) for name in ("start", "end"))
+        start, end = (x + (document << 32) for x in (spans >> 32, spans & 0xFFFFFFFF))
         order = np.argsort(start)
         start, reach = start[order], np.maximum.accumulate(end[order])
         opens = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]][:len(start)])
@@ -227,17 +229,25 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
         "document", F.explode(_window_column(text_column, "spans", window)).alias("piece")).select("document", "piece.*"))
     cores = broadcast_if_small(cut_lineage(pieces.groupBy("core").count().where("count > 1").select("core")))
     single = cut_lineage(pieces.join(cores, "core", "left_semi").select(
-        "document", "alone", "start", F.posexplode(F.arrays_zip("one", "two")).alias("place", "at")).select(
-        "document", "alone", (F.col("start") + F.col("place")).alias("start"), "at.*"))
-    twice = broadcast_if_small(cut_lineage(single.groupBy("one", "two").count().where("count > 1").select("one", "two")))
-    confirmed = single.where("alone").join(twice, ["one", "two"]).select(
-        "document", F.col("start"), (F.col("start") + window).alias("end"))
+        "document", "alone", "core", "start", F.posexplode("windows").alias("place", "hash")).select(
+        "document", "alone", "core", (F.col("start") + F.col("place")).alias("start"), "hash"))
+
+    # Windows with one hash are equal if their cores are, too. Where they aren't, both together tell windows apart.
+    twice = cut_lineage(single.groupBy("hash").agg(
+        F.count("*").alias("places"), F.min("core").alias("low"), F.max("core").alias("high")).where("places > 1"))
+    equal = single.where("alone").join(broadcast_if_small(twice.where("low = high").select("hash")), "hash", "left_semi")
+    clashing = single.join(broadcast_if_small(twice.where("low != high").select("hash")), "hash", "left_semi")
+    told_apart = clashing.where("alone").join(
+        clashing.groupBy("hash", "core").count().where("count > 1"), ["hash", "core"], "left_semi")
+    confirmed = equal.select("document", "start").union(told_apart.select("document", "start")).select(
+        "document", "start", (F.col("start") + window).alias("end"))
 
     whole = on_paths.where("not branching").select("document", "first", "count").union(
         on_paths.where("branching").join(several, ["kmer", "context"], "left_semi").select("document", "first", "count")).select(
         "document", F.col("first").alias("start"), (F.col("first") + F.col("count") + (window - 1)).alias("end"))
+    span = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
     removed = broadcast_if_small(cut_lineage(
-        whole.union(confirmed).groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        whole.union(confirmed).groupBy("document").agg(F.collect_set(span).alias("spans"))
         .select("document", F.arrow_udf(_merge, SPANS)("spans").alias("passages_spans"))), "passages_spans")
 
     joined = documents.select(*columns, document.alias("passages_key")).join(
