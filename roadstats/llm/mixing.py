@@ -49,7 +49,7 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, max_copies: int, tolera
     sums the words taken and their slope over the distributed sizes, for all sources at
     once, and falls back to halving an interval where Newton would leave it.
     """
-    relative = F.col("size") * F.col("all_documents") / F.col("source_size")
+    relative = F.coalesce(F.try_divide(F.col("size") * F.col("all_documents"), F.col("source_size")), F.lit(0.0))
     odds = F.exp(F.least(F.greatest(F.col("multiplier") * relative, F.lit(-500.0)), F.lit(500.0))) / (max_copies - 1)
     rate = F.when(F.col("target") >= F.col("source_size") * max_copies, F.lit(float(max_copies))).otherwise(
         max_copies * odds / (1 + odds))

@@ -97,11 +97,15 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     matches = (sets.select("url_tokens", F.explode("url_tokens").alias("posting")).join(mined, "posting")
                .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
                .groupBy("url_tokens").agg(F.max("confidence").alias("block_confidence")))
-    judged = pages.withColumn("url_tokens", tokens).join(
-        broadcast_if_small(cut_lineage(matches)), "url_tokens", "left")
+    columns = [c for c in pages.columns if c != "url_filter"]
+    judged = pages.select(*columns, tokens.alias("url_filter_tokens")).join(
+        broadcast_if_small(cut_lineage(matches.select(
+            F.col("url_tokens").alias("url_filter_tokens"), F.col("block_confidence").alias("url_filter_confidence")))),
+        "url_filter_tokens", "left")
+    confidence = F.col("url_filter_confidence")
     given = given_rule(host, path, rules)
-    mined_verdict = F.when(F.col("block_confidence").isNotNull(), "block").otherwise("allow")
+    mined_verdict = F.when(confidence.isNotNull(), "block").otherwise("allow")
     result = F.struct(
         host.alias("host"), path.alias("path"), given["rule"].alias("rule"),
-        F.coalesce(given["verdict"], mined_verdict).alias("verdict"), "block_confidence")
-    return judged.select(*[c for c in pages.columns if c != "url_filter"], result.alias("url_filter"))
+        F.coalesce(given["verdict"], mined_verdict).alias("verdict"), confidence.alias("block_confidence"))
+    return judged.select(*columns, result.alias("url_filter"))

@@ -85,3 +85,50 @@ def exact_groups(documents):
     for doc, text in documents:
         groups[lower_ascii(text or "")].append(doc)
     return {doc: (max(docs), len(docs)) for docs in groups.values() for doc in docs}
+
+
+def without_boilerplate(documents, min_sites=10, max_words=30):
+    """doc id -> (text without boilerplate lines, lines removed); each such line stays where it occurs first."""
+    places, sites = defaultdict(list), defaultdict(set)
+    for doc, text, site in sorted(documents, key=lambda row: row[0]):
+        for i, line in enumerate((text or "").split("\n")):
+            line = line.strip(" \t\n\v\f\r")
+            if line and len(SPACED_WORD.findall(line)) <= max_words:
+                places[line].append((doc, i))
+                if site is not None:
+                    sites[line].add(site)
+    removed = defaultdict(set)
+    for line, found in places.items():
+        if len(sites[line]) >= min_sites:
+            for doc, i in found[1:]:
+                removed[doc].add(i)
+    return {doc: (text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in removed[doc]),
+                  len(removed[doc])) for doc, text, _ in documents}
+
+
+def source_targets(sizes, weights, share, max_copies):
+    """source -> target: the excess over ``max_copies`` is dealt again until no source is above it."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    left, free, targets = share * sum(sizes.values()), set(names), {}
+    while True:
+        level = left / sum(weight[n] for n in free) if free else 0
+        full = {n for n in free if level * weight[n] > max_copies * sizes[n]}
+        if not full:
+            return targets | {n: level * weight[n] for n in free}
+        for n in full:
+            targets[n] = max_copies * sizes[n]
+            left -= targets[n]
+        free -= full
+
+
+def host_and_path(url):
+    if not url or "://" not in url:
+        return "", ""
+    host, path = re.match(r"([^/?#]*)([^?#]*)", url.split("://", 1)[1]).groups()
+    return lower_ascii(host), path
+
+
+def longest_rule(host, path, rules):
+    fits = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
+    return max(fits, key=lambda r: len(r[0] + r[1]), default=None)
