@@ -28,6 +28,9 @@ from roadstats.sources.tables import typed_by_name
 # reads as the empty string.
 _NULL_MARKER = "\u0000"
 
+# The file source skips files this much older than the newest it has seen.
+_NO_FILE_IS_OLDER = "100000d"
+
 _TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -57,7 +60,6 @@ def read_csv_text_stream(
     spark: SparkSession,
     path: str,
     files_per_batch: int | None = None,
-    max_file_age: str = "3650d",
 ) -> DataFrame:
     """A streaming read of the header CSV files in folder ``path``, every column a string.
 
@@ -65,9 +67,8 @@ def read_csv_text_stream(
     of a file already in the folder.  Every file read later must carry the
     same header: one with other or reordered columns fails the stream
     instead of loading fields under the wrong names.  ``files_per_batch``
-    bounds the files of one micro-batch.  Files are never deleted or moved;
-    one whose modification time is more than ``max_file_age`` older than the
-    newest file seen is skipped, so the default keeps ten years.
+    bounds the files of one micro-batch.  Files are never deleted or moved,
+    and none is skipped for its age: copies and archives keep old dates.
     """
     header = read_csv_as_text(spark, path).columns
     schema = StructType([StructField(c, StringType()) for c in header])
@@ -76,7 +77,7 @@ def read_csv_text_stream(
         .options(**_TEXT_OPTIONS)
         .option("enforceSchema", "false")
         .option("nullValue", _NULL_MARKER)
-        .option("maxFileAge", max_file_age)
+        .option("maxFileAge", _NO_FILE_IS_OLDER)
     )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))

@@ -49,6 +49,15 @@ def test_each_file_is_staged_once_and_typed_by_name(spark, tmp_path):
     assert rows(batch) == second
 
 
+def test_a_file_with_an_old_date_is_staged(spark, tmp_path):
+    source, staging = str(tmp_path / "landing"), str(tmp_path / "staged")
+    drop(source, "a.csv", FIRST_DROP)
+    before = stage_csv_table(spark, source, "crash_damages", staging).count()
+    drop(source, "b.csv", SECOND_DROP)
+    os.utime(os.path.join(source, "b.csv"), (0, 0))
+    assert stage_csv_table(spark, source, "crash_damages", staging).count() == before + 2
+
+
 def test_file_with_reordered_header_fails_and_stages_nothing(spark, tmp_path):
     source, staging = str(tmp_path / "landing"), str(tmp_path / "staged")
     drop(source, "a.csv", FIRST_DROP)
