@@ -30,3 +30,9 @@ def whole_number(column: str | Column, spark_type: str = "bigint") -> Column:
     c = F.col(column) if isinstance(column, str) else column
     digits = F.regexp_extract(c, _WHOLE_NUMBER, 1)
     return F.when(digits != "", digits.try_cast(spark_type))
+
+
+def whole_number_above(column: str | Column, above: int) -> Column:
+    """Whether :func:`whole_number` exceeds ``above`` (not negative), however many digits it has."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(whole_number(c) > above, c.rlike(r"^\s*\+?0*[1-9][0-9]{18,}\s*$"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.functions import contains_text, whole_number
+from roadstats.functions import contains_text, whole_number, whole_number_above
 from roadstats.operators import (
     arg_max,
     count_distinct_keys,
@@ -211,10 +211,9 @@ def high_damage_units(units: DataFrame, above: int = 4) -> DataFrame:
 
     ``'5'``, ``'+5'`` and ``' 7 '`` are numbers; ``'6.0'``, ``'DAMAGED 5'`` and
     ``'NA'`` never qualify.  Columns ``CRASH_ID``, ``UNIT_NBR``, the original
-    ``VEH_DMAG_SCL_1_ID`` and ``damage_level`` (int).
+    ``VEH_DMAG_SCL_1_ID`` and ``damage_level`` (int, NULL for a number beyond its range).
     """
-    level = whole_number("VEH_DMAG_SCL_1_ID")
-    return units.where(level > above).select(
+    return units.where(whole_number_above("VEH_DMAG_SCL_1_ID", above)).select(
         KEY, "UNIT_NBR", "VEH_DMAG_SCL_1_ID", whole_number("VEH_DMAG_SCL_1_ID", "int").alias("damage_level")
     )
 
@@ -227,7 +226,7 @@ def insured_high_damage_crash_ids(units: DataFrame, damages: DataFrame) -> DataF
     fails, one with both NULL and real property passes.  Column ``CRASH_ID``.
     """
     insured = units.where(
-        (F.col("FIN_RESP_PROOF_ID") == "Y") & (whole_number("VEH_DMAG_SCL_1_ID") > 4)
+        (F.col("FIN_RESP_PROOF_ID") == "Y") & whole_number_above("VEH_DMAG_SCL_1_ID", 4)
     )
     no_property = damages.where(F.col("DAMAGED_PROPERTY").isNull())
     return keys_on_both_sides(insured, no_property, KEY)

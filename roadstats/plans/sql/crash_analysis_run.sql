@@ -50,7 +50,7 @@ a9 AS (
   SELECT count(*) AS n FROM (
     SELECT DISTINCT u.CRASH_ID FROM crash_units u
     WHERE u.FIN_RESP_PROOF_ID = 'Y'
-      AND TRY_CAST(nullif(regexp_extract(u.VEH_DMAG_SCL_1_ID, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) > 4
+      AND TRY_CAST(nullif(regexp_extract(u.VEH_DMAG_SCL_1_ID, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS HUGEINT) > 4
       AND EXISTS (SELECT 1 FROM crash_damages d
                   WHERE d.CRASH_ID = u.CRASH_ID AND d.DAMAGED_PROPERTY IS NULL)) t),
 colours AS (

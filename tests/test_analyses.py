@@ -176,10 +176,10 @@ def test_insured_high_damage_reads_whole_numbers_only(spark):
         {"CRASH_ID": 8, "DAMAGED_PROPERTY": ""},
         {"CRASH_ID": 9, "DAMAGED_PROPERTY": None},
     ])
-    assert sorted(rows(A.insured_high_damage_crash_ids(u, d))) == [(1,), (2,)]
-    assert rows(A.insured_high_damage_crashes(u, d)) == [(2,)]
+    assert sorted(rows(A.insured_high_damage_crash_ids(u, d))) == [(1,), (2,), (9,)]
+    assert rows(A.insured_high_damage_crashes(u, d)) == [(3,)]
     high = sorted(rows(A.high_damage_units(u)))
-    assert high == [(1, 1, "5", 5), (2, 1, "+5", 5), (5, 1, "7", 7), (6, 1, "7", 7), (8, 1, " 7 ", 7)]
+    assert high == [(1, 1, "5", 5), (2, 1, "+5", 5), (5, 1, "7", 7), (6, 1, "7", 7), (8, 1, " 7 ", 7), (9, 1, "99999999999999999999", None)]
 
 
 def _speeding_tables(spark):
