@@ -15,7 +15,7 @@ Layout:
 ``functions``  column-level predicates and report-line formatting
 ``operators``  reusable DataFrame building blocks (pair weighting, top-k, ...)
 ``plans``      the analyses, the report sinks and the whole-job runners
-``streaming``  empty: the crash export is a batch source
+``streaming``  incremental staging of a CSV export that grows by new files
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -4,7 +4,6 @@ from roadstats.operators.aggregate import (
     count_distinct_keys,
     distinct_keys,
     group_count,
-    group_sum,
     label_rollup,
     latest_versions,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "dense_rank_band",
     "distinct_keys",
     "group_count",
-    "group_sum",
     "keyed_weights",
     "keys_on_both_sides",
     "label_rollup",

@@ -31,15 +31,6 @@ def group_count(df: DataFrame, by: str | list[str], name: str = "n") -> DataFram
     return df.groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
-def group_sum(
-    df: DataFrame, by: str | list[str], measure: str | Column, name: str = "total"
-) -> DataFrame:
-    """Sum of an integer measure per group, as a 64-bit integer."""
-    cols = [by] if isinstance(by, str) else list(by)
-    m = F.col(measure) if isinstance(measure, str) else measure
-    return df.groupBy(*cols).agg(F.sum(m).cast("bigint").alias(name))
-
-
 def latest_versions(df: DataFrame, keys: list[str], version: str = "RPT_TS") -> DataFrame:
     """One row per ``keys``: the version with the largest ``version`` value.
 

@@ -17,7 +17,7 @@ actually computed; that computed behaviour is the definition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.functions import contains_text, whole_number, whole_number_above
@@ -38,6 +38,7 @@ from roadstats.operators import (
     top_per_group_with_ties,
 )
 from roadstats.operators.ranking import descending_then_key
+from roadstats.sources.tables import UNLINKED_CRASH_ID
 
 KEY = "CRASH_ID"
 
@@ -361,19 +362,32 @@ UNIT_KEY = [KEY, "UNIT_NBR"]
 _DAY_MICROS = 86_400_000_000
 
 
+def _unlinked() -> Column:
+    return F.col(KEY).eqNullSafe(F.lit(UNLINKED_CRASH_ID))
+
+
+def _current_records(df: DataFrame, keys: list[str]) -> DataFrame:
+    # Unlinked rows share their numbers by chance, so none replaces another.
+    return latest_versions(df.where(~_unlinked()), keys).unionByName(df.where(_unlinked()).distinct())
+
+
 def current_person_records(persons: DataFrame) -> DataFrame:
     """The latest reported version of every person record.
 
     A person record is ``(CRASH_ID, UNIT_NBR, PRSN_NBR)``; re-sent copies
     collapse and a correction (later ``RPT_TS``) replaces what it corrects.
-    Same columns as ``crash_persons``, one row per record.
+    Rows that could not be linked to a crash name different people with the
+    same numbers: each distinct one stays.  Same columns as ``crash_persons``.
     """
-    return latest_versions(persons, PERSON_KEY)
+    return _current_records(persons, PERSON_KEY)
 
 
 def current_unit_records(units: DataFrame) -> DataFrame:
-    """The latest reported version of every vehicle record ``(CRASH_ID, UNIT_NBR)``."""
-    return latest_versions(units, UNIT_KEY)
+    """The latest reported version of every vehicle record ``(CRASH_ID, UNIT_NBR)``.
+
+    Each distinct row that could not be linked to a crash stays.
+    """
+    return _current_records(units, UNIT_KEY)
 
 
 def _utc_month(ts: str) -> Column:
@@ -385,21 +399,21 @@ def _utc_month(ts: str) -> Column:
 
 
 def _revisions(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    versions = df.groupBy(*keys, "RPT_TS").agg(F.count(F.lit(1)).alias("copies"))
-    per_record = versions.groupBy(*keys).agg(
+    # Unlinked rows are grouped by report time as well: they are only counted, by month.
+    per_record = df.groupBy(*keys, F.when(_unlinked(), F.col("RPT_TS")).alias("_apart")).agg(
         F.min("RPT_TS").alias("first"),
         F.max("RPT_TS").alias("last"),
-        F.count(F.lit(1)).alias("versions"),
-        F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
     )
+    linked = ~_unlinked()
+    days = F.expr(f"(unix_micros(`last`) - unix_micros(`first`)) div {_DAY_MICROS}")
     return per_record.groupBy(_utc_month("first").alias("first_report_month")).agg(
         F.lit(table).alias("table_name"),
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.sum("copies").cast("bigint").alias("record_rows"),
-        F.count(F.when(F.col("versions") > 1, 1)).cast("bigint").alias("revised_records"),
-        F.max(
-            F.expr(f"(unix_micros(`last`) - unix_micros(`first`)) div {_DAY_MICROS}")
-        ).cast("bigint").alias("max_revision_days"),
+        F.count(F.when(linked, 1)).cast("bigint").alias("records"),
+        F.sum(F.when(linked, F.col("copies")).otherwise(0)).cast("bigint").alias("record_rows"),
+        F.count(F.when(linked & (F.col("first") != F.col("last")), 1)).cast("bigint").alias("revised_records"),
+        F.max(F.when(linked, days)).cast("bigint").alias("max_revision_days"),
+        F.sum(F.when(linked, 0).otherwise(F.col("copies"))).cast("bigint").alias("unlinked_rows"),
     )
 
 
@@ -410,15 +424,53 @@ def record_revision_profile(persons: DataFrame, units: DataFrame) -> DataFrame:
     ``records`` (distinct record keys), ``record_rows`` (rows carrying them),
     ``revised_records`` (records reported at more than one time) and
     ``max_revision_days`` (the longest span, in whole days, between a
-    record's first and last report).
+    record's first and last report; NULL without records).  Rows that could
+    not be linked to a crash are no records: ``unlinked_rows`` counts those
+    reported in the month.
     """
     columns = ["table_name", "first_report_month", "records", "record_rows",
-               "revised_records", "max_revision_days"]
+               "revised_records", "max_revision_days", "unlinked_rows"]
     return _revisions(persons, "crash_persons", PERSON_KEY).select(*columns).unionByName(
         _revisions(units, "crash_units", UNIT_KEY).select(*columns)
     )
 
 
+def crash_toll_history(persons: DataFrame) -> DataFrame:
+    """The killed and hurt persons of every crash as they were known at any time.
+
+    One row per crash and unbroken period of the same toll: ``CRASH_ID``,
+    ``valid_from``, ``valid_to`` (NULL for the present toll), ``killed_persons``
+    and ``hurt_persons`` (the killed included).  A person counts from the first
+    report on, as the rows of the latest report so far say: killed if any has a
+    death, hurt if any has an injury or a death.  Unlinked rows and rows without
+    a report time take no part.
+
+    Each report becomes the change it makes to its crash's toll, and the changes
+    are summed in order of time, so no state of a crash is ever rebuilt.
+    """
+    killed = F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))
+    hurt = killed | F.coalesce(F.col("TOT_INJRY_CNT") > 0, F.lit(False))
+    reports = persons.where(~_unlinked() & F.col("RPT_TS").isNotNull()).groupBy(*PERSON_KEY, "RPT_TS").agg(
+        F.max(killed.cast("int")).alias("killed"), F.max(hurt.cast("int")).alias("hurt")
+    )
+    person = Window.partitionBy(*PERSON_KEY).orderBy("RPT_TS")
+    changes = reports.select(
+        KEY, "RPT_TS", *[(F.col(c) - F.lag(c, 1, 0).over(person)).alias(c) for c in ("killed", "hurt")]
+    ).groupBy(KEY, "RPT_TS").agg(F.sum("killed").alias("killed"), F.sum("hurt").alias("hurt"))
+    crash = Window.partitionBy(KEY).orderBy("RPT_TS")
+    first = F.row_number().over(crash) == 1
+    so_far = changes.withColumn("starts", first | (F.col("killed") != 0) | (F.col("hurt") != 0)).select(
+        KEY, "RPT_TS", "starts", *[F.sum(c).over(crash).alias(c) for c in ("killed", "hurt")]
+    )
+    return so_far.where("starts").select(
+        KEY,
+        F.col("RPT_TS").alias("valid_from"),
+        F.lead("RPT_TS").over(crash).alias("valid_to"),
+        F.col("killed").alias("killed_persons"),
+        F.col("hurt").alias("hurt_persons"),
+    )
+
+
 # --- data quality -------------------------------------------------------------
 # ASCII letters, lower and upper case, for case folding that never depends on
 # locale or Unicode rules.
@@ -492,30 +544,43 @@ def endorsement_charge_rates(endorsements: DataFrame, charges: DataFrame) -> Dat
     return licence_charge_rates(endorsements, "DRVR_LIC_ENDORS_ID", charges)
 
 
+def _with_unlinked_rows(rolled: DataFrame, labelled: DataFrame, label: str) -> DataFrame:
+    """``rolled`` (a row per ``label``) with ``unlinked_rows``, the unlinked rows of ``labelled`` per label.
+
+    A label found only on unlinked rows has zeros in the other columns.
+    """
+    figures = [c for c in rolled.columns if c != label]
+    unlinked = group_count(labelled.where(_unlinked()), label, "unlinked_rows")
+    stacked = rolled.withColumn("unlinked_rows", F.lit(0)).unionByName(unlinked, allowMissingColumns=True)
+    return stacked.groupBy(label).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in [*figures, "unlinked_rows"]]
+    )
+
+
 def casualties_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per vehicle body style: its vehicles and the deaths and injuries of the persons in them.
 
-    A person row belongs to the vehicle ``(CRASH_ID, UNIT_NBR)`` it names.  A
-    vehicle counts once under each body style its vehicle rows carry (a
-    corrected row may change it; NULL is a style of its own).  The person
-    figures are summed over the vehicle's person rows as sent, repeated rows
-    included; a vehicle without person rows adds zeros, and person rows whose
-    vehicle has no vehicle row take no part.  Columns ``VEH_BODY_STYL_ID``,
-    ``vehicles``, ``person_rows``, ``deaths`` and ``injuries`` (all bigint;
-    NULL death or injury counts add nothing).  One grouping by vehicle over
-    both tables (see :func:`label_rollup`).
+    Figures rest on the latest version of each record, so a re-sent or
+    corrected death counts once.  A person belongs to the vehicle
+    ``(CRASH_ID, UNIT_NBR)`` that the record names; persons whose vehicle has
+    no record take no part.  Columns ``VEH_BODY_STYL_ID`` (NULL is a style of
+    its own), ``vehicles``, ``persons``, ``deaths``, ``injuries`` and
+    ``unlinked_rows``, the style's vehicle rows that could not be linked to a
+    crash and count nowhere else (all bigint; NULL counts add nothing).
     """
     rolled = label_rollup(
-        units, "VEH_BODY_STYL_ID", persons, [KEY, "UNIT_NBR"],
+        latest_versions(units.where(~_unlinked()), UNIT_KEY), "VEH_BODY_STYL_ID",
+        latest_versions(persons.where(~_unlinked()), PERSON_KEY), UNIT_KEY,
         {"deaths": F.col("DEATH_CNT"), "injuries": F.col("TOT_INJRY_CNT")},
     )
-    return rolled.select(
+    figures = rolled.select(
         "VEH_BODY_STYL_ID",
         F.col("keys").alias("vehicles"),
-        F.col("fact_rows").alias("person_rows"),
+        F.col("fact_rows").alias("persons"),
         "deaths",
         "injuries",
     )
+    return _with_unlinked_rows(figures, units, "VEH_BODY_STYL_ID")
 
 
 def crash_summaries(
@@ -523,33 +588,30 @@ def crash_summaries(
 ) -> DataFrame:
     """One row per crash id found in any of the four tables, with its figures.
 
-    Columns ``CRASH_ID``, ``person_rows``, ``deaths``, ``injuries``,
-    ``vehicle_rows``, ``charge_rows`` and ``damage_rows`` (all bigint).  Rows
-    are counted as sent, repeated rows included; deaths and injuries are
-    summed over the person rows, NULL adding nothing, and a crash missing
-    from a table has zeros for it.
+    Columns ``CRASH_ID``, ``persons``, ``deaths``, ``injuries``, ``vehicles``,
+    ``charge_rows`` and ``damage_rows`` (all bigint).  Persons, vehicles,
+    deaths and injuries rest on the latest version of each record, so nobody
+    dies twice; NULL adds nothing.  Charge and damage rows have no key and are
+    counted as sent.  A crash missing from a table has zeros for it.  The id
+    of unlinked records has a row too, which sums over many crashes.
 
-    The four tables are projected to the crash id and their counters, stacked
-    and summed in one grouping by crash id: a single shuffle, combined
-    map-side, so the placeholder crash id costs one row per map task.
+    The tables are projected to the crash id and their counters, stacked and
+    summed in one grouping by crash id, combined map-side.
     """
     zero = F.lit(0)
+    names = ["persons", "deaths", "injuries", "vehicles", "charge_rows", "damage_rows"]
 
     def counters(df: DataFrame, **given: Column) -> DataFrame:
-        names = ["person_rows", "deaths", "injuries", "vehicle_rows", "charge_rows", "damage_rows"]
         return df.select(KEY, *[given.get(n, zero).cast("bigint").alias(n) for n in names])
 
     stacked = (
-        counters(persons, person_rows=F.lit(1), deaths=F.col("DEATH_CNT"), injuries=F.col("TOT_INJRY_CNT"))
-        .unionByName(counters(units, vehicle_rows=F.lit(1)))
+        counters(current_person_records(persons), persons=F.lit(1),
+                 deaths=F.col("DEATH_CNT"), injuries=F.col("TOT_INJRY_CNT"))
+        .unionByName(counters(current_unit_records(units), vehicles=F.lit(1)))
         .unionByName(counters(charges, charge_rows=F.lit(1)))
         .unionByName(counters(damages, damage_rows=F.lit(1)))
     )
-    sums = [
-        F.coalesce(F.sum(n), zero).cast("bigint").alias(n)
-        for n in ["person_rows", "deaths", "injuries", "vehicle_rows", "charge_rows", "damage_rows"]
-    ]
-    return stacked.groupBy(KEY).agg(*sums)
+    return stacked.groupBy(KEY).agg(*[F.coalesce(F.sum(n), zero).cast("bigint").alias(n) for n in names])
 
 
 def charges_per_person_type(persons: DataFrame, charges: DataFrame) -> DataFrame:
@@ -559,18 +621,20 @@ def charges_per_person_type(persons: DataFrame, charges: DataFrame) -> DataFrame
     it counts once under each person type its rows carry (NULL is a type of
     its own).  A charge row names its person by the same three columns;
     charge rows lacking a unit or person number, or naming no person row,
-    take no part.  Columns ``PRSN_TYPE_ID``, ``persons``, ``charged_persons``
-    and ``charge_rows`` (bigint).  One grouping by person key over both
-    tables (see :func:`label_rollup`).
+    take no part.  Columns ``PRSN_TYPE_ID``, ``persons``, ``charged_persons``,
+    ``charge_rows`` and ``unlinked_rows``, the type's person rows that could
+    not be linked to a crash and count nowhere else (bigint).  One grouping by
+    person key over both tables (see :func:`label_rollup`).
     """
-    named = charges.where(F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull())
-    rolled = label_rollup(persons, "PRSN_TYPE_ID", named, [KEY, "UNIT_NBR", "PRSN_NBR"])
-    return rolled.select(
+    named = charges.where(~_unlinked() & F.col("UNIT_NBR").isNotNull() & F.col("PRSN_NBR").isNotNull())
+    rolled = label_rollup(persons.where(~_unlinked()), "PRSN_TYPE_ID", named, PERSON_KEY)
+    figures = rolled.select(
         "PRSN_TYPE_ID",
         F.col("keys").alias("persons"),
         F.col("keys_with_facts").alias("charged_persons"),
         F.col("fact_rows").alias("charge_rows"),
     )
+    return _with_unlinked_rows(figures, persons, "PRSN_TYPE_ID")
 
 
 def citations_in_several_crashes(charges: DataFrame) -> DataFrame:

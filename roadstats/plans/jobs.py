@@ -242,6 +242,10 @@ def record_revision_profile(spark: SparkSession, folder: str) -> DataFrame:
     return A.record_revision_profile(*_t(spark, folder, "crash_persons", "crash_units"))
 
 
+def crash_toll_history(spark: SparkSession, folder: str) -> DataFrame:
+    return A.crash_toll_history(*_t(spark, folder, "crash_persons"))
+
+
 def crashes_without_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return A.crashes_without_vehicles(*_t(spark, folder, "crash_persons", "crash_units"))
 

@@ -257,7 +257,9 @@ def latest_reports(spark: SparkSession, out: str) -> DataFrame:
     """
     try:
         files = _report_files(spark, f"{out.rstrip('/')}/run=*/analysis=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Spark checks the paths when the read is declared: nothing written yet.
         return spark.createDataFrame([], "analysis int, position int, line string")
     newest = F.max("run").over(Window.partitionBy("analysis"))

@@ -1,20 +1,31 @@
--- Per vehicle body style: distinct vehicles (crash, unit) carrying it, and the person rows,
--- deaths and injuries of the persons who name those vehicles.
-WITH styles AS (
-    SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_BODY_STYL_ID FROM crash_units
+-- Per vehicle body style, on the latest version of each record: its vehicles, their persons
+-- with deaths and injuries, and the style's vehicle rows that could not be linked to a crash.
+WITH vehicles AS (
+    SELECT * FROM crash_units WHERE CRASH_ID IS DISTINCT FROM 99999999
+    QUALIFY row_number() OVER (
+        PARTITION BY CRASH_ID, UNIT_NBR
+        ORDER BY RPT_TS DESC NULLS LAST, VEH_MAKE_ID DESC NULLS LAST, VEH_BODY_STYL_ID DESC NULLS LAST) = 1
+), persons AS (
+    SELECT * FROM crash_persons WHERE CRASH_ID IS DISTINCT FROM 99999999
+    QUALIFY row_number() OVER (
+        PARTITION BY CRASH_ID, UNIT_NBR, PRSN_NBR
+        ORDER BY RPT_TS DESC NULLS LAST, PRSN_TYPE_ID DESC NULLS LAST, PRSN_GNDR_ID DESC NULLS LAST,
+                 PRSN_ETHNICITY_ID DESC NULLS LAST, PRSN_AIRBAG_ID DESC NULLS LAST,
+                 DEATH_CNT DESC NULLS LAST, TOT_INJRY_CNT DESC NULLS LAST) = 1
 ), people AS (
-    SELECT CRASH_ID, UNIT_NBR,
-           count(*) AS person_rows,
-           sum(DEATH_CNT) AS deaths,
-           sum(TOT_INJRY_CNT) AS injuries
-    FROM crash_persons
-    GROUP BY CRASH_ID, UNIT_NBR
+    SELECT CRASH_ID, UNIT_NBR, count(*) AS persons, sum(DEATH_CNT) AS deaths, sum(TOT_INJRY_CNT) AS injuries
+    FROM persons GROUP BY CRASH_ID, UNIT_NBR
+), styles AS (
+    SELECT v.VEH_BODY_STYL_ID, 1 AS vehicles, p.persons, p.deaths, p.injuries, 0 AS unlinked_rows
+    FROM vehicles v LEFT JOIN people p ON v.CRASH_ID = p.CRASH_ID AND v.UNIT_NBR = p.UNIT_NBR
+    UNION ALL
+    SELECT VEH_BODY_STYL_ID, 0, 0, 0, 0, 1 FROM crash_units WHERE CRASH_ID = 99999999
 )
-SELECT s.VEH_BODY_STYL_ID,
-       count(*) AS vehicles,
-       CAST(coalesce(sum(p.person_rows), 0) AS BIGINT) AS person_rows,
-       CAST(coalesce(sum(p.deaths), 0) AS BIGINT) AS deaths,
-       CAST(coalesce(sum(p.injuries), 0) AS BIGINT) AS injuries
-FROM styles s
-LEFT JOIN people p ON s.CRASH_ID = p.CRASH_ID AND s.UNIT_NBR = p.UNIT_NBR
-GROUP BY s.VEH_BODY_STYL_ID
+SELECT VEH_BODY_STYL_ID,
+       CAST(sum(vehicles) AS BIGINT) AS vehicles,
+       CAST(coalesce(sum(persons), 0) AS BIGINT) AS persons,
+       CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths,
+       CAST(coalesce(sum(injuries), 0) AS BIGINT) AS injuries,
+       CAST(sum(unlinked_rows) AS BIGINT) AS unlinked_rows
+FROM styles
+GROUP BY VEH_BODY_STYL_ID

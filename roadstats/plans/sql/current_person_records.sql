@@ -10,5 +10,12 @@ FROM (
                     DEATH_CNT DESC NULLS LAST, TOT_INJRY_CNT DESC NULLS LAST,
                     DRVR_LIC_TYPE_ID DESC NULLS LAST, DRVR_LIC_STATE_ID DESC NULLS LAST,
                     DRVR_ZIP DESC NULLS LAST) AS version_rank
-  FROM crash_persons) t
+  FROM crash_persons
+  WHERE CRASH_ID IS DISTINCT FROM 99999999) t
 WHERE version_rank = 1
+UNION ALL
+-- Rows that could not be linked to a crash: each distinct one stays.
+SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_TYPE_ID, PRSN_GNDR_ID, PRSN_ETHNICITY_ID, PRSN_AIRBAG_ID,
+       DEATH_CNT, TOT_INJRY_CNT, DRVR_LIC_TYPE_ID, DRVR_LIC_STATE_ID, DRVR_ZIP, timezone('UTC', RPT_TS) AS RPT_TS
+FROM crash_persons
+WHERE CRASH_ID = 99999999

@@ -70,6 +70,14 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 CRASH_TABLES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 
+# Records that could not be linked to a crash are filed under this id.  They
+# belong to many crashes, so their vehicle and person numbers name nobody.
+UNLINKED_CRASH_ID = 99999999
+
+# Columns that none of the ten analyses reads; an export may lack them.
+_OPTIONAL_COLUMNS = {"UNIT_NBR", "PRSN_NBR", "CITATION_NBR", "RPT_TS"}
+_UNANALYSED_TABLES = {"licence_endorsements", "licence_restrictions"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of one table inside a data folder (``<folder>/<name>.parquet``)."""
@@ -100,14 +108,15 @@ def typed_by_name(df: DataFrame, table: str) -> DataFrame:
 
     Columns are bound by header name, never by position, so files that carry
     the columns in another order, or extra columns, load correctly.  Extra
-    columns are kept as they are.  A known column missing from ``df`` is an
-    error.
+    columns are kept as they are.  A missing column is an error if one of the
+    ten analyses reads it; otherwise the result lacks it too.
     """
     known = dict(TABLE_COLUMNS[table])
     missing = [c for c in known if c not in df.columns]
-    if missing:
-        raise ValueError(f"{table}: missing columns {missing}")
-    typed = [_typed(c, known[c]) for c in known]
+    needed = [c for c in missing if c not in _OPTIONAL_COLUMNS and table not in _UNANALYSED_TABLES]
+    if needed:
+        raise ValueError(f"{table}: missing columns {needed}")
+    typed = [_typed(c, known[c]) for c in known if c not in missing]
     extra = [F.col(f"`{c}`") for c in df.columns if c not in known]
     return df.select(*typed, *extra)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from roadstats.plans import analyses as A
+from roadstats.sources.tables import UNLINKED_CRASH_ID
 from tests.rows import charges, damages, persons, table, units
 
 
@@ -314,6 +315,50 @@ def test_current_records_take_the_latest_version(spark):
     assert A.current_person_records(p).columns == p.columns
 
 
+def test_current_records_keep_every_unlinked_person(spark):
+    # Two people who share numbers under the id of unlinked records, one of them sent twice.
+    p = persons(spark, [
+        {"CRASH_ID": UNLINKED_CRASH_ID, "PRSN_GNDR_ID": "MALE"},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "PRSN_GNDR_ID": "MALE"},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "PRSN_GNDR_ID": "FEMALE"},
+    ])
+    assert sorted(r.PRSN_GNDR_ID for r in A.current_person_records(p).collect()) == ["FEMALE", "MALE"]
+    u = units(spark, [{"CRASH_ID": UNLINKED_CRASH_ID, "VEH_MAKE_ID": m} for m in ("FORD", "FORD", "KIA")])
+    assert sorted(r.VEH_MAKE_ID for r in A.current_unit_records(u).collect()) == ["FORD", "KIA"]
+
+
+def test_current_unit_records_take_the_latest_version(spark):
+    from datetime import datetime
+
+    u = units(spark, [
+        {"CRASH_ID": 1, "VEH_DMAG_SCL_1_ID": "7", "RPT_TS": datetime(2020, 1, 1)},
+        {"CRASH_ID": 1, "VEH_DMAG_SCL_1_ID": "2", "RPT_TS": datetime(2020, 2, 1)},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_DMAG_SCL_1_ID": "3", "RPT_TS": datetime(2020, 1, 1)},
+    ])
+    got = sorted((r.UNIT_NBR, r.VEH_DMAG_SCL_1_ID) for r in A.current_unit_records(u).collect())
+    assert got == [(1, "2"), (2, "3")]
+
+
+def test_crash_toll_history(spark):
+    from datetime import datetime
+
+    first, second, third, fourth = (datetime(2020, month, 1) for month in range(1, 5))
+    p = persons(spark, [
+        {"CRASH_ID": 1, "TOT_INJRY_CNT": 1, "RPT_TS": first},
+        {"CRASH_ID": 1, "TOT_INJRY_CNT": 1, "RPT_TS": first},
+        # Nobody is hurt more or less by this report, so the period goes on.
+        {"CRASH_ID": 1, "PRSN_NBR": 2, "RPT_TS": second},
+        {"CRASH_ID": 1, "DEATH_CNT": 1, "RPT_TS": third},
+        # The death is taken back and the first toll returns.
+        {"CRASH_ID": 1, "TOT_INJRY_CNT": 2, "RPT_TS": fourth},
+        {"CRASH_ID": 2, "RPT_TS": second},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "DEATH_CNT": 1, "RPT_TS": first},
+    ])
+    assert sorted(rows(A.crash_toll_history(p)), key=lambda r: r[:2]) == [
+        (1, first, third, 0, 1), (1, third, fourth, 1, 1), (1, fourth, None, 0, 1), (2, second, None, 0, 0),
+    ]
+
+
 def test_record_revision_profile(spark):
     from datetime import date, datetime
 
@@ -323,13 +368,17 @@ def test_record_revision_profile(spark):
         {"CRASH_ID": 1, "RPT_TS": datetime(2020, 3, 2, 22, 59)},
         {"CRASH_ID": 2, "RPT_TS": datetime(2020, 1, 5)},
         {"CRASH_ID": 3, "RPT_TS": datetime(2020, 2, 1)},
+        # Different people under one number: no revision.
+        {"CRASH_ID": UNLINKED_CRASH_ID, "RPT_TS": datetime(2020, 2, 3)},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "RPT_TS": datetime(2020, 4, 3)},
     ])
     u = units(spark, [{"CRASH_ID": 1, "RPT_TS": datetime(2020, 2, 10)}])
     got = sorted(rows(A.record_revision_profile(p, u)))
     assert got == [
-        ("crash_persons", date(2020, 1, 1), 2, 4, 1, 30),
-        ("crash_persons", date(2020, 2, 1), 1, 1, 0, 0),
-        ("crash_units", date(2020, 2, 1), 1, 1, 0, 0),
+        ("crash_persons", date(2020, 1, 1), 2, 4, 1, 30, 0),
+        ("crash_persons", date(2020, 2, 1), 1, 1, 0, 0, 1),
+        ("crash_persons", date(2020, 4, 1), 0, 0, 0, None, 1),
+        ("crash_units", date(2020, 2, 1), 1, 1, 0, 0, 0),
     ]
 
 
@@ -386,30 +435,38 @@ def test_licence_charge_rates_count_vehicles_once(spark):
 
 
 def test_casualties_by_body_style(spark):
+    from datetime import datetime
+
+    later = datetime(2021, 2, 1)
     u = units(spark, [
         {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "PICKUP"},
         {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "PICKUP"},
+        # A correction turns vehicle 2 from a sedan into a van.
         {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_BODY_STYL_ID": "SEDAN"},
-        # A corrected row gives vehicle 2 a second style; it counts under both.
-        {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_BODY_STYL_ID": "VAN"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_BODY_STYL_ID": "VAN", "RPT_TS": later},
         {"CRASH_ID": 2, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": None},
-        {"CRASH_ID": 3, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "SEDAN"},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "PICKUP"},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "UNIT_NBR": 1, "VEH_BODY_STYL_ID": "BUS"},
     ])
     p = persons(spark, [
+        # A death sent twice is one death.
         {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": 1, "TOT_INJRY_CNT": 0},
         {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": 1, "TOT_INJRY_CNT": 0},
         {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "DEATH_CNT": 0, "TOT_INJRY_CNT": 2},
-        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 2, "DEATH_CNT": None, "TOT_INJRY_CNT": 1},
+        # A correction that leaves the death as it was.
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 2, "DEATH_CNT": 1, "TOT_INJRY_CNT": 0},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 2, "DEATH_CNT": 1, "TOT_INJRY_CNT": 1, "RPT_TS": later},
         {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": None, "TOT_INJRY_CNT": None},
         # No vehicle row names crash 1 unit 3.
         {"CRASH_ID": 1, "UNIT_NBR": 3, "PRSN_NBR": 1, "DEATH_CNT": 5, "TOT_INJRY_CNT": 5},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": 1},
     ])
     got = {r[0]: tuple(r[1:]) for r in A.casualties_by_body_style(p, u).collect()}
     assert got == {
-        "PICKUP": (1, 2, 2, 0),
-        "SEDAN": (2, 2, 0, 3),
-        "VAN": (1, 2, 0, 3),
-        None: (1, 1, 0, 0),
+        "PICKUP": (1, 1, 1, 0, 1),
+        "VAN": (1, 2, 1, 3, 0),
+        None: (1, 1, 0, 0, 0),
+        "BUS": (0, 0, 0, 0, 1),
     }
 
 
@@ -432,7 +489,7 @@ def test_crash_summaries(spark):
     ])
     got = sorted(rows(A.crash_summaries(p, u, c, d)))
     assert got == [
-        (1, 3, 2, 5, 1, 1, 0),
+        (1, 2, 1, 3, 1, 1, 0),
         (2, 1, 0, 0, 0, 0, 0),
         (3, 0, 0, 0, 2, 0, 0),
         (4, 0, 0, 0, 0, 0, 2),
@@ -448,6 +505,8 @@ def test_charges_per_person_type(spark):
         {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "PRSN_TYPE_ID": "DRIVER"},
         {"CRASH_ID": 1, "UNIT_NBR": 2, "PRSN_NBR": 1, "PRSN_TYPE_ID": "PEDESTRIAN"},
         {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_TYPE_ID": None},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "PRSN_TYPE_ID": "DRIVER", "DRVR_ZIP": "07001"},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "PRSN_TYPE_ID": "DRIVER", "DRVR_ZIP": "75001"},
     ])
     c = charges(spark, [
         {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "SPEEDING"},
@@ -456,13 +515,14 @@ def test_charges_per_person_type(spark):
         {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": None, "CHARGE": "DWI"},
         {"CRASH_ID": 2, "UNIT_NBR": None, "PRSN_NBR": 1, "CHARGE": "DWI"},
         {"CRASH_ID": 9, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "DWI"},
+        {"CRASH_ID": UNLINKED_CRASH_ID, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": "DWI"},
     ])
     got = {r[0]: tuple(r[1:]) for r in A.charges_per_person_type(p, c).collect()}
     assert got == {
-        "DRIVER": (2, 2, 3),
-        "PASSENGER": (1, 0, 0),
-        "PEDESTRIAN": (1, 1, 1),
-        None: (1, 0, 0),
+        "DRIVER": (2, 2, 3, 2),
+        "PASSENGER": (1, 0, 0, 0),
+        "PEDESTRIAN": (1, 1, 1, 0),
+        None: (1, 0, 0, 0),
     }
 
 

@@ -66,6 +66,21 @@ def test_missing_column_is_an_error(spark, tmp_path):
         raise AssertionError("a missing column must fail")
 
 
+def test_columns_that_no_analysis_reads_may_be_missing(spark, tmp_path):
+    from roadstats.plans.jobs import run_crash_analyses, run_crash_analyses_from_csv
+    from roadstats.sources import read_crash_tables
+    from tests.conftest import table_folder
+
+    tables = read_crash_tables(spark, table_folder("sf0.001"))
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = str(tmp_path / "csv" / name)
+        unused = ["UNIT_NBR", "PRSN_NBR", "CITATION_NBR", "RPT_TS", *["CRASH_ID"] * name.startswith("licence")]
+        df.drop(*unused).write.options(header="true", escape='"').csv(paths[name])
+    narrow = run_crash_analyses_from_csv(spark, paths, str(tmp_path / "narrow"))
+    assert sorted(rows(narrow)) == sorted(rows(run_crash_analyses(tables, str(tmp_path / "whole"))))
+
+
 def test_csv_scan_infer_types_from_data(spark, tmp_path):
     path = write(str(tmp_path), "damages",
                  'CRASH_ID,DAMAGED_PROPERTY\n1,FENCE\n2,\n2,"GATE, AT 5549 CR 4165 "\n')

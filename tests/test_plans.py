@@ -22,7 +22,7 @@ LAZY_JOBS = [
     "high_damage_units", "speeding_triple_count", "current_person_records", "current_unit_records",
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
     "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
-    "crash_summaries", "charges_per_person_type", "citations_in_several_crashes",
+    "crash_summaries", "charges_per_person_type", "crash_toll_history", "citations_in_several_crashes",
 ]
 
 
@@ -77,21 +77,27 @@ def test_large_inputs_join_reduced_sides_by_shuffle(spark, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
-     "charges_per_person_type"],
+    ["restriction_charge_rates", "endorsement_charge_rates", "charges_per_person_type"],
 )
 def test_two_table_rollups_shuffle_once_by_key(spark, name):
     # The two tables are stacked and grouped once by vehicle (or person); the
-    # only other exchange carries the per-label partial counts.
+    # other exchanges carry partial counts per label.
     text = plan(getattr(jobs, name)(spark, table_folder("sf0.001")))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
-    assert len(exchanges) == 2, exchanges
-    assert "CRASH_ID" in exchanges[0] and "UNIT_NBR" in exchanges[0]
+    by_key = [e for e in exchanges if "CRASH_ID" in e]
+    assert len(by_key) == 1 and "UNIT_NBR" in by_key[0], exchanges
     assert "Join" not in text and "Union" in text
 
 
-def test_crash_summaries_shuffle_once_by_crash(spark):
+def test_crash_summaries_sum_all_tables_in_one_grouping(spark):
+    # Besides the groupings that pick the latest records, one exchange by crash.
     text = plan(jobs.crash_summaries(spark, table_folder("sf0.001")))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
-    assert len(exchanges) == 1 and "CRASH_ID" in exchanges[0], exchanges
+    assert len([e for e in exchanges if "UNIT_NBR" not in e]) == 1, exchanges
     assert "Join" not in text
+
+
+def test_revision_profile_groups_each_table_once_by_record(spark):
+    text = plan(jobs.record_revision_profile(spark, table_folder("sf0.001")))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len([e for e in exchanges if "UNIT_NBR" in e]) == 2, exchanges

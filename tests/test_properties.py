@@ -194,8 +194,10 @@ def test_crash_summaries_equal_plain_python_with_a_hot_crash(spark):
     vehicles = [crash() for _ in range(40)]
     charged = [crash() for _ in range(30)]
     damaged = [crash() for _ in range(20)]
-    p = persons(spark, [{"CRASH_ID": c, "DEATH_CNT": d, "TOT_INJRY_CNT": i} for c, d, i in people])
-    u = units(spark, [{"CRASH_ID": c} for c in vehicles])
+    p = persons(spark, [
+        {"CRASH_ID": c, "PRSN_NBR": n, "DEATH_CNT": d, "TOT_INJRY_CNT": i} for n, (c, d, i) in enumerate(people)
+    ])
+    u = units(spark, [{"CRASH_ID": c, "UNIT_NBR": n} for n, c in enumerate(vehicles)])
     ch = charges(spark, [{"CRASH_ID": c} for c in charged])
     dm = damages(spark, [{"CRASH_ID": c} for c in damaged])
     ids = {c for c, _, _ in people} | set(vehicles) | set(charged) | set(damaged)

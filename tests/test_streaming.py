@@ -58,6 +58,16 @@ def test_a_file_with_an_old_date_is_staged(spark, tmp_path):
     assert stage_csv_table(spark, source, "crash_damages", staging).count() == before + 2
 
 
+def test_a_file_that_changed_after_staging_is_an_error(spark, tmp_path):
+    source, staging = str(tmp_path / "landing"), str(tmp_path / "staged")
+    drop(source, "a.csv", FIRST_DROP)
+    before = rows(stage_csv_table(spark, source, "crash_damages", staging))
+    drop(source, "a.csv", FIRST_DROP + "FENCE,4\n")
+    with pytest.raises(ValueError, match="a.csv"):
+        stage_csv_table(spark, source, "crash_damages", staging)
+    assert rows(spark.read.parquet(f"{staging}/crash_damages.parquet")) == before
+
+
 def test_file_with_reordered_header_fails_and_stages_nothing(spark, tmp_path):
     source, staging = str(tmp_path / "landing"), str(tmp_path / "staged")
     drop(source, "a.csv", FIRST_DROP)
