@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.llm.shared import WORD, broadcast_if_small, cut_lineage
+from roadstats.llm.shared import broadcast_if_small, cut_lineage
 
 #: log2 of a sketch's registers: an error of about 1.6 %, one standard deviation.
 SKETCH_BITS = 12
@@ -39,14 +39,13 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_boilerplate(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                       site_column: str = "source", min_sites: int = 10, max_words: int = 30) -> DataFrame:
+                       site_column: str = "source", min_sites: int = 10) -> DataFrame:
     """Take boilerplate lines out of every document and leave one copy of each.
 
-    A boilerplate line has at most ``max_words`` words (longer passages are
-    copied content, which document deduplication handles), is not blank, and
-    occurs on at least ``min_sites`` distinct sites; lines are compared without
-    the white space around them. It stays where it occurs first, in the document
-    with the smallest id, so no text is lost from the corpus.
+    A boilerplate line has any length, is not blank, and occurs on at least
+    ``min_sites`` distinct sites; lines are compared without the white space
+    around them. It stays where it occurs first, in the document with the
+    smallest id, so no text is lost from the corpus.
 
     Returns all columns of ``documents`` with the text replaced, and a struct
     ``line_dedup`` with ``n_lines`` and ``n_removed``. A null text stays null and a
@@ -60,7 +59,7 @@ def remove_boilerplate(documents: DataFrame, id_column: str = "doc_id", text_col
                          F.col(id_column).alias("id"), F.col(site_column).alias("site"),
                          F.posexplode(_lines(F.col(text_column))).alias("position", "raw"))
         .withColumn("trimmed", trimmed)
-        .where((F.col("trimmed") != "") & (F.regexp_count("trimmed", F.lit(WORD)) <= max_words))
+        .where(F.col("trimmed") != "")
         .select(F.xxhash64("trimmed").alias("line"), "site", "document", "position",
                 F.struct("no_id", "id", "document", "position").alias("place")))
     shared = broadcast_if_small(cut_lineage(boilerplate_lines(lines, min_sites)))

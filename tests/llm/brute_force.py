@@ -87,13 +87,13 @@ def exact_groups(documents):
     return {doc: (max(docs), len(docs)) for docs in groups.values() for doc in docs}
 
 
-def without_boilerplate(documents, min_sites=10, max_words=30):
+def without_boilerplate(documents, min_sites=10):
     """doc id -> (text without boilerplate lines, lines removed); each such line stays where it occurs first."""
     places, sites = defaultdict(list), defaultdict(set)
     for doc, text, site in sorted(documents, key=lambda row: row[0]):
         for i, line in enumerate((text or "").split("\n")):
             line = line.strip(" \t\n\v\f\r")
-            if line and len(SPACED_WORD.findall(line)) <= max_words:
+            if line:
                 places[line].append((doc, i))
                 if site is not None:
                     sites[line].add(site)

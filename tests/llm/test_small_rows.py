@@ -191,6 +191,13 @@ def test_boilerplate_threshold_counts_distinct_sites(spark):
     assert found[129] == "One site only"
 
 
+def test_boilerplate_lines_may_be_long(spark):
+    notice = " ".join(f"term{i}" for i in range(200))
+    rows = [(i, f"Own {i}\n{notice}", f"s{i}") for i in range(12)]
+    found = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, rows)).collect()}
+    assert found == {0: f"Own 0\n{notice}"} | {i: f"Own {i}" for i in range(1, 12)}
+
+
 def test_copies_of_a_mix(spark):
     rows = [(i, " ".join(["w"] * (i % 5 + 1)), "ab"[i % 2]) for i in range(200)] + [(999, None, "a")]
     docs = documents(spark, rows)
