@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -33,13 +34,36 @@ NOISE_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent gdpr notice alert popup "
     "modal overlay comment comments reply replies disqus share sharing social related recommended newsletter subscribe "
     "signup login search pagination pager widget toolbar complementary contentinfo".split())
+#: Names of headers, which belong to the text inside an article.
+HEADER_NAMES = frozenset("header masthead".split())
+#: Names of what lists other people's or other pages' articles, each perhaps in an article element of its own.
+LIST_NAMES = frozenset("comment comments reply replies disqus related recommended".split())
+#: Words that leave a noise name what it is: "site-footer", "post-comments" and "ad-box", but not "content-sidebar".
+ARTICLE_WORDS = frozenset("post entry article page story section".split())
+PLACE_WORDS = frozenset(
+    "site main global top bottom left right upper lower primary secondary mobile desktop sticky fixed wrap wrapper container "
+    "inner outer box block area slot unit bar list item items link links button buttons "
+    "icon icons label form widgets posts articles stories".split())
 #: Elements that are the content by definition; neither names nor the style tree remove them.
 CONTENT = frozenset("html body article main".split())
 #: Text that can't belong to a page's style: the style tree looks at the other block elements.
 _PLAIN = CONTENT | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th tbody thead pre blockquote figure".split())
 
 
-@dataclass
+@lru_cache(1 << 16)
+def noise_word(name: str, in_article: bool) -> str | None:
+    """The noise that a single class, id or role names as a whole, or null."""
+    parts = [part.lower() for part in _NAME_PART.findall(name)]
+    while parts and parts[-1] in PLACE_WORDS:
+        parts.pop()
+    if not parts or parts[-1] not in NOISE_NAMES or not NOISE_NAMES | PLACE_WORDS | ARTICLE_WORDS >= set(parts):
+        return None
+    if parts[-1] in HEADER_NAMES and (in_article or not ARTICLE_WORDS.isdisjoint(parts)):
+        return None
+    return parts[-1]
+
+
+@dataclass(eq=False)
 class Element:
     tag: str
     names: str
@@ -47,14 +71,18 @@ class Element:
     in_article: bool
     children: list[str] = field(default_factory=list)
     text: object = None
+    #: The ``article`` and ``main`` elements inside.
+    holds: set[str] = field(default_factory=set)
+
+    @property
+    def is_noise_element(self) -> bool:
+        return self.tag in NOISE_ELEMENTS or (self.tag == "header" and not self.in_article)
 
     @property
-    def is_noise(self) -> bool:
-        if self.tag in CONTENT:
-            return False
-        if self.tag in NOISE_ELEMENTS or (self.tag == "header" and not self.in_article):
-            return True
-        return any(part.lower() in NOISE_NAMES for part in _NAME_PART.findall(self.names))
+    def noise_names(self) -> set[str]:
+        if not self.names or self.tag in CONTENT:
+            return set()
+        return {word for name in self.names.split() if (word := noise_word(name, self.in_article))}
 
 
 def walk(html: str) -> Iterator[tuple[str, Element | str]]:
@@ -95,6 +123,11 @@ def walk(html: str) -> Iterator[tuple[str, Element | str]]:
         parent.children.append(tag)
         path = xxh64_intdigest(f"{parent.path} {tag} {names}") if tag not in INLINE else parent.path
         element = Element(tag, names, path, parent.in_article or tag in ("article", "main"))
+        if tag in ("article", "main"):
+            for outer in reversed(stack):
+                if tag in outer.holds:
+                    break
+                outer.holds.add(tag)
         yield "open", element
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
@@ -126,10 +159,45 @@ def style_nodes(html: str) -> list[tuple[int, int, int]]:
     return nodes
 
 
+def noise_elements(steps: list[tuple[str, Element | str]]) -> tuple[set[Element], bool]:
+    """The outermost elements that aren't the article, and whether the page marks its article by an element.
+
+    A name doesn't remove the page's ``main`` element with what it stands for, nor its
+    articles, unless others stand elsewhere or the name is that of a list of articles.
+    """
+    noise: set[Element] = set()
+    named: list[Element] = []
+    marked, outer, outer_named = False, None, None
+    for step, value in steps:
+        if step == "text":
+            continue
+        if step == "close":
+            outer = None if value is outer else outer
+            outer_named = None if value is outer_named else outer_named
+        elif outer is None:
+            if value.is_noise_element:
+                noise.add(value)
+                outer = value
+            elif names := value.noise_names:
+                if "main" in value.holds:
+                    continue
+                if value.holds and not names & LIST_NAMES:
+                    named.append(value)
+                    outer_named = outer_named or value
+                else:
+                    noise.add(value)
+                    outer = value
+            elif value.tag in ("article", "main") and outer_named is None:
+                marked = True
+    return noise.union(named) if marked else noise, marked
+
+
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line, without noise and without the elements at ``template`` paths."""
     everything: list[str] = []
     article: list[str] = []
+    steps = list(walk(html))
+    left_out, marked = noise_elements(steps)
     has_article, depth, noise, words, inside = False, 0, 0, [], False
 
     def end_block() -> None:
@@ -140,7 +208,7 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             if inside:
                 article.append(text)
 
-    for step, value in walk(html):
+    for step, value in steps:
         if step == "text":
             if not noise:
                 words.append(value)
@@ -151,9 +219,9 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             end_block()
         if step == "open":
             depth += 1
-            if not noise and (value.is_noise or (value.path in template and value.tag not in _PLAIN and value.tag not in INLINE)):
+            if not noise and (value in left_out or (value.path in template and value.tag not in _PLAIN and value.tag not in INLINE)):
                 noise = depth
-            has_article |= value.in_article and not noise
+            has_article |= marked and value.in_article and not noise
         else:
             if noise == depth:
                 noise = 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadstats.llm.components import connected_components
 from roadstats.llm.decontamination import find_benchmark_passages
 from roadstats.llm.exact_dedup import bucket_directory, exact_duplicates
-from roadstats.llm.html_extraction import extract_main_text
+from roadstats.llm.html_extraction import extract_main_text, main_text
 from roadstats.llm.line_dedup import remove_boilerplate
 from roadstats.llm.mixing import mix_sources, take_copies
 from roadstats.llm.quality import fit_quality_model, quality_score
@@ -157,6 +157,22 @@ def test_main_text_of_a_page(spark):
         1: "Fish & chips\nFirst bold line\nSecond line\na\nb", 2: "", 3: "just text"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="content-sidebar-wrap"><main><p>Story</p></main><div class="sidebar">More</div></div>', "Story"),
+    ('<div class="sidebar"><main><p>Story</p></main></div><p>Imprint</p>', "Story"),
+    ('<div class="overlay"><article><p>Story</p></article></div>', "Story"),
+    ('<article><header class="entry-header"><h1>Title</h1></header><div class="header">By A</div><p>Story</p></article>',
+     "Title\nBy A\nStory"),
+    ('<div class="has-sidebar"><div class="post-header">Title</div><p>Story</p></div><div class="site-footer">Imprint</div>',
+     "Title\nStory"),
+    ('<div><p>Story</p></div><div id="comments"><article>Reader says</article></div>', "Story"),
+    ('<main><p>Story</p><div class="post-comments"><article>Reader says</article></div></main>', "Story"),
+    ('<article>Story</article><div class="left sidebar"><article>Teaser</article></div>', "Story"),
+])
+def test_names_remove_only_what_they_name(html, text):
+    assert main_text(html) == text
+
+
 def test_elements_repeated_by_a_site_are_removed(spark):
     def page(i, box):
         return f'<body><div class="k1"><p>Follow our channel</p></div><div class="k2"><p>Story {i} tells {i * 7}</p></div>{box}</body>'
