@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -139,10 +139,10 @@ def walk(html: str) -> Iterator[tuple[str, Element | str]]:
     yield from close_down_to(1)
 
 
-def style_nodes(html: str) -> list[tuple[int, int, int]]:
-    """Path, presentation (child elements) and content (text) of each element that could be part of a template."""
-    nodes, tracked = [], []
-    for step, value in walk(html):
+def hash_texts(steps: list[tuple[str, Element | str]]) -> list[Element]:
+    """The elements that could be part of a template, each with a hash of its path and text."""
+    found, tracked = [], []
+    for step, value in steps:
         if step == "text":
             words = " ".join(value.split()) if tracked else ""
             for element in tracked:
@@ -150,13 +150,12 @@ def style_nodes(html: str) -> list[tuple[int, int, int]]:
         elif value.tag in INLINE or value.tag in _PLAIN or value.tag in NOISE_ELEMENTS:
             continue
         elif step == "open":
-            value.text = xxh64()
+            value.text = xxh64(seed=value.path)
             tracked.append(value)
         else:
             tracked.remove(value)
-            shape = xxh64_intdigest(" ".join(dict.fromkeys(value.children)))
-            nodes.append((value.path, shape, value.text.intdigest()))
-    return nodes
+            found.append(value)
+    return found
 
 
 def noise_elements(steps: list[tuple[str, Element | str]]) -> tuple[set[Element], bool]:
@@ -192,12 +191,12 @@ def noise_elements(steps: list[tuple[str, Element | str]]) -> tuple[set[Element]
     return noise.union(named) if marked else noise, marked
 
 
-def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one a line, without noise and without the elements at ``template`` paths."""
+def article_text(steps: list[tuple[str, Element | str]], template: Collection[Element] = ()) -> str:
+    """The article's blocks, one a line, without noise and without the elements in ``template``."""
     everything: list[str] = []
     article: list[str] = []
-    steps = list(walk(html))
     left_out, marked = noise_elements(steps)
+    left_out = left_out.union(template)
     has_article, depth, noise, words, inside = False, 0, 0, [], False
 
     def end_block() -> None:
@@ -219,7 +218,7 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             end_block()
         if step == "open":
             depth += 1
-            if not noise and (value in left_out or (value.path in template and value.tag not in _PLAIN and value.tag not in INLINE)):
+            if not noise and value in left_out:
                 noise = depth
             has_article |= marked and value.in_article and not noise
         else:
@@ -231,7 +230,21 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(article if has_article else everything)
 
 
-_NODES = pa.list_(pa.struct([("path", pa.int64()), ("shape", pa.int64()), ("content", pa.int64())]))
+def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """The text of a page's article, without the elements whose hash (see ``hash_texts``) is in ``template``."""
+    steps = list(walk(html))
+    return article_text(steps, [e for e in hash_texts(steps) if e.text.intdigest() in template] if template else ())
+
+
+def style_nodes(html: str) -> list[tuple[int, int, int, int]]:
+    """The page's article, and path, presentation (child elements) and content (text) of each possible template element."""
+    steps = list(walk(html))
+    page = xxh64_intdigest(article_text(steps))
+    return [(page, element.path, xxh64_intdigest(" ".join(dict.fromkeys(element.children))), element.text.intdigest())
+            for element in hash_texts(steps)]
+
+
+_NODES = pa.list_(pa.struct([("page", pa.int64()), ("path", pa.int64()), ("shape", pa.int64()), ("content", pa.int64())]))
 
 
 def _signed(value: int) -> int:
@@ -240,39 +253,42 @@ def _signed(value: int) -> int:
 
 def _style_nodes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for pages in batches:
-        yield pa.array([[dict(zip(("path", "shape", "content"), map(_signed, node))) for node in style_nodes(page.as_py() or "")]
+        yield pa.array([[dict(zip(("page", "path", "shape", "content"), map(_signed, node))) for node in style_nodes(page.as_py() or "")]
                         for page in pages], _NODES)
 
 
 def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for pages, templates in batches:
-        yield pa.array([main_text(page.as_py() or "", frozenset(path % (1 << 64) for path in paths.as_py() or ()))
-                        for page, paths in zip(pages, templates)], pa.string())
+        yield pa.array([main_text(page.as_py() or "", frozenset(value % (1 << 64) for value in values.as_py() or ()))
+                        for page, values in zip(pages, templates)], pa.string())
 
 
-def template_paths(pages: DataFrame, min_pages: int, min_importance: float) -> DataFrame:
-    """Elements of each host that carry a template: ``host`` and its ``template`` paths.
+def template_elements(pages: DataFrame, min_pages: int, min_importance: float) -> DataFrame:
+    """Elements that each host repeats: ``host`` and ``template``, hashes of their paths and texts.
 
     ``pages`` has ``host`` and ``html``. The pages of a host are merged into one style tree
-    by counting, for each element path, how often each set of child elements and each
-    text occurs. An element's importance is the larger of the two entropies, relative
-    to that of as many different values as there are elements: near 1 where every page
-    differs, 0 where all are alike.
+    by counting, for each element path, on how many pages each set of child elements and
+    each text occurs. Pages with the same article count once, so copies of a page don't
+    make its article a template. A path's importance is the larger of the two entropies,
+    relative to that of as many different values as were counted: near 1 where every page
+    differs, 0 where all are alike. At paths of low importance, the texts that occur on
+    several pages are the template; a text that a single page has there is its own.
     """
-    find_nodes = F.arrow_udf(_style_nodes, "array<struct<path:bigint,shape:bigint,content:bigint>>")
-    nodes = pages.select("host", F.explode(find_nodes("html")).alias("node")).select("host", "node.*")
-    values = nodes.select("host", "path", F.explode(F.array(
+    find_nodes = F.arrow_udf(_style_nodes, "array<struct<page:bigint,path:bigint,shape:bigint,content:bigint>>")
+    nodes = pages.select("host", F.explode(find_nodes("html")).alias("node")).select("host", "node.*").distinct()
+    values = cut_lineage(nodes.select("host", "path", F.explode(F.array(
         F.struct(F.lit("shape").alias("kind"), F.col("shape").alias("value")),
         F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")))).alias("seen")).groupBy(
-        "host", "path", "seen").agg(F.count("*").alias("n"))
+        "host", "path", "seen").agg(F.count("*").alias("n")))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
     importance = values.groupBy("host", "path", F.col("seen.kind").alias("kind")).agg(
         total.alias("elements"), (entropy / F.log(F.greatest(total, F.lit(2)))).alias("importance"))
-    low = importance.groupBy("host", "path").agg(
+    low = broadcast_if_small(cut_lineage(importance.groupBy("host", "path").agg(
         F.max("elements").alias("elements"), F.max("importance").alias("importance")).where(
-        (F.col("elements") >= min_pages) & (F.col("importance") < min_importance))
-    return low.groupBy("host").agg(F.collect_set("path").alias("template"))
+        (F.col("elements") >= min_pages) & (F.col("importance") < min_importance)).select("host", "path")))
+    repeated = values.where((F.col("seen.kind") == "content") & (F.col("n") > 1)).join(low, ["host", "path"], "left_semi")
+    return repeated.groupBy("host").agg(F.collect_set("seen.value").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", min_pages: int = 10,
@@ -281,7 +297,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and reader comments, told by their elements and by class, id and role, as well
-    as elements that a host repeats on its pages (see ``template_paths``), if it has at
+    as elements that a host repeats on its pages (see ``template_elements``), if it has at
     least ``min_pages`` of them. Where a page has an ``article`` or ``main`` element,
     only text inside it counts. Character references are decoded, white space inside a
     block becomes one space, and blocks are joined by line feeds.
@@ -289,7 +305,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     A null or empty page has an empty text. Pages without a host share one style tree.
     """
     columns = [c for c in pages.columns if c != "main_text"]
-    templates = broadcast_if_small(cut_lineage(template_paths(
+    templates = broadcast_if_small(cut_lineage(template_elements(
         pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html")), min_pages, min_importance)), "template")
     joined = pages.select(*columns, host_of(F.col(url_column)).alias("template_host")).join(
         templates.select(F.col("host").alias("template_host"), F.col("template").alias("template_list")), "template_host", "left")

@@ -184,6 +184,26 @@ def test_elements_repeated_by_a_site_are_removed(spark):
     assert found[99] == "Follow our channel\nStory 99 tells 693"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    def page(i):
+        return f'<body><div id="content"><p>Story {i if i < 20 else "copied"}</p></div></body>'
+
+    pages = [(i, f"http://site.org/{i}", page(i)) for i in range(100)]
+    found = {r.page_id: r.main_text for r in extract_main_text(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Story {i if i < 20 else 'copied'}" for i in range(100)}
+
+
+def test_a_page_keeps_its_own_text_where_others_have_a_template(spark):
+    def page(i):
+        return f'<body><div class="k1"><p>{"Storm tonight" if i == 7 else "Follow us"}</p></div><p>Story {i}</p></body>'
+
+    pages = [(i, f"http://site.org/{i}", page(i)) for i in range(60)]
+    found = {r.page_id: r.main_text for r in extract_main_text(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Story {i}" for i in range(60)} | {7: "Storm tonight\nStory 7"}
+
+
 def test_quality_needs_both_labels_and_tells_texts_apart(spark):
     chance = random.Random(1)
     good = [" ".join(chance.choice(["river", "stone", "light", "house", "green"]) for _ in range(60)) for _ in range(60)]
