@@ -24,6 +24,8 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements without an end tag, and elements whose content is no markup.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())
+#: Elements whose start tag can close itself.
+FOREIGN = frozenset("svg math".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr br".split())
@@ -129,10 +131,11 @@ def walk(html: str) -> Iterator[tuple[str, Element | str]]:
                     break
                 outer.holds.add(tag)
         yield "open", element
-        if tag in RAW:
+        closed = tag in VOID or found[3].endswith("/")
+        if tag in RAW and not (closed and tag in FOREIGN):
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-        if tag in VOID or tag in RAW or found[3].endswith("/"):
+        if closed or tag in RAW:
             yield "close", element
         else:
             stack.append(element)

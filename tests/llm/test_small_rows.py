@@ -173,6 +173,11 @@ def test_names_remove_only_what_they_name(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', "<math />", "<svg><text>Icon</text></svg>"])
+def test_text_after_an_icon_stays(icon):
+    assert main_text(f"<article><p>Before</p>{icon}<p>After</p></article>") == "Before\nAfter"
+
+
 def test_elements_repeated_by_a_site_are_removed(spark):
     def page(i, box):
         return f'<body><div class="k1"><p>Follow our channel</p></div><div class="k2"><p>Story {i} tells {i * 7}</p></div>{box}</body>'
