@@ -47,29 +47,52 @@ def given_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def mine_block_rules(labelled: DataFrame, min_urls: int, min_confidence: float,
-                     max_tokens: int = 12) -> DataFrame:
-    """Token combinations that mark URLs to block: ``tokens``, ``support``, ``confidence`` and ``posting``.
-
-    ``labelled`` has ``tokens`` and a boolean ``block``. FP-growth finds the
-    combinations in all labelled URLs; a rule needs ``min_urls`` URLs that hold the
-    combination and are to be blocked, and at least one in ``1 / LEAST_SUPPORT`` of all,
-    and ``min_confidence``, the share of blocked URLs among those with the combination.
-    ``posting`` is the rule's rarest token, under which an inverted index lists it.
-    Of a labelled URL, the first ``max_tokens`` tokens are mined, as the number of
-    combinations doubles with each; matching uses all tokens.
+def token_items(labelled: DataFrame, min_urls: int) -> DataFrame:
+    """The tokens that a rule can hold, each with the ``item`` that stands for it in mining.
+
+    A token in fewer than ``min_urls`` URLs to block is in no rule. Tokens that occur in the
+    same labelled URLs, as the words of a path that many URLs share, are in rules of the same
+    support and confidence, so one item stands for all of them. That keeps the number of
+    combinations, which doubles with each item of a URL, low without losing a rule.
+    """
+    sets = labelled.groupBy("tokens").agg(F.count_if("block").alias("blocked"))
+    seen = sets.select(F.explode("tokens").alias("token"), "blocked", F.xxhash64("tokens").alias("a"),
+                       F.xxhash64(F.reverse("tokens"), F.lit(1)).alias("b"))
+    # Tokens with equal sums of hashes occur in the same token sets.
+    places = cut_lineage(seen.groupBy("token").agg(
+        F.sum("blocked").alias("blocked"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+        .where(F.col("blocked") >= min_urls))
+    items = places.groupBy("a", "b").agg(F.min("token").alias("item"))
+    return places.join(items, ["a", "b"]).select("token", "item")
+
+
+def mine_block_rules(labelled: DataFrame, items: DataFrame, min_urls: int, min_confidence: float) -> DataFrame:
+    """Item combinations that mark URLs to block: ``items``, ``support``, ``confidence`` and ``posting``.
+
+    ``labelled`` has ``tokens`` and a boolean ``block``, and ``items`` comes from
+    ``token_items``. FP-growth finds the combinations in all labelled URLs; a rule needs
+    ``min_urls`` URLs that hold the combination and are to be blocked, and at least one in
+    ``1 / LEAST_SUPPORT`` of all, and ``min_confidence``, the share of blocked URLs among
+    those with the combination. ``posting`` is the rule's rarest item, under which an
+    inverted index lists it.
     """
     marked = F.when(F.col("block"), F.array(F.lit(BLOCK_ITEM))).otherwise(F.array().cast("array<string>"))
-    items = cut_lineage(labelled.select(F.concat(F.slice("tokens", 1, max_tokens), marked).alias("items")))
-    support = max(LEAST_SUPPORT, min_urls / max(1, items.count()))
+    sets = broadcast_if_small(cut_lineage(items_of(labelled.select("tokens").distinct(), items)), "tokens")
+    baskets = cut_lineage(labelled.join(sets, "tokens").select(F.concat("items", marked).alias("items")))
+    support = max(LEAST_SUPPORT, min_urls / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=min_confidence).fit(
-        items if support <= 1 else items.limit(0))
+        baskets if support <= 1 else baskets.limit(0))
     rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCK_ITEM)))
-             .select(F.col("antecedent").alias("tokens"), "support", "confidence"))
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = (rules.select("*", F.explode("tokens").alias("token")).join(single, "token")
-              .groupBy("tokens", "support", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("posting")))
-    return rarest
+             .select(F.col("antecedent").alias("items"), "support", "confidence"))
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    return (rules.select("*", F.explode("items").alias("item")).join(single, "item")
+            .groupBy("items", "support", "confidence").agg(F.min_by("item", F.struct("freq", "item")).alias("posting")))
+
+
+def items_of(sets: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct ``items`` of each of the token ``sets`` that has any."""
+    return sets.select("tokens", F.explode("tokens").alias("token")).join(items, "token").groupBy("tokens").agg(
+        F.collect_set("item").alias("items"))
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str, str]],
@@ -90,17 +113,19 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     """
     host, path = host_of(F.col(url_column)), path_of(F.col(url_column))
     tokens = url_tokens(host, path)
-    known = labelled.where(F.col("block").isNotNull() & F.col(url_column).isNotNull()).select(tokens.alias("tokens"), "block")
-    mined = broadcast_if_small(cut_lineage(mine_block_rules(known, min_urls, min_confidence)))
-
-    sets = pages.select(tokens.alias("url_tokens")).distinct()
-    matches = (sets.select("url_tokens", F.explode("url_tokens").alias("posting")).join(mined, "posting")
-               .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
-               .groupBy("url_tokens").agg(F.max("confidence").alias("block_confidence")))
+    known = cut_lineage(labelled.where(F.col("block").isNotNull() & F.col(url_column).isNotNull()).select(
+        tokens.alias("tokens"), "block"))
+    items = broadcast_if_small(cut_lineage(token_items(known, min_urls)))
+    mined = broadcast_if_small(cut_lineage(mine_block_rules(known, items, min_urls, min_confidence)), "items")
+
+    sets = items_of(pages.select(tokens.alias("tokens")).distinct(), items).withColumnRenamed("items", "url_items")
+    matches = (sets.select("tokens", "url_items", F.explode("url_items").alias("posting")).join(mined, "posting")
+               .where(F.size(F.array_except("items", "url_items")) == 0)
+               .groupBy("tokens").agg(F.max("confidence").alias("block_confidence")))
     columns = [c for c in pages.columns if c != "url_filter"]
     judged = pages.select(*columns, tokens.alias("url_filter_tokens")).join(
         broadcast_if_small(cut_lineage(matches.select(
-            F.col("url_tokens").alias("url_filter_tokens"), F.col("block_confidence").alias("url_filter_confidence")))),
+            F.col("tokens").alias("url_filter_tokens"), F.col("block_confidence").alias("url_filter_confidence")))),
         "url_filter_tokens", "left")
     confidence = F.col("url_filter_confidence")
     given = given_rule(host, path, rules)

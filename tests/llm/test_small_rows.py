@@ -143,6 +143,22 @@ def test_rules_are_mined_from_labelled_urls(spark):
         1: (None, "block"), 2: (None, "allow"), 3: ("good.com/", "allow"), 4: (None, "allow"), 5: (None, "allow")}
 
 
+def test_rules_use_all_tokens_of_long_urls(spark):
+    chance = random.Random(4)
+
+    def slug(last):
+        return "-".join(["".join(chance.choice("abcdefgh") for _ in range(9)) for _ in range(15)] + [last])
+
+    shared = "/".join(f"part{chr(97 + i)}" for i in range(26))
+    labelled = [(f"http://site.org/{slug('win')}", True) for _ in range(30)]
+    labelled += [(f"http://site.org/{slug('walk')}", False) for _ in range(60)]
+    labelled += [(f"http://far.org/{shared}/{i}", True) for i in range(30)]
+    pages = [(1, f"http://new.org/{slug('win')}"), (2, f"http://new.org/{slug('walk')}"), (3, "http://new.org/partz/1"), (4, "http://new.org/1")]
+    found = filter_urls(spark.createDataFrame(pages, "page_id bigint, url string"),
+                        spark.createDataFrame(labelled, "url string, block boolean"), []).collect()
+    assert {r.page_id: r.url_filter.verdict for r in found} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 # A made-up page with everything that isn't its article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Menu</a></nav><header>Site</header>
 <div class="cookie-notice">Accept</div><article><h1>Fish &amp;  chips</h1><p>First <b>bold</b>
