@@ -12,8 +12,6 @@ from roadstats.llm.shared import broadcast_if_small, cut_lineage, lower_ascii
 
 #: Stands for the label among the tokens of a labelled URL; no URL token holds a blank.
 BLOCK_ITEM = "to block"
-#: Keeps the number of rules bounded however many URLs are labelled.
-LEAST_SUPPORT = 0.0005
 
 
 def host_of(url: Column) -> Column:
@@ -71,15 +69,15 @@ def mine_block_rules(labelled: DataFrame, items: DataFrame, min_urls: int, min_c
 
     ``labelled`` has ``tokens`` and a boolean ``block``, and ``items`` comes from
     ``token_items``. FP-growth finds the combinations in all labelled URLs; a rule needs
-    ``min_urls`` URLs that hold the combination and are to be blocked, and at least one in
-    ``1 / LEAST_SUPPORT`` of all, and ``min_confidence``, the share of blocked URLs among
-    those with the combination. ``posting`` is the rule's rarest item, under which an
-    inverted index lists it.
+    ``min_urls`` URLs that hold the combination and are to be blocked, however many are
+    labelled, and ``min_confidence``, the share of blocked URLs among those with the
+    combination. ``posting`` is the rule's rarest item, under which an inverted index lists it.
     """
     marked = F.when(F.col("block"), F.array(F.lit(BLOCK_ITEM))).otherwise(F.array().cast("array<string>"))
     sets = broadcast_if_small(cut_lineage(items_of(labelled.select("tokens").distinct(), items)), "tokens")
     baskets = cut_lineage(labelled.join(sets, "tokens").select(F.concat("items", marked).alias("items")))
-    support = max(LEAST_SUPPORT, min_urls / max(1, baskets.count()))
+    # FP-growth rounds the number of URLs up, so half a URL less is safe from rounding errors.
+    support = (min_urls - 0.5) / max(1, baskets.count())
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=min_confidence).fit(
         baskets if support <= 1 else baskets.limit(0))
     rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCK_ITEM)))

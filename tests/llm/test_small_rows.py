@@ -159,6 +159,15 @@ def test_rules_use_all_tokens_of_long_urls(spark):
     assert {r.page_id: r.url_filter.verdict for r in found} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
 
 
+def test_a_rule_needs_as_many_urls_in_a_large_table(spark):
+    labelled = spark.range(100_000).select(
+        F.when(F.col("id") < 20, F.concat(F.lit("http://bad.org/"), "id")).when(F.col("id") < 39, F.concat(F.lit("http://rare.net/"), "id"))
+        .otherwise(F.concat(F.lit("http://good.org/"), "id")).alias("url"), (F.col("id") < 39).alias("block"))
+    pages = spark.createDataFrame([(1, "http://bad.org/x"), (2, "http://rare.net/x"), (3, "http://good.org/x")], "page_id bigint, url string")
+    found = filter_urls(pages, labelled, []).collect()
+    assert {r.page_id: r.url_filter.verdict for r in found} == {1: "block", 2: "allow", 3: "allow"}
+
+
 # A made-up page with everything that isn't its article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Menu</a></nav><header>Site</header>
 <div class="cookie-notice">Accept</div><article><h1>Fish &amp;  chips</h1><p>First <b>bold</b>
