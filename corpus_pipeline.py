@@ -37,7 +37,7 @@ def remove_shared_lines(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, that with the smallest id."""
     return drop_near_duplicates(documents)
 
 

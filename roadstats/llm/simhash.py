@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roadstats.llm.components import connected_components
-from roadstats.llm.shared import broadcast_if_small, cut_lineage
+from roadstats.llm.shared import BROADCAST_VALUES, broadcast_if_small, cut_lineage
 
 SEED = 42
 #: Shingle hashes are counted this many at a time.
@@ -187,7 +187,21 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``documents`` with only the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = near_duplicate_groups(documents, id_column, text_column, shingle_words, max_bits)
-    dropped = broadcast_if_small(cut_lineage(groups.where(F.col(id_column) != F.col("component_id")).select(id_column)))
-    return documents.join(dropped, id_column, "left_anti").select(*documents.columns)
+    """One row of each group of near duplicates, with all columns of ``documents``.
+
+    It is the one with the smallest id; rows without an id come last. Rows that share an
+    id are told apart by their texts, and of repeated rows one stays.
+    """
+    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    groups = cut_lineage(near_duplicate_groups(
+        documents.select(key.alias("near_key"), F.col(text_column).alias("text")), "near_key", "text", shingle_words, max_bits))
+    dropped = groups.where(F.col("near_key") != F.col("component_id")).select("near_key").distinct()
+    repeated = broadcast_if_small(cut_lineage(
+        groups.where(F.col("near_key") == F.col("component_id")).groupBy("near_key").count().where("count > 1").select("near_key")),
+        max_values=BROADCAST_VALUES // 3)
+    # Each key holds three values.
+    excluded = broadcast_if_small(cut_lineage(dropped.union(repeated)), max_values=BROADCAST_VALUES // 3)
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), key.alias("near_key"))
+    single = keyed.join(excluded, "near_key", "left_anti")
+    one_of_repeated = keyed.join(repeated, "near_key", "left_semi").dropDuplicates(["near_key"])
+    return single.unionByName(one_of_repeated).select("row.*")

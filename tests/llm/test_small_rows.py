@@ -100,6 +100,13 @@ def test_a_crowd_of_fingerprints_is_linked_like_pairs(spark, max_bits):
     assert {s: root.get(s, s) for s in signed} == expected
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("river", "stone", "light"))
+    rows = [(1, one, "a"), (1, one, "a"), (2, one, "b"), (None, one, "c"), (2, two, "a"), (None, three, "a"), (None, three, "a")]
+    found = drop_near_duplicates(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, one, "a"), (2, two, "a"), (None, three, "a")])
+
+
 def test_passages_repeated_inside_and_across_texts(spark):
     words = [f"w{i}" for i in range(300)]
     rows = [
