@@ -8,6 +8,7 @@ from roadstats.operators.aggregate import (
     latest_versions,
 )
 from roadstats.operators.joins import keys_on_both_sides, rows_with_top_values, top_values
+from roadstats.operators.lineage import cut_lineage
 from roadstats.operators.pairs import keyed_weights, pair_totals
 from roadstats.operators.ranking import (
     arg_max,
@@ -20,6 +21,7 @@ from roadstats.operators.ranking import (
 __all__ = [
     "arg_max",
     "count_distinct_keys",
+    "cut_lineage",
     "dense_rank_band",
     "distinct_keys",
     "group_count",

@@ -13,17 +13,20 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.plans import analyses as A
+from roadstats.plans import audit, risk
 from roadstats.plans.reports import (
     ANALYSES,
     HEADINGS,
     LINES_SCHEMA,
     all_report_lines,
     analysis_lines,
+    compare_reports,
     latest_reports,
     new_run_id,
     read_report,
@@ -32,7 +35,7 @@ from roadstats.plans.reports import (
     write_reports,
     write_scalar_report,
 )
-from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_csv, read_crash_tables
+from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_csv, read_crash_tables, tables_as_of
 from roadstats.streaming import stage_csv_export
 
 
@@ -280,6 +283,42 @@ def citations_in_several_crashes(spark: SparkSession, folder: str) -> DataFrame:
     return A.citations_in_several_crashes(*_t(spark, folder, "crash_charges"))
 
 
+def collision_partner_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.collision_partner_casualties(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
+def make_injury_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.make_injury_ratios(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
+def deadly_factor_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.deadly_factor_combinations(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
+def injury_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.injury_odds_ratios(*_t(spark, folder, "crash_persons", "crash_units"))
+
+
+def crash_export_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the doubtful rows of each table and write them out for review, as a new run."""
+    out = shared_folder(spark, "audits", hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16], f"run={new_run_id()}")
+    return audit.crash_export_audit(load_tables(spark, folder), out)
+
+
+#: The reports were published from what had been reported before this moment.
+PUBLISHED = datetime(2022, 1, 1, tzinfo=timezone.utc)
+
+
+def report_restatements(spark: SparkSession, folder: str, published: datetime = PUBLISHED) -> DataFrame:
+    """How the lines of the ten reports changed since ``published`` through late and corrected records.
+
+    Columns as in :func:`compare_reports`.
+    """
+    tables = load_tables(spark, folder)
+    before, now = (all_report_lines(t).where(F.col("position") >= 1) for t in (tables_as_of(tables, published), tables))
+    return compare_reports(before, now)
+
+
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
 

@@ -268,3 +268,20 @@ def latest_reports(spark: SparkSession, out: str) -> DataFrame:
         .where(F.col("run") == F.col("_newest"))
         .select("analysis", "position", "line")
     )
+
+
+def compare_reports(published: DataFrame, present: DataFrame) -> DataFrame:
+    """Where each line of two sets of reports stood before and where it stands now.
+
+    Both sides have ``analysis``, ``position`` and ``line``.  One row per
+    analysis and line of either side: ``published_position`` and
+    ``present_position``, NULL where that side lacks the line.  A line that a
+    report repeats is matched in order, the first with the first.
+    """
+    same = Window.partitionBy("analysis", "line").orderBy("position")
+
+    def numbered(lines: DataFrame, name: str) -> DataFrame:
+        return lines.select("analysis", "line", F.col("position").alias(name), F.row_number().over(same).alias("occurrence"))
+
+    return numbered(published, "published_position").join(
+        numbered(present, "present_position"), ["analysis", "line", "occurrence"], "full").drop("occurrence")

@@ -6,6 +6,7 @@ from roadstats.sources.tables import (
     column_profile,
     read_crash_tables,
     register_tables,
+    tables_as_of,
     typed_by_name,
 )
 from roadstats.sources.csv import csv_scan_infer, read_crash_csv
@@ -18,5 +19,6 @@ __all__ = [
     "read_crash_csv",
     "read_crash_tables",
     "register_tables",
+    "tables_as_of",
     "typed_by_name",
 ]

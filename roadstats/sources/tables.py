@@ -9,6 +9,7 @@ the analyses count them as they are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,19 @@ def read_crash_tables(
     return {name: spark.read.parquet(table_path(folder, name)) for name in names}
 
 
+def tables_as_of(tables: Mapping[str, DataFrame], moment: datetime) -> dict[str, DataFrame]:
+    """The tables as they stood just before ``moment``, which must have a time zone.
+
+    Rows reported at ``moment`` or later are left out.  Rows without a report
+    time, and tables that have none, count in full.
+    """
+    if moment.tzinfo is None:
+        raise ValueError("moment needs a time zone")
+    micros = (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    known = F.coalesce(F.col("RPT_TS") < F.timestamp_micros(F.lit(micros)), F.lit(True))
+    return {name: df.where(known) if "RPT_TS" in df.columns else df for name, df in tables.items()}
+
+
 def _typed(column: str, spark_type: str) -> Column:
     if spark_type == "string":
         return F.col(column).cast("string").alias(column)

@@ -21,20 +21,34 @@ from tests.conftest import table_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
+#: These add up fractions, whose last digits depend on the order.
+SUMS_OF_FRACTIONS = {"make_injury_ratios"}
+
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in CRASH_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return comparable(con.execute(sql).fetchall())
+
+
+def comparable(rows) -> list[tuple]:
+    """Rows as plain tuples, lists in them as tuples too."""
+    return [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows]
+
+
+def rounded(rows: list[tuple]) -> list[tuple]:
+    return [tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in r) for r in rows]
 
 
 @pytest.mark.parametrize("set_name", FOLDERS)
 @pytest.mark.parametrize("name", sql_statement_names())
 def test_matches_sql(spark, name, set_name):
     folder = table_folder(set_name)
-    got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
+    got = comparable(getattr(jobs, name)(spark, folder).collect())
     expected = duckdb_rows(folder, sql_statement(name))
+    if name in SUMS_OF_FRACTIONS:
+        got, expected = rounded(got), rounded(expected)
     assert Counter(got) == Counter(expected)
 
 

@@ -23,6 +23,7 @@ LAZY_JOBS = [
     "record_revision_profile", "crashes_without_vehicles", "charge_text_variants",
     "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
     "crash_summaries", "charges_per_person_type", "crash_toll_history", "citations_in_several_crashes",
+    "collision_partner_casualties", "make_injury_ratios", "report_restatements",
 ]
 
 
@@ -101,3 +102,12 @@ def test_revision_profile_groups_each_table_once_by_record(spark):
     text = plan(jobs.record_revision_profile(spark, table_folder("sf0.001")))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert len([e for e in exchanges if "UNIT_NBR" in e]) == 2, exchanges
+
+
+@pytest.mark.parametrize("name", ["collision_partner_casualties", "make_injury_ratios"])
+def test_vehicle_casualties_shuffle_records_once_by_crash(spark, name):
+    # Versions, persons and vehicles are grouped where the one exchange by crash left them.
+    text = plan(getattr(jobs, name)(spark, table_folder("sf0.001")))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len([e for e in exchanges if "CRASH_ID" in e]) == 1, exchanges
+    assert "Join" not in text
