@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from roadstats.llm.html_extraction import extract_main_text
 from roadstats.llm.line_dedup import remove_boilerplate
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.quality import fit_quality_model, quality_score
+from roadstats.llm.shared import broadcast_if_small, cut_lineage
 from roadstats.llm.simhash import near_duplicate_groups
 from roadstats.llm.substring_dedup import remove_repeated_passages
 from roadstats.llm.token_counts import token_counts
 from roadstats.llm.url_filters import filter_urls
+from roadstats.llm.vector_codes import compress_vectors, fit_codebooks
 
 #: Hosts and paths whose verdict is settled, whatever the labels say.
 URL_RULES = [
@@ -101,3 +105,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that many sources share."""
     return remove_boilerplate(_table(spark, sf_dir, "documents")).select("doc_id", "source", "text", "line_dedup.*")
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as four codebook indexes, with its squared error and that of all vectors of its label."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    entries = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    code = F.lower(F.array_join(F.transform("vector_code.codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    coded = cut_lineage(compress_vectors(vectors, books).select(
+        "vec_id", code.alias("code"), F.col("vector_code.error").alias("error"), F.struct("label").alias("label")))
+    # A struct around the label makes nulls meet in the join.
+    by_label = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return coded.join(by_label, "label").select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
