@@ -12,6 +12,7 @@ from roadstats.llm.exact_dedup import exact_duplicates
 from roadstats.llm.html_extraction import extract_main_text
 from roadstats.llm.line_dedup import remove_boilerplate
 from roadstats.llm.mixing import mix_sources
+from roadstats.llm.phrases import find_collocations
 from roadstats.llm.quality import fit_quality_model, quality_score
 from roadstats.llm.shared import broadcast_if_small, cut_lineage
 from roadstats.llm.simhash import near_duplicate_groups
@@ -119,3 +120,8 @@ def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     by_label = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
     return coded.join(by_label, "label").select(
         "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, sf_dir, "documents"))
