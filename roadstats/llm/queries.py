@@ -12,6 +12,7 @@ from roadstats.llm.exact_dedup import exact_duplicates
 from roadstats.llm.html_extraction import extract_main_text
 from roadstats.llm.line_dedup import remove_boilerplate
 from roadstats.llm.mixing import mix_sources
+from roadstats.llm.personal_data import KINDS, find_personal_data, fit_personal_data_model
 from roadstats.llm.phrases import find_collocations
 from roadstats.llm.quality import fit_quality_model, quality_score
 from roadstats.llm.shared import broadcast_if_small, cut_lineage
@@ -122,6 +123,20 @@ def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
         "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of every document: proven spans by kind, their digest, and all spans."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(documents, fit_personal_data_model(documents)).select("doc_id", "personal_data")
+    proven = F.filter("personal_data", lambda span: span["probability"] == 1)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(proven, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(proven), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return find_collocations(_table(spark, sf_dir, "documents"))
