@@ -9,7 +9,8 @@ count tiles directly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadstats.llm.shared import broadcast_if_small, cut_lineage, lower_ascii
+from roadstats.llm.shared import broadcast_if_small, cut_lineage
 
 #: Characters that end a piece of text; no phrase crosses them.
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
+PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+#: Turns A-Z into a-z, tabs into blanks and the ends of pieces into line ends.
+PLAIN = bytes.maketrans(
+    string.ascii_uppercase.encode() + b"\t" + PIECE_ENDS, string.ascii_lowercase.encode() + b" " + b"\n" * len(PIECE_ENDS))
 #: The most frequent phrases of a level get ranks; a tile covers TILE x TILE of them.
 RANKED, TILE = 4096, 1024
 #: A tile with fewer pairs than one for this many of its cells is counted by sorting.
 SPARSE = 16
 #: Pairs that a task holds before it counts them.
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 1_000_000
+#: Texts that are split into words together.
+BLOCK_BYTES, ROWS_AT_ONCE = 1 << 22, 1000
 #: log2 of the most bits in the filter of frequent phrases (64 MB). More phrases make it less selective, never wrong.
 MOST_FILTER_BITS = 29
 #: Two words joined by the rotation of the first keep the order of words in a phrase's id.
@@ -75,43 +81,71 @@ def describe_frequent(phrases: DataFrame) -> Frequent:
     return Frequent(bits, top[order], order)
 
 
-def word_id(word: bytes, group: str) -> int:
-    """Id of a word in a group, as a signed 64-bit number; 0 marks the end of a piece."""
-    return int(np.uint64(xxhash.xxh64_intdigest(group.encode() + b"\0" + word)).astype(np.int64)) or 1
+def word_ids(words: Sequence[bytes], group: str) -> np.ndarray:
+    """Ids of the words of a group, as signed 64-bit numbers; an empty word marks the end of a piece and has the id 0."""
+    seed = xxhash.xxh32_intdigest(group.encode())
+    return np.array([xxhash.xxh64_intdigest(word, seed) or 1 if word else 0 for word in words], np.uint64).view(np.int64)
 
 
-def tokens(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
-    """For every group of a batch (``group``, ``text``): its places in text order and the words they stand for.
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The texts of every group in blocks of about BLOCK_BYTES, cut where a piece ends."""
+    for batch in batches:
+        held: dict[str, list[bytes]] = {}
+        texts = batch.column("text").cast(pa.large_binary())
+        for row, group in enumerate(batch.column("group").to_pylist()):
+            held.setdefault(group, []).append(texts[row].as_py())
+            if len(held[group]) >= ROWS_AT_ONCE or len(held[group][-1]) >= BLOCK_BYTES:
+                yield from _cut(group, held.pop(group))
+        for group, texts_left in held.items():
+            yield from _cut(group, texts_left)
 
-    A place is an index into the words. The end of a piece is an empty word.
+
+def _cut(group: str, texts: list[bytes]) -> Iterator[tuple[str, bytes]]:
+    whole, start = b"\n".join(texts).translate(PLAIN), 0
+    while start < len(whole):
+        end = whole.find(b"\n", start + BLOCK_BYTES)
+        end = len(whole) if end < 0 else end
+        yield group, whole[start:end]
+        start = end + 1
+
+
+def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """Block by block (``group``, ``text``), the words in text order, as indexes into a list of different words.
+
+    The end of a piece is an empty word.
     """
-    groups = batch.column("group").to_pylist()
-    texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-    for group in sorted(set(groups)):
-        whole = b"\n".join(text for g, text in zip(groups, texts) if g == group).replace(b"\n", b" \n ")
-        split = pc.split_pattern(pa.array([whole], pa.large_binary()), b" ").flatten().dictionary_encode()
+    for group, block in blocks(batches):
+        split = pc.split_pattern(pa.array([block.replace(b"\n", b" \n ")], pa.large_binary()), b" ").flatten().dictionary_encode()
         words = split.dictionary.to_pylist()
         places = split.indices.to_numpy(zero_copy_only=False)
         if b"" in words:
-            blank = words.index(b"")
-            places = places[places != blank]
+            places = places[places != words.index(b"")]
         yield group, places, [b"" if word == b"\n" else word for word in words]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences of every word of ``texts`` (``group``, ``text``): ``group``, ``phrase``, ``id``, ``count``."""
+def add_up(ids: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids with their counts added up."""
+    every, number = np.concatenate(ids), np.concatenate(counts)
+    order = np.argsort(every)
+    every, number = every[order], number[order]
+    start = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])[:len(every)]
+    return every[start], np.add.reduceat(number, start) if len(start) else number
+
+
+def count_ids(texts: DataFrame) -> DataFrame:
+    """Occurrences of every word of ``texts``, by ``id`` alone: texts of rare words aren't worth moving."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, places, words in tokens(batch):
-                counts = np.bincount(places, minlength=len(words))
-                used = [i for i in np.flatnonzero(counts) if words[i]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([group] * len(used), pa.string()), pa.array([words[i].decode() for i in used], pa.string()),
-                    pa.array([word_id(words[i], group) for i in used], pa.int64()), pa.array(counts[used], pa.int64()),
-                ], names=["group", "phrase", "id", "count"])
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for group, places, words in tokens(batches):
+            held.append((word_ids(words, group), np.bincount(places, minlength=len(words))))
+            if sum(len(ids) for ids, _ in held) >= PAIRS_AT_ONCE:
+                held = [add_up(*zip(*held))]
+                if len(held[0][0]) >= PAIRS_AT_ONCE // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held.pop()], names=["id", "count"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in add_up(*zip(*held))], names=["id", "count"])
 
-    counted = texts.mapInArrow(count, "group string, phrase string, id long, count long")
-    return counted.groupBy("group", "phrase", "id").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, phrases: Frequent, words: Frequent) -> tuple[np.ndarray, ...]:
@@ -143,67 +177,93 @@ def count_pairs(left: np.ndarray, right: np.ndarray, phrases: Frequent, words: F
     return tuple(np.concatenate(part).astype(np.int64) for part in zip(*found)) if found else (np.empty(0, np.int64),) * 3
 
 
-def extend(texts: DataFrame, size: int, phrases: Frequent, words: Frequent) -> DataFrame:
-    """Counts of phrases of ``size`` words whose first and last ``size - 1`` words may be frequent.
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Ids of phrases that go on with one more word."""
+    return ((left << TURN) | ((left >> (64 - TURN)) & ((1 << TURN) - 1))) ^ right
 
-    A row has the id of the first ``size - 1`` words (``left``), that of the last word (``right``) and a ``count``.
-    """
-    def pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for group, places, known in tokens(batch):
-            word = np.array([word_id(w, group) if w else 0 for w in known], np.int64)[places]
-            ends = np.flatnonzero(np.r_[word == 0, True])
-            room = ends[np.searchsorted(ends, np.arange(len(word)))] - np.arange(len(word))
-            ids = word
+
+def room_for(word: np.ndarray) -> np.ndarray:
+    """How many words there are from each place to the end of its piece."""
+    ends = np.flatnonzero(np.r_[word == 0, True])
+    return ends[np.searchsorted(ends, np.arange(len(word)))] - np.arange(len(word))
+
+
+def extend(texts: DataFrame, size: int, phrases: Frequent, words: Frequent) -> DataFrame:
+    """Counts by ``id`` of phrases of ``size`` words whose first and last ``size - 1`` words may be frequent."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for group, places, known in tokens(batches):
+            word = word_ids(known, group)[places]
+            room, ids = room_for(word), word
             for more in range(1, size - 1):
-                turned = (ids[:-1] << TURN) | ((ids[:-1] >> (64 - TURN)) & ((1 << TURN) - 1))
-                ids = turned ^ word[more:]
+                ids = joined(ids[:-1], word[more:])
             alive = phrases.holds(ids) & (room[:len(ids)] >= size - 1)
             start = np.flatnonzero(alive[:-1] & alive[1:] & (room[:max(0, len(ids) - 1)] >= size))
             yield ids[start], word[start + size - 1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
-            columns = count_pairs(*(np.concatenate(side) for side in zip(*held)), phrases, words)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["left", "right", "count"])
+            left, right, number = count_pairs(*(np.concatenate(side) for side in zip(*held)), phrases, words)
+            return pa.RecordBatch.from_arrays([pa.array(joined(left, right)), pa.array(number)], names=["id", "count"])
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for found in pairs(batch):
-                held.append(found)
-                if sum(len(left) for left, _ in held) >= PAIRS_AT_ONCE:
-                    yield counted()
-                    held = []
+        for found in pairs(batches):
+            held.append(found)
+            if sum(len(left) for left, _ in held) >= PAIRS_AT_ONCE:
+                yield counted()
+                held = []
         if held:
             yield counted()
 
-    return texts.mapInArrow(count, "left long, right long, count long").groupBy("left", "right").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+
+
+def name_phrases(texts: DataFrame, levels: Sequence[Frequent]) -> DataFrame:
+    """Occurrences of the phrases that may be frequent, by their text: ``group``, ``phrase``, ``words``, ``count``.
+
+    ``levels`` has the frequent phrases of one word, of two and so on. A phrase of no words counts
+    all words of its group.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple[str, int, int], int] = {}
+        names: dict[tuple[str, int, int], bytes] = {}
+        for group, places, known in tokens(batches):
+            word = word_ids(known, group)[places]
+            room, ids = room_for(word), word
+            seen[group, 0, 0] = seen.get((group, 0, 0), 0) + int((word != 0).sum())
+            names[group, 0, 0] = b""
+            for size, frequent in enumerate(levels, 1):
+                if size > 1:
+                    ids = joined(ids[:-1], word[size - 1:])
+                start = np.flatnonzero(frequent.holds(ids) & (room[:len(ids)] >= size))
+                found, first, number = np.unique(ids[start], return_index=True, return_counts=True)
+                for phrase, place, n in zip(found.tolist(), start[first].tolist(), number.tolist()):
+                    key = group, size, phrase
+                    if key not in names:
+                        names[key] = b" ".join(known[i] for i in places[place:place + size])
+                    seen[key] = seen.get(key, 0) + n
+        if seen:
+            groups, sizes, _ = zip(*seen)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups), pa.array([names[key].decode() for key in seen]), pa.array(sizes), pa.array(list(seen.values()))],
+                names=["group", "phrase", "words", "count"])
+
+    named = texts.mapInArrow(count, "group string, phrase string, words long, count long")
+    return named.groupBy("group", "phrase", "words").agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``max_words`` words that occur ``min_count`` times, and the number of words of each group.
 
     ``texts`` has ``group`` and ``text``. The phrases have ``group``, ``phrase`` (its words joined by
-    blanks), ``words`` (their number) and ``count``.
+    blanks), ``words`` (their number) and ``count``. Until the last step phrases are ids
+    alone, so that the many rare ones cost little to count.
     """
-    all_words = cut_lineage(count_words(texts))
-    totals = all_words.groupBy("group").agg(F.sum("count").alias("n"))
-    level = cut_lineage(all_words.where(F.col("count") >= min_count))
-    last_words = level.select(F.col("id").alias("right"), F.col("phrase").alias("word"))
-    words = phrases = describe_frequent(level)
-    levels = [level.select("group", "phrase", F.lit(1).alias("words"), "count")]
+    often = F.col("count") >= min_count
+    levels = [describe_frequent(cut_lineage(count_ids(texts).where(often & (F.col("id") != 0))))]
     for size in range(2, max_words + 1):
-        frequent = cut_lineage(extend(texts, size, phrases, words).where(F.col("count") >= min_count))
-        first_words = level.select("group", F.col("id").alias("left"), "phrase")
-        turned = F.shiftleft("left", TURN).bitwiseOR(F.shiftrightunsigned("left", 64 - TURN))
-        level = cut_lineage(
-            frequent.join(broadcast_if_small(first_words), "left").join(broadcast_if_small(last_words), "right")
-            .select("group", F.concat_ws(" ", "phrase", "word").alias("phrase"), turned.bitwiseXOR(F.col("right")).alias("id"), "count"))
-        levels.append(level.select("group", "phrase", F.lit(size).alias("words"), "count"))
-        phrases = describe_frequent(level)
-    found = levels[0]
-    for more in levels[1:]:
-        found = found.union(more)
-    return found, totals
+        levels.append(describe_frequent(cut_lineage(extend(texts, size, levels[-1], levels[0]).where(often))))
+    named = cut_lineage(name_phrases(texts, levels).where(often | (F.col("words") == 0)))
+    return named.where(F.col("words") > 0), named.where(F.col("words") == 0).select("group", F.col("count").alias("n"))
 
 
 def _parts(cut: Column) -> tuple[Column, Column]:
@@ -227,8 +287,8 @@ def find_collocations(documents: DataFrame, text_column: str = "text", group_col
     ordered by ``a``, then by the phrase. A null text counts as empty and a null group as ``no_group``.
     Repeated rows count again. Texts of any length are read whole.
     """
-    plain = F.translate(lower_ascii(F.coalesce(F.col(text_column), F.lit(""))), "\t" + PIECE_ENDS, " " + "\n" * len(PIECE_ENDS))
-    texts = documents.select(F.coalesce(F.col(group_column), F.lit(no_group)).alias("group"), plain.alias("text"))
+    texts = documents.select(
+        F.coalesce(F.col(group_column), F.lit(no_group)).alias("group"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     phrases, totals = frequent_phrases(texts, max_words, min_count)
     candidates = phrases.where(F.col("words") > 1)
 
