@@ -16,6 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadstats.functions import subsets
 from roadstats.operators import cut_lineage
 from roadstats.plans.analyses import KEY, PERSON_KEY, UNIT_KEY
 from roadstats.sources.tables import UNLINKED_CRASH_ID
@@ -130,20 +131,6 @@ def make_injury_ratios(persons: DataFrame, units: DataFrame) -> DataFrame:
 
 
 # --- contributing factors -----------------------------------------------------
-def subsets(items: str, max_size: int) -> Column:
-    """All subsets of at most ``max_size`` of the sorted array ``items``, the empty one included, each sorted."""
-    # Every step appends one later item to each subset of the step before.
-    start = F.array(F.struct(F.array().cast("array<string>").alias("chosen"), F.lit(0).alias("used")))
-    grown = [start]
-    for _ in range(max_size):
-        grown.append(F.flatten(F.transform(grown[-1], lambda subset: F.transform(
-            F.filter(F.transform(F.col(items), lambda item, i: F.struct(item.alias("item"), (i + 1).alias("place"))),
-                     lambda later: later["place"] > subset["used"]),
-            lambda later: F.struct(
-                F.concat(subset["chosen"], F.array(later["item"])).alias("chosen"), later["place"].alias("used"))))))
-    return F.transform(F.concat(*grown), lambda subset: subset["chosen"])
-
-
 def crash_factors(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Every crash with vehicles: ``CRASH_ID``, its sorted distinct ``factors`` and whether it was ``fatal``.
 
