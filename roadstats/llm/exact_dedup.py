@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.llm.shared import broadcast_if_small, cut_lineage, lower_ascii
 
 #: The directory looks at up to this many leading bits of a hash.
 DIRECTORY_BITS = 20
+#: log2 of the most bits in the filter of repeated hashes (4 MB).
+MOST_FILTER_BITS = 25
 
 
 def bucket_directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
@@ -35,6 +37,26 @@ def bucket_directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
         "cell", F.struct("depth", prefix.alias("prefix")).alias("bucket"))
 
 
+def may_hold(hashes: DataFrame, value: Column) -> Column:
+    """Whether ``value`` may be one of ``hashes``: always true for those, and rarely for others.
+
+    The hashes are set as bits of one array of at most 2^MOST_FILTER_BITS bits, which every task
+    gets. With too many hashes for it, more values pass, and none is missed.
+    """
+    bits = min(MOST_FILTER_BITS, max(12, (16 * hashes.count()).bit_length()))
+
+    def slot(column: Column) -> Column:
+        return column.bitwiseAND(F.lit((1 << bits) - 1))
+
+    words = hashes.select(
+        F.shiftright(slot(F.col("hash")), 6).alias("place"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("word"))
+    every = words.sparkSession.range(1 << (bits - 6)).select(F.col("id").alias("place"), F.lit(0).cast("long").alias("word"))
+    filled = words.union(every).groupBy("place").agg(F.bit_or("word").alias("word"))
+    array = cut_lineage(filled.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]).alias("words")))
+    word = F.get(array.scalar(), F.shiftright(slot(value), 6).cast("int"))
+    return F.getbit(word, value.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
 def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      bucket_entries: int = 100_000) -> DataFrame:
     """Group documents whose whole texts are equal after lower-casing A-Z.
@@ -48,7 +70,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     buckets by their hash's leading bits and written in bucket order to the
     shared checkpoint folder, where each task owns a range of buckets. Only
     hashes with several rows are looked at again: their texts are compared
-    byte by byte by grouping, and different texts under one hash are chained.
+    byte by byte by grouping, and the owner of their bucket chains different texts under one hash.
 
     A null text counts as empty. A repeated row is a further copy; when it holds
     the largest id, every row with that id is kept. A document without an id
@@ -67,12 +89,17 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
         entries.withColumn("cell", cell).join(directory, "cell").drop("cell")
         .repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"))
 
-    repeated = broadcast_if_small(cut_lineage(index.where("rows > 1").select("hash", "bucket")))
-    compared = (texts.join(repeated, "hash").groupBy("bucket", "hash", "normal")
-                .agg(F.count("*").alias("group_size"), F.max("id").alias("keep_id")))
-    chained = compared.select("bucket", "hash", F.sha2("normal", 256).alias("sha256"), "group_size", "keep_id")
+    # Equal texts meet within each task first, so one that fills a third of the rows leaves a task once.
+    repeated = index.where("rows > 1").select("hash")
+    compared = cut_lineage(
+        texts.where(may_hold(repeated, F.col("hash"))).groupBy("hash", "normal")
+        .agg(F.count("*").alias("group_size"), F.max("id").alias("keep_id"))
+        .select("hash", F.sha2("normal", 256).alias("sha256"), "group_size", "keep_id"))
+    # Each task owns a range of buckets and chains the different texts of a hash there.
+    owned = (compared.withColumn("cell", cell).join(directory, "cell").drop("cell").repartitionByRange("bucket", "hash"))
     in_chain = F.row_number().over(Window.partitionBy("bucket", "hash").orderBy("sha256"))
-    groups = broadcast_if_small(cut_lineage(chained.withColumn("chain", in_chain)))
+    groups = broadcast_if_small(cut_lineage(
+        owned.select("hash", "sha256", "group_size", "keep_id", in_chain.alias("chain")).where("group_size > 1 or chain > 1")))
 
     found = rows.join(groups, ["hash", "sha256"], "left")
     alone = F.col("group_size").isNull()

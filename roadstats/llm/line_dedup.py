@@ -20,20 +20,20 @@ def _lines(text: Column) -> Column:
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Hashes of the lines that occur on at least ``min_sites`` distinct sites, each with its first place.
 
-    ``lines`` has ``line``, ``site`` and ``place``. A line that occurs fewer than
-    ``min_sites`` times can't qualify and gets no sketch. For the others a
-    HyperLogLog sketch of the sites, merged by aggregation, settles all lines far
-    from the threshold, and only those near it get an exact distinct count.
+    ``lines`` has ``line``, ``site`` and ``place``. Every line gets a HyperLogLog sketch of its
+    sites, merged by aggregation within each task and then across them; the sketch of a
+    line with few sites takes a few bytes. It settles all lines far from the threshold, and only
+    those near it get an exact distinct count.
     """
-    frequent = broadcast_if_small(cut_lineage(
-        lines.groupBy("line").agg(F.count("*").alias("n"), F.min("place").alias("first"))
-        .where(F.col("n") >= min_sites).drop("n")))
     spread = cut_lineage(
-        lines.join(frequent, "line").groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.first("first").alias("first")))
-    low, high = min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR) + 1
-    near = broadcast_if_small(spread.where(F.col("sites").between(low, high)))
-    exact = (lines.join(near.select("line", "first"), "line").groupBy("line", "first", "site").count()
+        lines.groupBy("line").agg(
+            F.count("*").alias("n"), F.min("place").alias("first"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+        .where((F.col("n") >= min_sites) & (F.col("sites") >= min_sites * (1 - NEAR) - 1)))
+    high = min_sites * (1 + NEAR) + 1
+    near = broadcast_if_small(spread.where(F.col("sites") <= high).select("line", "first"))
+    # Dealt out by site as well, a line that fills a third of the rows is counted by many tasks.
+    exact = (lines.join(near, "line").repartition("line", "site").groupBy("line", "first", "site").count()
              .groupBy("line", "first").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
     return spread.where(F.col("sites") > high).select("line", "first").union(exact.select("line", "first"))
 
@@ -68,12 +68,18 @@ def remove_boilerplate(documents: DataFrame, id_column: str = "doc_id", text_col
         lines.join(shared, "line").where(later)
         .groupBy("document").agg(F.collect_set("position").alias("removed"))), "removed")
 
-    kept = F.filter(_lines(F.col(text_column)), lambda line, i: ~F.array_contains("line_dedup_removed", i))
-    joined = documents.withColumn("line_dedup_key", document).join(
+    # Lines are picked by place from the array made before the join, in time linear in the text.
+    columns = [c for c in documents.columns if c not in ("line_dedup", text_column)]
+    split = documents.select(
+        *columns, document.alias("line_dedup_key"), _lines(F.col(text_column)).alias("line_dedup_lines"),
+        F.col(text_column).isNull().alias("line_dedup_null"))
+    joined = split.join(
         removed.select(F.col("document").alias("line_dedup_key"), F.col("removed").alias("line_dedup_removed")),
         "line_dedup_key", "left")
-    text = F.when(F.col("line_dedup_removed").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    counts = F.struct(F.size(_lines(F.col(text_column))).alias("n_lines"),
-                      F.when(F.col("line_dedup_removed").isNull(), 0).otherwise(F.size("line_dedup_removed")).alias("n_removed"))
-    columns = [text.alias(c) if c == text_column else F.col(c) for c in documents.columns if c != "line_dedup"]
-    return joined.select(*columns, counts.alias("line_dedup"))
+    every, gone = F.col("line_dedup_lines"), F.col("line_dedup_removed")
+    places = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone)
+    kept = F.when(gone.isNull(), every).otherwise(F.transform(places, lambda place: F.get(every, place)))
+    text = F.when(~F.col("line_dedup_null"), F.array_join(kept, "\n")).alias(text_column)
+    counts = F.struct(F.size(every).alias("n_lines"), F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"))
+    return joined.select(
+        *[text if c == text_column else F.col(c) for c in documents.columns if c != "line_dedup"], counts.alias("line_dedup"))

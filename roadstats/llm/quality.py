@@ -73,7 +73,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_column: str =
     choose the sample; its texts are then picked out during a scan.
 
     Rows without an id, text or label are ignored. Of rows that repeat an id, one text
-    counts. Without texts of both labels there is nothing to learn, and an error says so.
+    counts. Without texts of both labels there is nothing to learn, and every text scores one half.
     """
     short = documents.where(F.length(text_column) <= max_chars).select(id_column).distinct()
     usable = cut_lineage(labels.where(F.col(label_column).isin(0, 1)).select(
@@ -86,7 +86,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_column: str =
     for row in texts.orderBy(F.xxhash64(id_column), id_column).collect():
         samples[row["label"]].append(row["text"].encode())
     if not samples[0] or not samples[1]:
-        raise ValueError("the quality model needs texts of both labels")
+        return QualityModel(_dictionary([]).as_bytes(), _dictionary([]).as_bytes(), np.zeros(3), np.ones(3), np.zeros(4))
     good, bad = _dictionary(samples[1][::2]), _dictionary(samples[0][::2])
     held = {label: texts[1::2] or texts for label, texts in samples.items()}
     untrained = QualityModel(good.as_bytes(), bad.as_bytes(), np.zeros(3), np.ones(3), np.zeros(4))

@@ -24,11 +24,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that the driver and all executors share.
 
     It comes from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a temporary folder of its own.
+    setting gets a temporary folder of its own; on a cluster, its absence is an error.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadstats-checkpoint-"))
     return context.getCheckpointDir()
 

@@ -1,4 +1,4 @@
-"""Removal of long word passages that occur more than once, by compacting a de Bruijn graph of word k-mers."""
+"""Removal of long word passages that occur more than once, found by the k-mers that stand for their windows."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadstats.llm.components import connected_components
 from roadstats.llm.decontamination import find_benchmark_passages
-from roadstats.llm.exact_dedup import bucket_directory, exact_duplicates
+from roadstats.llm.exact_dedup import bucket_directory, exact_duplicates, may_hold
 from roadstats.llm.html_extraction import extract_main_text, main_text
 from roadstats.llm.line_dedup import remove_boilerplate
 from roadstats.llm.mixing import mix_sources, take_copies
@@ -175,6 +175,15 @@ def test_a_rule_needs_as_many_urls_in_a_large_table(spark):
     assert {r.page_id: r.url_filter.verdict for r in found} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_long_urls_of_one_vocabulary_are_mined_quickly(spark):
+    chance, words = random.Random(6), [a + b for a in "abcdef" for b in "vwxyz"]
+    labelled = [(f"http://s{i % 50}.org/{'-'.join(chance.sample(words, 25))}", True) for i in range(1000)]
+    labelled += [(f"http://s{i % 50}.org/news-{'-'.join(chance.sample(words, 3))}", False) for i in range(3000)]
+    pages = spark.createDataFrame([(1, f"http://new.org/{'-'.join(words[:20])}"), (2, "http://new.org/news-today")], "page_id bigint, url string")
+    found = filter_urls(pages, spark.createDataFrame(labelled, "url string, block boolean"), []).collect()
+    assert {r.page_id: r.url_filter.verdict for r in found} == {1: "block", 2: "allow"}
+
+
 # A made-up page with everything that isn't its article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Menu</a></nav><header>Site</header>
 <div class="cookie-notice">Accept</div><article><h1>Fish &amp;  chips</h1><p>First <b>bold</b>
@@ -252,8 +261,9 @@ def test_quality_needs_both_labels_and_tells_texts_apart(spark):
     scores = {r.doc_id: r.score for r in docs.select("doc_id", quality_score(F.col("text"), model).alias("score")).collect()}
     assert all((scores[i] >= 0.5) == (i < 60) for i in range(120))
     assert 0 <= scores[500] == scores[501] <= 1
-    with pytest.raises(ValueError, match="both labels"):
-        fit_quality_model(docs, labels.where("quality = 1"))
+    for few in (labels.where("quality = 1"), labels.limit(0)):  # nothing to tell apart
+        undecided = fit_quality_model(docs, few)
+        assert {r.score for r in docs.select(quality_score(F.col("text"), undecided).alias("score")).collect()} == {0.5}
 
 
 def test_boilerplate_threshold_counts_distinct_sites(spark):
@@ -271,6 +281,28 @@ def test_boilerplate_lines_may_be_long(spark):
     assert found == {0: f"Own 0\n{notice}"} | {i: f"Own {i}" for i in range(1, 12)}
 
 
+def test_a_document_of_very_many_boilerplate_lines(spark):
+    lines = [f"line {i}" for i in range(100_000)]
+    rows = [(i, "\n".join(lines), f"s{i}") for i in range(10)] + [(10, "\n".join([*lines, "own", ""]), "s10"), (11, None, "s11")]
+    found = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, rows)).collect()}
+    assert found == {0: rows[0][1]} | {i: "" for i in range(1, 10)} | {10: "own\n", 11: None}
+
+
+def test_a_text_that_fills_a_third_of_the_rows(spark):
+    rows = [(i, "Hot text" if i % 3 == 0 else f"text {i % 500}", "a") for i in range(3000)]
+    found = exact_duplicates(documents(spark, rows)).collect()
+    expected = brute_force.exact_groups([(i, text) for i, text, _ in rows])
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == expected
+
+
+def test_the_filter_of_repeated_hashes_misses_none(spark):
+    hashes = spark.range(3000).select(F.xxhash64("id").alias("hash"))
+    assert hashes.where(may_hold(hashes, F.col("hash"))).count() == 3000
+    others = spark.range(10_000, 20_000).select(F.xxhash64("id").alias("hash"))
+    assert others.where(may_hold(hashes, F.col("hash"))).count() < 1500
+    assert others.where(may_hold(hashes.limit(0), F.col("hash"))).count() == 0
+
+
 def test_copies_of_a_mix(spark):
     rows = [(i, " ".join(["w"] * (i % 5 + 1)), "ab"[i % 2]) for i in range(200)] + [(999, None, "a")]
     docs = documents(spark, rows)
@@ -294,3 +326,29 @@ def test_pipeline_keeps_good_unique_clean_documents(spark):
     left = find_benchmark_passages(after, spark.read.parquet(f"{folder}/benchmark.parquet"))
     assert left.where(F.size("contamination.hits") > 0).count() == 0
     assert np.isfinite(after.count())
+
+
+def pipeline_stages():
+    import corpus_pipeline
+
+    return corpus_pipeline.STAGES
+
+
+@pytest.mark.parametrize("number", range(5))
+def test_every_pipeline_stage_takes_odd_and_empty_tables(spark, number):
+    from tests.conftest import table_folder
+
+    folder, (_, stage) = table_folder("odd"), pipeline_stages()[number]
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = table.limit(0).unionByName(spark.createDataFrame(ODD, DOCUMENTS), allowMissingColumns=True)
+    for given in (table, odd, table.limit(0)):
+        kept = stage(spark, given, folder)
+        assert set(given.columns) <= set(kept.columns)
+        assert (kept.count() > 0) == (given.count() > 0)
+
+
+def test_documents_of_shared_lines_and_blank_ones_go(spark):
+    shared = [(i, f"Shared A\nShared B\nOwn {i}", f"s{i}") for i in range(12)]
+    rows = documents(spark, [*shared, (50, "Shared A\n\n \t\nShared B", "s3"), (51, "\n", "s4")]).withColumn("n_chars", F.length("text"))
+    kept = {r.doc_id: r.text for r in dict(pipeline_stages())["line dedup"](spark, rows, "").collect()}
+    assert 50 not in kept and kept[51] == "\n" and kept[5] == "Own 5"
