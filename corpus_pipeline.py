@@ -29,9 +29,9 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
 
 def remove_shared_lines(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that many sources share; documents that consist of nothing else go."""
+    """Take out lines that many sources share; documents that hold nothing else but white space go."""
     cleaned = remove_boilerplate(documents)
-    emptied = (F.col("line_dedup.n_removed") > 0) & (F.trim("text") == "")
+    emptied = (F.col("line_dedup.n_removed") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
     return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn(
         "n_chars", F.length("text").cast("long")).select(*documents.columns)
 
