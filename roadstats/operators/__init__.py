@@ -9,7 +9,7 @@ from roadstats.operators.aggregate import (
 )
 from roadstats.operators.joins import keys_on_both_sides, rows_with_top_values, top_values
 from roadstats.operators.lineage import cut_lineage
-from roadstats.operators.pairs import keyed_weights, pair_totals
+from roadstats.operators.pairs import keyed_weights, pair_totals, spread_pair_totals
 from roadstats.operators.ranking import (
     arg_max,
     dense_rank_band,
@@ -32,6 +32,7 @@ __all__ = [
     "number_rows",
     "pair_totals",
     "rows_with_top_values",
+    "spread_pair_totals",
     "top_k",
     "top_per_group_with_ties",
     "top_values",

@@ -73,3 +73,19 @@ def pair_totals(
     if by:
         return joined.groupBy(*by).agg(total.cast("bigint").alias(name))
     return joined.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias(name))
+
+
+def spread_pair_totals(
+    weights: DataFrame, labelled: DataFrame, key: str, by: str, name: str = "pair_count", salts: int = 16
+) -> DataFrame:
+    """:func:`pair_totals` of one selective side and one large side that is shuffled once, as it is.
+
+    ``weights`` comes from :func:`keyed_weights` without group columns and has few keys, as
+    after a narrow filter.  Each of its rows is repeated for every salt, and the rows of
+    ``labelled`` are dealt to the salts by the task that read them, so a key that holds a
+    large share of them is joined by many tasks.  NULL keys never match.
+    """
+    weight = next(c for c in weights.columns if c != key)
+    repeated = weights.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    rows = labelled.where(F.col(key).isNotNull()).select(key, by, (F.spark_partition_id() % salts).alias("_salt"))
+    return rows.join(repeated, [key, "_salt"]).groupBy(by).agg(F.sum(weight).cast("bigint").alias(name))

@@ -34,6 +34,7 @@ from roadstats.operators import (
     number_rows,
     pair_totals,
     rows_with_top_values,
+    spread_pair_totals,
     top_k,
     top_per_group_with_ties,
 )
@@ -48,8 +49,12 @@ def top_pair_groups(sides: list[DataFrame], by: str, measure: str, k: int) -> Da
 
     Columns ``position``, ``by``, ``measure``; ties go to the smaller value, NULL last.
     """
-    pairs = pair_totals(sides, KEY, [by], measure)
-    return top_k(pairs, descending_then_key(measure, by), k).select("position", by, measure)
+    return top_groups(pair_totals(sides, KEY, [by], measure), by, measure, k)
+
+
+def top_groups(totals: DataFrame, by: str, measure: str, k: int) -> DataFrame:
+    """The ``k`` largest groups: ``position``, ``by``, ``measure``; ties go to the smaller value, NULL last."""
+    return top_k(totals, descending_then_key(measure, by), k).select("position", by, measure)
 
 
 def count_rows(df: DataFrame, name: str = "crash_count") -> DataFrame:
@@ -92,11 +97,8 @@ def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5)
         & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
     )
     vehicles = units.where(F.col("VEH_MAKE_ID") != "NA")
-    return top_pair_groups(
-        [keyed_weights(drivers, KEY, name="drivers"),
-         keyed_weights(vehicles, KEY, ["VEH_MAKE_ID"], name="vehicles")],
-        "VEH_MAKE_ID", "pair_count", k,
-    )
+    pairs = spread_pair_totals(keyed_weights(drivers, KEY, name="drivers"), vehicles, KEY, "VEH_MAKE_ID")
+    return top_groups(pairs, "VEH_MAKE_ID", "pair_count", k)
 
 
 # --- analysis 4 -------------------------------------------------------------
@@ -199,11 +201,8 @@ def top_zips_alcohol(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFr
         contains_text("CONTRIB_FACTR_1_ID", "ALCOHOL") | contains_text("CONTRIB_FACTR_2_ID", "ALCOHOL")
     )
     zipped = persons.where(F.col("DRVR_ZIP").isNotNull())
-    return top_pair_groups(
-        [keyed_weights(alcohol, KEY, name="vehicles"),
-         keyed_weights(zipped, KEY, ["DRVR_ZIP"], name="persons")],
-        "DRVR_ZIP", "pair_count", k,
-    )
+    pairs = spread_pair_totals(keyed_weights(alcohol, KEY, name="vehicles"), zipped, KEY, "DRVR_ZIP")
+    return top_groups(pairs, "DRVR_ZIP", "pair_count", k)
 
 
 # --- analysis 9 -------------------------------------------------------------
@@ -450,9 +449,11 @@ def crash_toll_history(persons: DataFrame) -> DataFrame:
     """
     killed = F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))
     hurt = killed | F.coalesce(F.col("TOT_INJRY_CNT") > 0, F.lit(False))
-    reports = persons.where(~_unlinked() & F.col("RPT_TS").isNotNull()).groupBy(*PERSON_KEY, "RPT_TS").agg(
-        F.max(killed.cast("int")).alias("killed"), F.max(hurt.cast("int")).alias("hurt")
-    )
+    known = persons.where(~_unlinked() & F.col("RPT_TS").isNotNull()).select(
+        *PERSON_KEY, "RPT_TS", killed.cast("int").alias("killed"), hurt.cast("int").alias("hurt"))
+    # Without the unlinked rows no crash is large: dealt out by crash once, the rows stay where they are.
+    reports = known.repartition(KEY).groupBy(*PERSON_KEY, "RPT_TS").agg(
+        F.max("killed").alias("killed"), F.max("hurt").alias("hurt"))
     person = Window.partitionBy(*PERSON_KEY).orderBy("RPT_TS")
     changes = reports.select(
         KEY, "RPT_TS", *[(F.col(c) - F.lag(c, 1, 0).over(person)).alias(c) for c in ("killed", "hurt")]

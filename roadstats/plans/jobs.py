@@ -29,8 +29,6 @@ from roadstats.plans.reports import (
     compare_reports,
     latest_reports,
     new_run_id,
-    read_report,
-    read_run,
     write_report,
     write_reports,
     write_scalar_report,
@@ -78,13 +76,13 @@ def run_crash_analyses(
     One Spark job computes every analysis and writes all reports (see
     :func:`write_reports`).  From then on :func:`latest_reports` returns them
     in place of earlier ones.  An analysis that fails stops the run.  Returns
-    the result lines of the written reports, read back in one scan and
+    the result lines of the current reports, read back in one scan and
     without headings: ``analysis``, ``position`` (from 1), ``line``.
     """
     numbers = list(analyses)
-    run = write_reports(all_report_lines(tables, numbers), out, len(numbers))
+    write_reports(all_report_lines(tables, numbers), out, len(numbers))
     spark = next(iter(tables.values())).sparkSession
-    return read_run(spark, run).where(F.col("position") >= 1)
+    return latest_reports(spark, out).where((F.col("position") >= 1) & F.col("analysis").isin(numbers))
 
 
 def run_analysis(tables: Mapping[str, DataFrame], n: int, out: str) -> DataFrame:
@@ -97,8 +95,12 @@ def run_analysis(tables: Mapping[str, DataFrame], n: int, out: str) -> DataFrame
     spark = next(iter(tables.values())).sparkSession
     if n not in HEADINGS:
         return spark.createDataFrame([], LINES_SCHEMA)
-    path = write_report(analysis_lines(n, tables), HEADINGS[n], out, n)
-    return read_report(spark, path).where(F.col("position") >= 1)
+    write_report(analysis_lines(n, tables), HEADINGS[n], out, n)
+    return _current_report(spark, out, n).where(F.col("position") >= 1)
+
+
+def _current_report(spark: SparkSession, out: str, n: int) -> DataFrame:
+    return latest_reports(spark, out).where(F.col("analysis") == n).select("position", "line")
 
 
 def crash_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,15 +122,15 @@ def motorcycle_crash_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write analysis 2 as a one-line labelled report and read it back (``line``)."""
     units = read_crash_tables(spark, folder, ["crash_units"])["crash_units"]
     out = shared_folder(spark, "labelled", hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16])
-    path = write_scalar_report(A.motorcycle_crashes(units), "crash_count", HEADINGS[2], out, 2)
-    return read_report(spark, path).select("line")
+    write_scalar_report(A.motorcycle_crashes(units), "crash_count", HEADINGS[2], out, 2)
+    return _current_report(spark, out, 2).select("line")
 
 
 def speeding_makes_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write analysis 10 with its heading and read it back (``position`` 0 is the heading)."""
     tables = read_crash_tables(spark, folder, ["crash_charges", "crash_persons", "crash_units"])
-    path = write_report(analysis_lines(10, tables), HEADINGS[10], report_folder(spark, folder), 10)
-    return read_report(spark, path)
+    write_report(analysis_lines(10, tables), HEADINGS[10], report_folder(spark, folder), 10)
+    return _current_report(spark, report_folder(spark, folder), 10)
 
 
 # --- single analyses on the tables of a folder ------------------------------

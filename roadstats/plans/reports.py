@@ -253,21 +253,23 @@ def latest_reports(spark: SparkSession, out: str) -> DataFrame:
     """The current reports of the report folder ``out``: ``analysis``, ``position``, ``line``.
 
     For each analysis, the lines of the newest run that holds a report for it;
-    no rows when ``out`` holds no report yet.
+    no rows when ``out`` holds no report yet.  The runs are told apart by their
+    file names, and only the newest reports are read.
     """
     try:
-        files = _report_files(spark, f"{out.rstrip('/')}/run=*/analysis=*")
+        # The content column isn't selected, so Spark lists these files without opening them.
+        files = spark.read.format("binaryFile").load(f"{out.rstrip('/')}/run=*/analysis=*").select("path")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         # Spark checks the paths when the read is declared: nothing written yet.
         return spark.createDataFrame([], "analysis int, position int, line string")
-    newest = F.max("run").over(Window.partitionBy("analysis"))
-    return (
-        files.withColumn("_newest", newest)
-        .where(F.col("run") == F.col("_newest"))
-        .select("analysis", "position", "line")
-    )
+    newest = files.select(
+        F.regexp_extract("path", r"run=([^/]+)/", 1).alias("run"),
+        F.regexp_extract("path", r"analysis=(-?\d+)/", 1).cast("int").alias("analysis"),
+    ).groupBy("analysis").agg(F.max("run").alias("run"))
+    paths = [report_path(out, r["run"], r["analysis"]) for r in newest.collect()]
+    return _report_files(spark, paths).select("analysis", "position", "line")
 
 
 def compare_reports(published: DataFrame, present: DataFrame) -> DataFrame:

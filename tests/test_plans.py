@@ -60,8 +60,8 @@ def test_top_lists_are_broadcast(spark):
 @pytest.mark.parametrize("name", ["top_makes_fatal_no_airbag", "top_zips_alcohol", "body_style_ethnicity_pairs"])
 def test_large_inputs_join_reduced_sides_by_shuffle(spark, name):
     # With broadcasting off, as when the reduced sides outgrow the threshold,
-    # each side of the pair join is a final aggregate (one row per crash and
-    # label) feeding a sort-merge join.
+    # at least one side of the pair join is a final aggregate (one row per crash
+    # or per crash and label) feeding a sort-merge join.
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -111,3 +111,19 @@ def test_vehicle_casualties_shuffle_records_once_by_crash(spark, name):
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert len([e for e in exchanges if "CRASH_ID" in e]) == 1, exchanges
     assert "Join" not in text
+
+
+@pytest.mark.parametrize("name, exchanges_by_crash", [
+    # The selective side is counted by crash and repeated over the salts; the labelled side moves once.
+    ("top_makes_fatal_no_airbag", 3), ("top_zips_alcohol", 3),
+    ("crash_toll_history", 1),
+])
+def test_large_tables_are_shuffled_once(spark, name, exchanges_by_crash):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(getattr(jobs, name)(spark, table_folder("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(CRASH_ID")]
+    assert len(exchanges) == exchanges_by_crash, exchanges
