@@ -86,11 +86,9 @@ def crash_export_audit(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
         found = {f: F.count_if(F.array_contains("findings", f)) for f in FINDINGS}
         if name not in RECORD_KEYS:
             found["outdated"] = F.lit(None).cast("bigint")
-        rows = table.agg(F.count("*").alias("table_rows")).select(F.lit(name).alias("table_name"), "table_rows")
-        counts.append(rows.join(
-            spark.read.parquet(path).agg(
-                *[found[f].alias(f"{f}_rows") for f in FINDINGS], F.count("*").alias("flagged_rows"))
-            .select(F.lit(name).alias("table_name"), "*"), "table_name"))
+        counts.append(spark.read.parquet(path).agg(
+            *[found[f].alias(f"{f}_rows") for f in FINDINGS], F.count("*").alias("flagged_rows")
+        ).select(F.lit(name).alias("table_name"), table.agg(F.count("*")).scalar().alias("table_rows"), "*"))
     result = counts[0]
     for count in counts[1:]:
         result = result.unionByName(count)
