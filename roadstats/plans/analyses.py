@@ -84,6 +84,16 @@ def motorcycle_crashes(units: DataFrame) -> DataFrame:
 
 
 # --- analysis 3 -------------------------------------------------------------
+def fatal_drivers_and_vehicles(units: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that analysis 3 pairs: dead drivers whose airbag did not deploy, and vehicles of a named make."""
+    drivers = persons.where(
+        (F.col("PRSN_TYPE_ID") == "DRIVER")
+        & (F.col("DEATH_CNT") > 0)
+        & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
+    )
+    return drivers, units.where(F.col("VEH_MAKE_ID") != "NA")
+
+
 def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` makes by pairs of a vehicle and a dead driver whose airbag did not deploy.
 
@@ -91,12 +101,7 @@ def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5)
     style; makes that are NULL or ``NA`` are left out.  Columns ``position``,
     ``VEH_MAKE_ID``, ``pair_count``; ties go to the smaller make.
     """
-    drivers = persons.where(
-        (F.col("PRSN_TYPE_ID") == "DRIVER")
-        & (F.col("DEATH_CNT") > 0)
-        & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
-    )
-    vehicles = units.where(F.col("VEH_MAKE_ID") != "NA")
+    drivers, vehicles = fatal_drivers_and_vehicles(units, persons)
     pairs = spread_pair_totals(keyed_weights(drivers, KEY, name="drivers"), vehicles, KEY, "VEH_MAKE_ID")
     return top_groups(pairs, "VEH_MAKE_ID", "pair_count", k)
 
@@ -190,6 +195,14 @@ def top_ethnicity_per_body_style(persons: DataFrame, units: DataFrame) -> DataFr
 
 
 # --- analysis 8 -------------------------------------------------------------
+def alcohol_vehicles_and_drivers(persons: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that analysis 8 pairs: vehicles with an ``ALCOHOL`` factor, and persons with a ZIP."""
+    alcohol = units.where(
+        contains_text("CONTRIB_FACTR_1_ID", "ALCOHOL") | contains_text("CONTRIB_FACTR_2_ID", "ALCOHOL")
+    )
+    return alcohol, persons.where(F.col("DRVR_ZIP").isNotNull())
+
+
 def top_zips_alcohol(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` driver ZIPs by pairs with a vehicle whose factors mention ``ALCOHOL``.
 
@@ -197,10 +210,7 @@ def top_zips_alcohol(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFr
     block it).  The person need not be that vehicle's driver, and ZIPs are
     exact text.  Columns ``position``, ``DRVR_ZIP``, ``pair_count``.
     """
-    alcohol = units.where(
-        contains_text("CONTRIB_FACTR_1_ID", "ALCOHOL") | contains_text("CONTRIB_FACTR_2_ID", "ALCOHOL")
-    )
-    zipped = persons.where(F.col("DRVR_ZIP").isNotNull())
+    alcohol, zipped = alcohol_vehicles_and_drivers(persons, units)
     pairs = spread_pair_totals(keyed_weights(alcohol, KEY, name="vehicles"), zipped, KEY, "DRVR_ZIP")
     return top_groups(pairs, "DRVR_ZIP", "pair_count", k)
 
@@ -238,9 +248,10 @@ def insured_high_damage_crashes(units: DataFrame, damages: DataFrame) -> DataFra
 
 
 # --- analysis 10 ------------------------------------------------------------
-def _speeding_sides(
-    charges: DataFrame, persons: DataFrame, units: DataFrame, colours: int | None, states: int | None
+def speeding_sides(
+    charges: DataFrame, persons: DataFrame, units: DataFrame, colours: int | None = 10, states: int | None = 25
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that analysis 10 combines: speeding charges, licensed persons and vehicles of common colours."""
     speeding = speeding_charges(charges)
     people, vehicles = persons, units
     if states is not None:
@@ -267,7 +278,7 @@ def top_makes_speeding(
     Both lists rank the unfiltered tables by rows.  Columns ``position``,
     ``VEH_MAKE_ID`` (NULL is a make, ordered last among ties), ``make_count``.
     """
-    speeding, people, vehicles = _speeding_sides(charges, persons, units, colours, states)
+    speeding, people, vehicles = speeding_sides(charges, persons, units, colours, states)
     return top_pair_groups(
         [keyed_weights(speeding, KEY, name="charges"),
          keyed_weights(people, KEY, name="persons"),
@@ -389,7 +400,7 @@ def current_unit_records(units: DataFrame) -> DataFrame:
     return _current_records(units, UNIT_KEY)
 
 
-def _utc_month(ts: str) -> Column:
+def utc_month(ts: str) -> Column:
     # The UTC calendar month of a timestamp, whatever the session time zone:
     # whole days since 1970-01-01 (floored, in exact integer arithmetic).
     micros = f"unix_micros(`{ts}`)"
@@ -406,7 +417,7 @@ def _revisions(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     )
     linked = ~_unlinked()
     days = F.expr(f"(unix_micros(`last`) - unix_micros(`first`)) div {_DAY_MICROS}")
-    return per_record.groupBy(_utc_month("first").alias("first_report_month")).agg(
+    return per_record.groupBy(utc_month("first").alias("first_report_month")).agg(
         F.lit(table).alias("table_name"),
         F.count(F.when(linked, 1)).cast("bigint").alias("records"),
         F.sum(F.when(linked, F.col("copies")).otherwise(0)).cast("bigint").alias("record_rows"),
@@ -434,18 +445,14 @@ def record_revision_profile(persons: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def crash_toll_history(persons: DataFrame) -> DataFrame:
-    """The killed and hurt persons of every crash as they were known at any time.
-
-    One row per crash and unbroken period of the same toll: ``CRASH_ID``,
-    ``valid_from``, ``valid_to`` (NULL for the present toll), ``killed_persons``
-    and ``hurt_persons`` (the killed included).  A person counts from the first
-    report on, as the rows of the latest report so far say: killed if any has a
-    death, hurt if any has an injury or a death.  Unlinked rows and rows without
-    a report time take no part.
+def toll_changes(persons: DataFrame) -> DataFrame:
+    """What each report time changed in its crash's toll.
 
-    Each report becomes the change it makes to its crash's toll, and the changes
-    are summed in order of time, so no state of a crash is ever rebuilt.
+    One row per crash and report time: ``CRASH_ID``, ``RPT_TS``, ``killed`` and
+    ``hurt`` (the killed included), both as differences to the toll before.  A
+    person counts from the first report on, as the rows of the latest report so
+    far say: killed if any has a death, hurt if any has an injury or a death.
+    Unlinked rows and rows without a report time take no part.
     """
     killed = F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))
     hurt = killed | F.coalesce(F.col("TOT_INJRY_CNT") > 0, F.lit(False))
@@ -455,12 +462,23 @@ def crash_toll_history(persons: DataFrame) -> DataFrame:
     reports = known.repartition(KEY).groupBy(*PERSON_KEY, "RPT_TS").agg(
         F.max("killed").alias("killed"), F.max("hurt").alias("hurt"))
     person = Window.partitionBy(*PERSON_KEY).orderBy("RPT_TS")
-    changes = reports.select(
+    return reports.select(
         KEY, "RPT_TS", *[(F.col(c) - F.lag(c, 1, 0).over(person)).alias(c) for c in ("killed", "hurt")]
     ).groupBy(KEY, "RPT_TS").agg(F.sum("killed").alias("killed"), F.sum("hurt").alias("hurt"))
+
+
+def crash_toll_history(persons: DataFrame) -> DataFrame:
+    """The killed and hurt persons of every crash as they were known at any time.
+
+    One row per crash and unbroken period of the same toll: ``CRASH_ID``,
+    ``valid_from``, ``valid_to`` (NULL for the present toll), ``killed_persons``
+    and ``hurt_persons`` (the killed included).  The changes that reports made
+    (see :func:`toll_changes`) are summed in order of time, so no state of a
+    crash is ever rebuilt.
+    """
     crash = Window.partitionBy(KEY).orderBy("RPT_TS")
     first = F.row_number().over(crash) == 1
-    so_far = changes.withColumn("starts", first | (F.col("killed") != 0) | (F.col("hurt") != 0)).select(
+    so_far = toll_changes(persons).withColumn("starts", first | (F.col("killed") != 0) | (F.col("hurt") != 0)).select(
         KEY, "RPT_TS", "starts", *[F.sum(c).over(crash).alias(c) for c in ("killed", "hurt")]
     )
     return so_far.where("starts").select(

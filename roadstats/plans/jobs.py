@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.plans import analyses as A
-from roadstats.plans import audit, risk
+from roadstats.plans import audit, forecast, risk
 from roadstats.plans.reports import (
     ANALYSES,
     HEADINGS,
@@ -33,7 +33,15 @@ from roadstats.plans.reports import (
     write_reports,
     write_scalar_report,
 )
-from roadstats.sources import CRASH_TABLES, TABLE_COLUMNS, read_crash_csv, read_crash_tables, tables_as_of
+from roadstats.sources import (
+    CRASH_TABLES,
+    TABLE_COLUMNS,
+    read_crash_csv,
+    read_crash_tables,
+    register_tables,
+    tables_as_of,
+)
+from roadstats.sources.damaged import damage_counts, damaged_records, good_rows, sort_out_csv
 from roadstats.streaming import stage_csv_export
 
 
@@ -301,6 +309,23 @@ def injury_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return risk.injury_odds_ratios(*_t(spark, folder, "crash_persons", "crash_units"))
 
 
+def speed_excess_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.speed_excess_casualties(*_t(spark, folder, "crash_charges", "crash_persons"))
+
+
+def public_casualty_release(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.public_casualty_release(*_t(spark, folder, "crash_persons"))
+
+
+def toll_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's final toll as expected when the reports were published, and as known today."""
+    return forecast.toll_forecast(*_t(spark, folder, "crash_persons"), PUBLISHED.date())
+
+
+def top_five_stability(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.top_five_stability(*_t(spark, folder, "crash_persons", "crash_units", "crash_charges"))
+
+
 def crash_export_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the doubtful rows of each table and write them out for review, as a new run."""
     out = shared_folder(spark, "audits", hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16], f"run={new_run_id()}")
@@ -336,6 +361,24 @@ def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return staged
 
 
+def load_damaged_export(
+    spark: SparkSession, paths: Mapping[str, str], out: str, multiline: bool = False
+) -> DataFrame:
+    """Load a CSV export with damaged records: good rows as tables, the others set aside for repair.
+
+    ``paths`` maps table names to CSV folders and ``out`` must be new.  The good
+    rows are registered as views under the tables' names, and every damaged
+    record is written to ``<out>/damaged_records`` as it was read, with its table
+    and what is wrong with it.  Returns the counts of both (see
+    :func:`damage_counts`).
+    """
+    base = out.rstrip("/")
+    sorted_out = {name: sort_out_csv(spark, path, name, f"{base}/{name}", multiline) for name, path in paths.items()}
+    damaged_records(sorted_out).write.mode("errorifexists").parquet(f"{base}/damaged_records")
+    register_tables({name: good_rows(df) for name, df in sorted_out.items()})
+    return damage_counts(sorted_out)
+
+
 def run_crash_analyses_from_csv(
     spark: SparkSession,
     paths: Mapping[str, str],

@@ -130,6 +130,35 @@ def make_injury_ratios(persons: DataFrame, units: DataFrame) -> DataFrame:
     ).withColumn("injury_ratio", F.try_divide("harmed_vehicles", "expected_vehicles"))
 
 
+# --- speed --------------------------------------------------------------------
+#: An excess over the speed limit, as in '12 MPH OVER'; no letter or digit touches the number or the words.
+EXCESS = r"(?i)(?<![\p{L}\p{Nd}])([0-9]{1,3}) +MPH +OVER(?![\p{L}\p{Nd}])"
+
+
+def speed_excess_casualties(charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """How often people are hurt, by how far over the limit a charged driver went.
+
+    The excess is read from the typed charge texts, and a crash has the greatest
+    that any of its charges states; crashes without one take no part.  One row
+    per ``excess_mph``: ``crashes``, the ``persons`` in them whatever their
+    vehicle, ``hurt_persons`` (the killed included) and ``killed_persons`` by
+    each person's latest report, and ``hurt_share`` (NULL without persons).
+    """
+    stated = F.array_max(F.regexp_extract_all("CHARGE", F.lit(EXCESS), 1).cast("array<int>"))
+    excess = _linked(charges).select(KEY, stated.alias("excess_mph")).where("excess_mph IS NOT NULL").groupBy(KEY).agg(
+        F.max("excess_mph").alias("excess_mph"))
+    reports = _linked(persons).select(
+        *PERSON_KEY, F.lit(True).alias("person"), _age().alias("age"),
+        _positive("TOT_INJRY_CNT", "DEATH_CNT").alias("hurt"), _positive("DEATH_CNT").alias("killed"))
+    people = excess.join(reports, KEY, "left").groupBy("excess_mph", *PERSON_KEY, "person").agg(
+        *[_latest_any(flag).alias(flag) for flag in ("hurt", "killed")])
+    crashes = people.groupBy("excess_mph", KEY).agg(
+        F.count("person").alias("persons"), F.count_if("hurt").alias("hurt_persons"), F.count_if("killed").alias("killed_persons"))
+    return crashes.groupBy("excess_mph").agg(
+        F.count("*").alias("crashes"), *[F.sum(c).alias(c) for c in ("persons", "hurt_persons", "killed_persons")]
+    ).withColumn("hurt_share", F.try_divide("hurt_persons", "persons"))
+
+
 # --- contributing factors -----------------------------------------------------
 def crash_factors(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Every crash with vehicles: ``CRASH_ID``, its sorted distinct ``factors`` and whether it was ``fatal``.
@@ -197,6 +226,12 @@ def deadly_factor_combinations(
 ATTRIBUTES = ["PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_AIRBAG_ID", "VEH_BODY_STYL_ID"]
 
 
+def current_cases(persons: DataFrame) -> DataFrame:
+    """Each different row of a person's latest report, dealt out by vehicle; unlinked rows are left out."""
+    newest = F.rank().over(Window.partitionBy(*PERSON_KEY).orderBy(F.col("RPT_TS").desc_nulls_last()))
+    return _linked(persons).repartition(*UNIT_KEY).withColumn("newest", newest).where("newest = 1").drop("newest").distinct()
+
+
 def person_cases(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Persons by the four ``ATTRIBUTES``: ``persons`` and ``hurt_persons`` of every combination.
 
@@ -205,10 +240,8 @@ def person_cases(persons: DataFrame, units: DataFrame) -> DataFrame:
     """
     style = _linked(units).select(*UNIT_KEY, _age().alias("age"), "VEH_BODY_STYL_ID").groupBy(*UNIT_KEY).agg(
         _latest_text("VEH_BODY_STYL_ID").alias("VEH_BODY_STYL_ID"))
-    newest = F.rank().over(Window.partitionBy(*PERSON_KEY).orderBy(F.col("RPT_TS").desc_nulls_last()))
-    current = _linked(persons).repartition(*UNIT_KEY).withColumn("newest", newest).where("newest = 1").distinct()
     hurt = _positive("TOT_INJRY_CNT", "DEATH_CNT")
-    return current.join(style, UNIT_KEY, "left").groupBy(*ATTRIBUTES).agg(
+    return current_cases(persons).join(style, UNIT_KEY, "left").groupBy(*ATTRIBUTES).agg(
         F.count("*").alias("persons"), F.count_if(hurt).alias("hurt_persons"))
 
 
@@ -252,3 +285,32 @@ def injury_odds_ratios(persons: DataFrame, units: DataFrame, penalty: float = 0.
     return values.join(F.broadcast(fitted), ["attribute", "value"]).select(
         "attribute", F.when(F.col("value") != "-", F.substring("value", 2, 2**31 - 1)).alias("value"),
         "persons", "hurt_persons", F.exp("coefficient").alias("odds_ratio"))
+
+
+# --- figures for the public ---------------------------------------------------
+def public_casualty_release(persons: DataFrame, least: int = 10) -> DataFrame:
+    """Casualties by role, gender, ethnicity and ZIP area, without any group of fewer than ``least`` persons.
+
+    Each different row of a person's latest report is a person.  A group is
+    published by five-digit ZIP if it is large enough; the persons left over are
+    grouped by the first three digits, and those still left, with all who have
+    no valid ZIP, without an area.  What remains too small is withheld, so nobody
+    counts twice.  Columns: the three labels (exact text, NULL a value),
+    ``zip_area`` (five digits, three, or NULL), ``persons``, ``hurt_persons``
+    (the killed included) and ``killed_persons``.
+
+    Persons are counted once, by the finest groups; the wider ones add up those
+    counts.
+    """
+    labels = ["PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_ETHNICITY_ID"]
+    figures = ["persons", "hurt_persons", "killed_persons"]
+    area = F.when(F.col("DRVR_ZIP").rlike(r"^[0-9]{5}(-[0-9]{4})?\z"), F.substring("DRVR_ZIP", 1, 5))
+    finest = current_cases(persons).groupBy(*labels, area.alias("zip")).agg(
+        F.count("*").alias("persons"),
+        F.count_if(_positive("TOT_INJRY_CNT", "DEATH_CNT")).alias("hurt_persons"),
+        F.count_if(_positive("DEATH_CNT")).alias("killed_persons"))
+    wide = F.substring("zip", 1, 3)
+    left_over = F.sum(F.when(F.col("persons") < least, F.col("persons"))).over(Window.partitionBy(*labels, wide))
+    placed = finest.withColumn("left_over", left_over).withColumn(
+        "zip_area", F.when(F.col("persons") >= least, F.col("zip")).when(F.col("left_over") >= least, wide))
+    return placed.groupBy(*labels, "zip_area").agg(*[F.sum(c).alias(c) for c in figures]).where(F.col("persons") >= least)

@@ -31,8 +31,9 @@ _NULL_MARKER = "\u0000"
 # The file source skips files this much older than the newest it has seen.
 _NO_FILE_IS_OLDER = "100000d"
 
-_TEXT_OPTIONS = {
+TEXT_OPTIONS = {
     "header": "true",
+    "nullValue": _NULL_MARKER,
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -48,9 +49,8 @@ def read_csv_as_text(spark: SparkSession, path: str, multiline: bool = False) ->
     price of one task per file.
     """
     return (
-        spark.read.options(**_TEXT_OPTIONS)
+        spark.read.options(**TEXT_OPTIONS)
         .option("inferSchema", "false")
-        .option("nullValue", _NULL_MARKER)
         .option("multiLine", "true" if multiline else "false")
         .csv(path)
     )
@@ -74,9 +74,8 @@ def read_csv_text_stream(
     schema = StructType([StructField(c, StringType()) for c in header])
     reader = (
         spark.readStream.schema(schema)
-        .options(**_TEXT_OPTIONS)
+        .options(**TEXT_OPTIONS)
         .option("enforceSchema", "false")
-        .option("nullValue", _NULL_MARKER)
         .option("maxFileAge", _NO_FILE_IS_OLDER)
     )
     if files_per_batch is not None:
@@ -104,4 +103,4 @@ def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
     Inference is eager: Spark scans the data once for types before the
     DataFrame is returned.  An empty field reads as NULL.
     """
-    return spark.read.options(**_TEXT_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**TEXT_OPTIONS).option("nullValue", "").option("inferSchema", "true").csv(path)

@@ -21,8 +21,8 @@ from tests.conftest import table_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
-#: These add up fractions, whose last digits depend on the order.
-SUMS_OF_FRACTIONS = {"make_injury_ratios"}
+#: These add up or multiply fractions, whose last digits depend on the order.
+SUMS_OF_FRACTIONS = {"make_injury_ratios", "toll_forecast"}
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
