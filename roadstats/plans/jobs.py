@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +36,13 @@ from roadstats.plans.reports import (
 )
 from roadstats.sources import (
     CRASH_TABLES,
-    TABLE_COLUMNS,
     read_crash_csv,
     read_crash_tables,
     register_tables,
     tables_as_of,
 )
 from roadstats.sources.damaged import damage_counts, damaged_records, good_rows, sort_out_csv
+from roadstats.sources.tables import check_columns, table_path
 from roadstats.streaming import stage_csv_export
 
 
@@ -62,16 +63,13 @@ def report_folder(spark: SparkSession, folder: str) -> str:
 
 
 def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Open all six crash tables and check that each has its known columns.
+    """Open all six crash tables and check that each has the columns the analyses read.
 
-    The two licence tables are loaded and checked with the rest although no
-    analysis reads them.
+    The two licence tables are loaded with the rest although no analysis reads them.
     """
     tables = read_crash_tables(spark, folder, CRASH_TABLES)
     for name, df in tables.items():
-        missing = [c for c, _ in TABLE_COLUMNS[name] if c not in df.columns]
-        if missing:
-            raise ValueError(f"{name}: missing columns {missing}")
+        check_columns(df, name)
     return tables
 
 
@@ -347,18 +345,48 @@ def report_restatements(spark: SparkSession, folder: str, published: datetime =
 
 
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet under ``<folder>/<table>`` and open the written copies.
+    """Write each table as Parquet to ``<folder>/<table>.parquet`` and open the written copies.
 
-    ``folder`` must be new; nothing is replaced.  The copies are typed,
-    columnar tables: later reads take only the columns they need.
+    ``folder`` must be new; nothing is replaced.  Later reads of the copies take
+    only the columns they need, and the jobs that open a folder of tables can
+    open this one.
     """
     spark = next(iter(tables.values())).sparkSession
-    staged = {}
     for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        staged[name] = spark.read.parquet(path)
-    return staged
+        df.write.mode("errorifexists").parquet(table_path(folder, name))
+    return read_crash_tables(spark, folder, tables)
+
+
+def _export_version(spark: SparkSession, paths: Mapping[str, str]) -> str:
+    """A digest of an export's files: which table they hold, their names, sizes and dates."""
+    digest = hashlib.sha1()
+    for name in sorted(paths):
+        # The content column isn't selected, so Spark lists these files without opening them.
+        files = spark.read.format("binaryFile").load(paths[name])
+        digest.update(repr((name, *files.agg(
+            F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())).encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def staged_export(spark: SparkSession, paths: Mapping[str, str], staging: str, multiline: bool = False) -> str:
+    """The folder of a typed Parquet copy of a CSV export, written now unless the same files have one.
+
+    Copies are told apart by the export's files (names, sizes and dates).  A
+    note is written after the last table, so a copy that was cut short is never
+    taken for a whole one.
+    """
+    base = f"{staging.rstrip('/')}/export={_export_version(spark, paths)}-{'multiline' if multiline else 'lines'}"
+    try:
+        notes = spark.read.format("binaryFile").load(f"{base}/run=*/complete")
+        run = notes.select(F.max(F.regexp_extract("path", r"/run=([^/]+)/complete/", 1))).first()[0]
+        return f"{base}/run={run}"
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    folder = f"{base}/run={new_run_id()}"
+    stage_tables(read_crash_csv(spark, paths, multiline), folder)
+    spark.range(1).write.parquet(f"{folder}/complete")
+    return folder
 
 
 def load_damaged_export(
@@ -392,17 +420,17 @@ def run_crash_analyses_from_csv(
     The ten analyses scan the person table nine times and the vehicle table
     ten times; over CSV each scan would parse the whole text again.  With
     ``stage`` (the default) each table is parsed once and written as typed
-    Parquet under ``<out>/_staged/run=<id>``, and the analyses read those
-    copies.  The staged copy is kept: it is the export in columnar form,
-    ready for :func:`crash_analysis_run`-style runs, and may be removed by
-    the folder's owner.
+    Parquet under ``<out>/_staged``, and the analyses read that copy.  It is
+    kept: another run over the same files reads it again, and so can
+    :func:`crash_analysis_run`, given its folder (see :func:`staged_export`).
     """
     missing = [n for n in CRASH_TABLES if n not in paths]
     if missing:
         raise ValueError(f"no CSV path for {missing}")
-    tables = read_crash_csv(spark, paths, multiline)
     if stage:
-        tables = stage_tables(tables, f"{out.rstrip('/')}/_staged/run={new_run_id()}")
+        tables = load_tables(spark, staged_export(spark, paths, f"{out.rstrip('/')}/_staged", multiline))
+    else:
+        tables = read_crash_csv(spark, paths, multiline)
     return run_crash_analyses(tables, out)
 
 

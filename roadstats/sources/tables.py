@@ -117,6 +117,15 @@ def _typed(column: str, spark_type: str) -> Column:
     return F.expr(f"try_cast(`{column}` AS {spark_type})").alias(column)
 
 
+def check_columns(df: DataFrame, table: str) -> None:
+    """Raise an error if ``df`` lacks a column of ``table`` that one of the ten analyses reads."""
+    if table in _UNANALYSED_TABLES:
+        return
+    missing = [c for c, _ in TABLE_COLUMNS[table] if c not in df.columns and c not in _OPTIONAL_COLUMNS]
+    if missing:
+        raise ValueError(f"{table}: missing columns {missing}")
+
+
 def typed_by_name(df: DataFrame, table: str) -> DataFrame:
     """Give the known columns of ``table`` their types, matched by name.
 
@@ -125,12 +134,9 @@ def typed_by_name(df: DataFrame, table: str) -> DataFrame:
     columns are kept as they are.  A missing column is an error if one of the
     ten analyses reads it; otherwise the result lacks it too.
     """
+    check_columns(df, table)
     known = dict(TABLE_COLUMNS[table])
-    missing = [c for c in known if c not in df.columns]
-    needed = [c for c in missing if c not in _OPTIONAL_COLUMNS and table not in _UNANALYSED_TABLES]
-    if needed:
-        raise ValueError(f"{table}: missing columns {needed}")
-    typed = [_typed(c, known[c]) for c in known if c not in missing]
+    typed = [_typed(c, known[c]) for c in known if c in df.columns]
     extra = [F.col(f"`{c}`") for c in df.columns if c not in known]
     return df.select(*typed, *extra)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from roadstats.sources import csv_scan_infer, read_crash_csv, register_tables
@@ -104,7 +105,7 @@ def test_column_profile_counts_non_null_values(spark, tmp_path):
 
 
 def test_whole_run_from_csv_stages_once_and_matches_parquet(spark, tmp_path):
-    from roadstats.plans.jobs import run_crash_analyses, run_crash_analyses_from_csv
+    from roadstats.plans.jobs import crash_analysis_run, run_crash_analyses, run_crash_analyses_from_csv
     from roadstats.sources import CRASH_TABLES, read_crash_tables
     from tests.conftest import table_folder
 
@@ -115,7 +116,28 @@ def test_whole_run_from_csv_stages_once_and_matches_parquet(spark, tmp_path):
         df.write.options(header="true", escape='"').csv(paths[name])
     out = str(tmp_path / "reports")
     from_csv = sorted(rows(run_crash_analyses_from_csv(spark, paths, out)))
-    staged = os.listdir(f"{out}/_staged")
-    assert len(staged) == 1 and sorted(os.listdir(f"{out}/_staged/{staged[0]}")) == sorted(CRASH_TABLES)
+    copies = glob.glob(f"{out}/_staged/*/run=*")
+    assert len(copies) == 1
+    assert sorted(os.listdir(copies[0])) == ["complete", *sorted(f"{name}.parquet" for name in CRASH_TABLES)]
+    # The same files aren't copied again, and the copy is a folder of tables like any other.
+    assert sorted(rows(run_crash_analyses_from_csv(spark, paths, out))) == from_csv
+    assert glob.glob(f"{out}/_staged/*/run=*") == copies
+    assert sorted(rows(crash_analysis_run(spark, copies[0]))) == from_csv
     unstaged = sorted(rows(run_crash_analyses_from_csv(spark, paths, out, stage=False)))
     assert from_csv == unstaged == sorted(rows(run_crash_analyses(tables, str(tmp_path / "direct"))))
+
+
+def test_a_changed_or_unfinished_copy_is_not_used(spark, tmp_path):
+    from roadstats.plans.jobs import staged_export
+
+    path, staging = write(str(tmp_path), "persons", PERSONS_CSV), str(tmp_path / "staged")
+    first = staged_export(spark, {"crash_persons": path}, staging)
+    assert staged_export(spark, {"crash_persons": path}, staging) == first
+    os.rename(f"{first}/complete", f"{first}/incomplete")
+    second = staged_export(spark, {"crash_persons": path}, staging)
+    assert second != first
+    with open(path if os.path.isfile(path) else glob.glob(f"{path}/*")[0], "a") as file:
+        file.write(PERSONS_CSV.splitlines()[1] + "\n")
+    third = staged_export(spark, {"crash_persons": path}, staging)
+    counts = [spark.read.parquet(f"{folder}/crash_persons.parquet").count() for folder in (second, third)]
+    assert counts[1] == counts[0] + 1

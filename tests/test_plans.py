@@ -24,6 +24,7 @@ LAZY_JOBS = [
     "restriction_charge_rates", "endorsement_charge_rates", "casualties_by_body_style",
     "crash_summaries", "charges_per_person_type", "crash_toll_history", "citations_in_several_crashes",
     "collision_partner_casualties", "make_injury_ratios", "report_restatements",
+    "speed_excess_casualties", "public_casualty_release", "top_five_stability",
 ]
 
 
