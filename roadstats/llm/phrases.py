@@ -34,6 +34,10 @@ RANKED, TILE = 4096, 1024
 SPARSE = 16
 #: Pairs that a task holds before it counts them.
 PAIRS_AT_ONCE = 1_000_000
+#: Named phrases that a task holds before it hands on their counts.
+NAMES_AT_ONCE = 500_000
+#: Tasks that rank the phrases of one group before the best of each are ranked together.
+RANKING_TASKS = 64
 #: Texts that are split into words together.
 BLOCK_BYTES, ROWS_AT_ONCE = 1 << 22, 1000
 #: log2 of the most bits in the filter of frequent phrases (64 MB). More phrases make it less selective, never wrong.
@@ -223,6 +227,12 @@ def name_phrases(texts: DataFrame, levels: Sequence[Frequent]) -> DataFrame:
     ``levels`` has the frequent phrases of one word, of two and so on. A phrase of no words counts
     all words of its group.
     """
+    def counted(seen: dict[tuple[str, int, int], int], names: dict[tuple[str, int, int], bytes]) -> pa.RecordBatch:
+        groups, sizes, _ = zip(*seen)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(groups), pa.array([names[key].decode() for key in seen]), pa.array(sizes), pa.array(list(seen.values()))],
+            names=["group", "phrase", "words", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[str, int, int], int] = {}
         names: dict[tuple[str, int, int], bytes] = {}
@@ -241,11 +251,11 @@ def name_phrases(texts: DataFrame, levels: Sequence[Frequent]) -> DataFrame:
                     if key not in names:
                         names[key] = b" ".join(known[i] for i in places[place:place + size])
                     seen[key] = seen.get(key, 0) + n
+                if len(seen) >= NAMES_AT_ONCE:
+                    yield counted(seen, names)
+                    seen, names = {}, {}
         if seen:
-            groups, sizes, _ = zip(*seen)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(groups), pa.array([names[key].decode() for key in seen]), pa.array(sizes), pa.array(list(seen.values()))],
-                names=["group", "phrase", "words", "count"])
+            yield counted(seen, names)
 
     named = texts.mapInArrow(count, "group string, phrase string, words long, count long")
     return named.groupBy("group", "phrase", "words").agg(F.sum("count").alias("count"))
@@ -272,6 +282,20 @@ def _parts(cut: Column) -> tuple[Column, Column]:
     return F.concat_ws(" ", F.slice(words, F.lit(1), cut)), F.concat_ws(" ", F.slice(words, cut + 1, F.size(words)))
 
 
+def best_of_groups(scored: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` phrases of every group with their ``rank``.
+
+    A group may hold most phrases, so it is dealt to several tasks, and only the first ``top``
+    of each task's share are ranked together.
+    """
+    order = [F.desc("best.score"), F.desc("a"), F.col("phrase")]
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_TASKS))
+    for part in (["group", share], ["group"]):
+        place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+        scored = scored.withColumn("rank", place).where(F.col("rank") <= top)
+    return scored
+
+
 def find_collocations(documents: DataFrame, text_column: str = "text", group_column: str = "lang",
                       max_words: int = 5, min_count: int = 100, top: int = 2000, no_group: str = "und") -> DataFrame:
     """The ``top`` phrases of every group whose words stand together more often than chance would bring them.
@@ -310,6 +334,5 @@ def find_collocations(documents: DataFrame, text_column: str = "text", group_col
         .join(broadcast_if_small(totals), "group")
         .withColumn("score", score)
         .groupBy("group", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")))
-    order = Window.partitionBy("group").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+    return best_of_groups(scored, top).select(
         F.col("group").alias(group_column), F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")

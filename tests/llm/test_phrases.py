@@ -51,6 +51,7 @@ def test_small_rows_with_long_repeats_and_odd_texts(spark, monkeypatch):
     # Small tiles and blocks, so that dense tiles, sorted pairs and several blocks all occur.
     monkeypatch.setattr(phrases, "TILE", 4)
     monkeypatch.setattr(phrases, "RANKED", 8)
+    monkeypatch.setattr(phrases, "NAMES_AT_ONCE", 20)
     chance = random.Random(5)
     words = ["a", "b", "A", "é", "x-1", "c", "c", " ", "dd", "\x00"]
     rows = [(chance.choice(["en", None, "und"]), "".join(chance.choice(words) + chance.choice([" ", " ", "\t", ", ", "\r\n"]) for _ in range(40)))
