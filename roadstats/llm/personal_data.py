@@ -125,18 +125,25 @@ class PersonalDataModel:
         Of overlapping spans that the model adds, the likeliest stays; none overlaps a proven one.
         """
         proven = [proven_spans(text) for text in texts]
+        found = [[(*span, 1.0) for span in spans] for spans in proven]
         open_kinds = {kind for kind, threshold in self.thresholds.items() if threshold <= 1}
+        if not open_kinds:
+            return found
+        # Characters that a span covers are marked, so a text with very many spans takes linear time.
+        covered = [bytearray(len(text)) for text in texts]
+        for marks, spans in zip(covered, proven):
+            for _, start, end in spans:
+                marks[start:end] = b"\1" * (end - start)
         doubtful = [
-            (i, span) for i, text in enumerate(texts) if open_kinds for span in candidate_spans(text)
-            if span[0] in open_kinds and not any(span[1] < end and start < span[2] for _, start, end in proven[i])]
-        found = [[(*span, 1.0) for span in spans] for spans in proven]
+            (i, span) for i, text in enumerate(texts) for span in candidate_spans(text)
+            if span[0] in open_kinds and covered[i].find(1, span[1], span[2]) < 0]
         if doubtful:
             chance = self.probabilities(np.array([span_features(texts[i], span) for i, span in doubtful]))
             for place in np.argsort(-chance, kind="stable"):
                 i, (kind, start, end) = doubtful[place]
-                free = all(other[2] <= start or end <= other[1] for other in found[i])
-                if chance[place] >= self.thresholds[kind] and free:
+                if chance[place] >= self.thresholds[kind] and covered[i].find(1, start, end) < 0:
                     found[i].append((kind, start, end, float(chance[place])))
+                    covered[i][start:end] = b"\1" * (end - start)
         return [sorted(spans, key=lambda span: (KINDS.index(span[0]), *span[1:])) for spans in found]
 
 
