@@ -13,6 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: A table of up to this many values (about 50 MB with its index) is sent to every executor.
 BROADCAST_VALUES = 2_000_000
+#: Bytes of text that take the room of one value.
+VALUE_BYTES = 24
 
 
 def lower_ascii(text: Column) -> Column:
@@ -45,9 +47,14 @@ def broadcast_if_small(df: DataFrame, array: str | None = None, max_values: int
     """Ask for a broadcast of ``df`` when it has at most ``max_values`` values, else leave it to a shuffled join.
 
     The elements of ``array``, a column of varying length, count as values of their
-    own. ``df`` is counted, so pass a table whose lineage is cut.
+    own, and long texts as several. ``df`` is counted, so pass a table whose lineage is cut.
     """
+    types = dict(df.dtypes)
+    texts = [F.col(c) for c, kind in types.items() if kind == "string"]
     values = F.count("*") * len(df.columns)
     if array:
         values = values + F.coalesce(F.sum(F.size(array)), F.lit(0))
+        texts += [F.array_join(array, "")] if types[array] == "array<string>" else []
+    for text in texts:
+        values = values + F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) / VALUE_BYTES
     return F.broadcast(df) if df.agg(values).first()[0] <= max_values else df

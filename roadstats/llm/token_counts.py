@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,16 +50,16 @@ def _offsets(tokenizer, text: str, shift: int) -> list[tuple[int, int]]:
 def splice_point(text: str, left: list[tuple[int, int]], right: list[tuple[int, int]], start: int, end: int) -> int | None:
     """A character in the overlap ``start`` to ``end`` at which both encodings may be joined, or None.
 
-    It lies between a letter or digit and a single space followed by a letter, where
-    the tokenizer always splits the text before it merges anything, and both encodings
-    have the same tokens in the overlap's middle half around it.
+    It lies between a letter and a space, line end or punctuation mark, where the tokenizer
+    always splits the text before it merges anything, and both encodings have the same tokens
+    in the overlap's middle half around it. Texts written without blanks have such places, too.
     """
     low, high = start + (end - start) // 4, end - (end - start) // 4
     middle = [t for t in left if low <= t[0] and t[1] <= high]
     if not middle or middle != [t for t in right if low <= t[0] and t[1] <= high]:
         return None
     for a, _ in middle[len(middle) // 2:]:
-        if text[a] == " " and text[a - 1].isalnum() and text[a + 1:a + 2].isalpha():
+        if text[a - 1].isalpha() and (text[a] == "\n" or unicodedata.category(text[a])[0] in "PZ"):
             return a
     return None
 

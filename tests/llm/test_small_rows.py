@@ -17,6 +17,7 @@ from roadstats.llm.html_extraction import extract_main_text, main_text
 from roadstats.llm.line_dedup import remove_boilerplate
 from roadstats.llm.mixing import mix_sources, take_copies
 from roadstats.llm.quality import fit_quality_model, quality_score
+from roadstats.llm.shared import broadcast_if_small
 from roadstats.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from roadstats.llm.substring_dedup import remove_repeated_passages
 from roadstats.llm.token_counts import count_tokens, token_counts
@@ -140,6 +141,31 @@ def test_huge_texts_have_as_many_tokens_in_chunks():
         assert count_tokens(tokenizer, text, chunk=1000, overlap=60) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_huge_texts_without_blanks_are_spliced():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        characters = 0
+
+        def encode(self, text, add_special_tokens):
+            self.characters += len(text)
+            return tokenizer.encode(text, add_special_tokens=add_special_tokens)
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    chance, counting = random.Random(8), Counting()
+    text = "".join("".join(chance.choice("天地玄黄宇宙洪荒日月盈昃") for _ in range(chance.randint(3, 20))) + "，" for _ in range(3000))
+    assert count_tokens(counting, text, chunk=1000, overlap=200) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert counting.characters < 2 * len(text)
+
+
+def test_long_texts_count_as_several_values_of_a_broadcast(spark):
+    short = spark.createDataFrame([("a", ["b"])], "name string, words array<string>")
+    assert broadcast_if_small(short, "words", max_values=10) is not short
+    for row in (("a" * 1000, ["b"]), ("a", ["b" * 1000])):
+        long = spark.createDataFrame([row], short.schema)
+        assert broadcast_if_small(long, "words", max_values=10) is long
+
+
 def test_rules_are_mined_from_labelled_urls(spark):
     labelled = [(f"http://site{i % 7}.org/casino/{i}", True) for i in range(60)]
     labelled += [(f"http://site{i % 7}.org/news/{i}", i % 10 == 0) for i in range(60)]
