@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import html
 import os
+import re
 
 import pytest
 
@@ -41,6 +43,25 @@ def test_simhash_components(spark, folder):
         k: (f"{value:016x}", groups[k]) for k, value in prints.items()}
 
 
+def test_page_main_text(spark, folder):
+    """An article is a heading and the text of the document that its URL numbers."""
+    documents = dict(texts(spark, folder))
+    found = {r.page_id: r for r in queries.page_main_text(spark, folder).collect()}
+    pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
+    assert len(found) == len(pages)
+    compared = 0
+    for page in pages:
+        number = re.search(r"://[^/?#]*/[^?#]*?(\d+)", page.url or "")
+        text = documents.get(int(number.group(1))) if number else None
+        if page.html and text is not None:
+            heading = html.unescape(re.search("<h1>(.*?)</h1>", page.html).group(1))
+            blocks = [" ".join(line.split()) for line in (heading, *text.split("\n"))]
+            expected = "\n".join(block for block in blocks if block)
+            assert (found[page.page_id].text, found[page.page_id].n_chars) == (expected, len(expected))
+            compared += 1
+    assert compared > 0.9 * len(pages)
+
+
 def test_repeated_passages(spark, folder):
     expected = brute_force.words_left(texts(spark, folder))
     found = queries.repeated_passages(spark, folder).collect()
