@@ -15,7 +15,8 @@ of ``files_per_batch`` files, each committed on its own.
 
 A file is known by its name.  One that changes after it was staged can't be
 staged again without repeating its rows, so the next call fails and names it;
-corrected files need new names.
+corrected files need new names.  A file that arrives while a call runs may be
+staged by that call, but is watched for changes only from the next one on.
 
 Layout under ``staging``: ``<table>.parquet`` (readable with
 ``sources.read_crash_tables``), ``_checkpoints/<table>`` and ``_files/<table>``

@@ -541,3 +541,17 @@ def test_citations_in_several_crashes(spark):
         {"CRASH_ID": 6, "CITATION_NBR": None, "CHARGE": "DWI"},
     ])
     assert rows(A.citations_in_several_crashes(c)) == [("C1", 3, 4, 1, 7)]
+
+
+def test_units_in_top_colours_keeps_repeats_and_a_missing_colour_only_takes_a_place(spark):
+    colours = [None, None, None, "RED", "RED", "BLU", "BLU", "WHI", "blu"]
+    u = units(spark, [{"CRASH_ID": i, "VEH_COLOR_ID": c} for i, c in enumerate(colours)] + [{"CRASH_ID": 5, "VEH_COLOR_ID": "BLU"}])
+    assert sorted(rows(A.units_in_top_colours(u, 2))) == [(5, 1, "BLU"), (5, 1, "BLU"), (6, 1, "BLU")]
+    assert len(rows(A.units_in_top_colours(u, 3))) == 5
+    assert rows(A.units_in_top_colours(u.limit(0))) == []
+
+
+def test_top_charge_texts_are_exact_and_ties_go_to_the_smaller_text(spark):
+    texts = ["SPEEDING", "SPEEDING ", "SPEEDING", "DWI", "DWI", None, None, None, "speeding", ""]
+    c = charges(spark, [{"CRASH_ID": 1, "CHARGE": text} for text in texts])
+    assert rows(A.top_charge_texts(c, 4)) == [(1, None, 3), (2, "DWI", 2), (3, "SPEEDING", 2), (4, "", 1)]
