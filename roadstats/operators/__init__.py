@@ -2,6 +2,7 @@
 
 from roadstats.operators.aggregate import (
     count_distinct_keys,
+    deal_by_key,
     distinct_keys,
     group_count,
     label_rollup,
@@ -22,6 +23,7 @@ __all__ = [
     "arg_max",
     "count_distinct_keys",
     "cut_lineage",
+    "deal_by_key",
     "dense_rank_band",
     "distinct_keys",
     "group_count",

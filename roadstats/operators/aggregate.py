@@ -1,15 +1,20 @@
 """Distinct keys and grouped counts.
 
-All of these aggregate in two steps (a partial hash aggregate before the
+The counts aggregate in two steps (a partial hash aggregate before the
 shuffle, a final one after), so a key that holds a large share of the rows is
 collapsed inside each map task before anything moves.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that :func:`deal_by_key` gives to a task, on average.
+ROWS_PER_TASK = 1_000_000
+
 
 def distinct_keys(df: DataFrame, *keys: str) -> DataFrame:
     """The distinct values of ``keys``; a NULL key survives as one row."""
@@ -31,20 +36,31 @@ def group_count(df: DataFrame, by: str | list[str], name: str = "n") -> DataFram
     return df.groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
+def deal_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys``, over more tasks the more rows it has.
+
+    For groupings and windows that sort whole rows: a task then needs the same
+    memory however large the table is.  There are never fewer tasks than
+    ``spark.sql.shuffle.partitions``.  The rows are counted first, so pass a table
+    that is cheap to count, and keys that no large share of the rows has in common.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, math.ceil(df.count() / ROWS_PER_TASK)), *keys)
+
+
 def latest_versions(df: DataFrame, keys: list[str], version: str = "RPT_TS") -> DataFrame:
     """One row per ``keys``: the version with the largest ``version`` value.
 
     Repeated rows collapse into one.  Two different rows with the same
     ``version`` are told apart by the remaining columns in table order, the
     larger value winning and NULL counting as smallest, so the choice never
-    depends on row order or partitioning.  Taking the maximum of one struct
-    is an ordinary aggregate: it is combined map-side before the shuffle, so
-    a key repeated many times costs one row per map task.  (A struct maximum
-    runs as a sort-based aggregate; the sort is per map task, never global.)
+    depends on row order or partitioning.  The maximum of a struct is found by
+    sorting, so the rows are dealt out by key before (see :func:`deal_by_key`):
+    no task sorts more of them when the table grows.
     """
     rest = [c for c in df.columns if c not in keys and c != version]
     latest = F.max(F.struct(version, *rest)).alias("_latest")
-    picked = df.groupBy(*keys).agg(latest)
+    picked = deal_by_key(df, *keys).groupBy(*keys).agg(latest)
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version, *rest]]).select(
         *df.columns
     )

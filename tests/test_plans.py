@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from roadstats.operators import aggregate, latest_versions
 from roadstats.plans import jobs
 from tests.conftest import table_folder
 
@@ -128,3 +129,12 @@ def test_large_tables_are_shuffled_once(spark, name, exchanges_by_crash):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(CRASH_ID")]
     assert len(exchanges) == exchanges_by_crash, exchanges
+
+
+def test_latest_versions_sort_no_more_rows_per_task_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "ROWS_PER_TASK", 50)
+    for rows, tasks in [(400, 8), (2000, 40)]:
+        table = spark.range(rows).selectExpr("id AS k", "id % 7 AS v", "id AS RPT_TS")
+        found = latest_versions(table, ["k"])
+        assert found.rdd.getNumPartitions() == tasks
+        assert found.count() == rows
