@@ -1,7 +1,7 @@
 """The crash analyses, as lazy DataFrames.
 
-Each function takes the tables it reads and returns a DataFrame; nothing runs
-until the caller acts on it.  All text tests are exact and case-sensitive.
+Each function takes the tables it reads and returns a DataFrame; nothing but a
+count of rows (see ``operators.deal_by_key``) runs until the caller acts on it.  All text tests are exact and case-sensitive.
 Repeated rows, corrected versions and the placeholder crash id (which collects
 records that could not be linked) all take part unmerged, as in the source
 data.
@@ -24,6 +24,7 @@ from roadstats.functions import contains_text, whole_number, whole_number_above
 from roadstats.operators import (
     arg_max,
     count_distinct_keys,
+    deal_by_key,
     dense_rank_band,
     distinct_keys,
     group_count,
@@ -459,7 +460,7 @@ def toll_changes(persons: DataFrame) -> DataFrame:
     known = persons.where(~_unlinked() & F.col("RPT_TS").isNotNull()).select(
         *PERSON_KEY, "RPT_TS", killed.cast("int").alias("killed"), hurt.cast("int").alias("hurt"))
     # Without the unlinked rows no crash is large: dealt out by crash once, the rows stay where they are.
-    reports = known.repartition(KEY).groupBy(*PERSON_KEY, "RPT_TS").agg(
+    reports = deal_by_key(known, KEY).groupBy(*PERSON_KEY, "RPT_TS").agg(
         F.max("killed").alias("killed"), F.max("hurt").alias("hurt"))
     person = Window.partitionBy(*PERSON_KEY).orderBy("RPT_TS")
     return reports.select(

@@ -9,8 +9,10 @@ import io
 import pytest
 
 from roadstats.operators import aggregate, latest_versions
+from roadstats.plans import analyses as A
 from roadstats.plans import jobs
 from tests.conftest import table_folder
+from tests.rows import persons
 
 LAZY_JOBS = [
     "male_fatality_crashes", "motorcycle_crashes", "top_makes_fatal_no_airbag",
@@ -138,3 +140,10 @@ def test_latest_versions_sort_no_more_rows_per_task_in_a_larger_table(spark, mon
         found = latest_versions(table, ["k"])
         assert found.rdd.getNumPartitions() == tasks
         assert found.count() == rows
+
+
+def test_toll_history_sorts_no_more_rows_per_task_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "ROWS_PER_TASK", 50)
+    for rows, tasks in [(400, 8), (2000, 40)]:
+        reports = persons(spark, [{"CRASH_ID": n} for n in range(rows)])
+        assert A.crash_toll_history(reports).rdd.getNumPartitions() == tasks
