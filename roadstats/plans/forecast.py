@@ -68,6 +68,10 @@ def toll_forecast(persons: DataFrame, cutoff: date) -> DataFrame:
 
 
 # --- chance -------------------------------------------------------------------
+#: Resamples whose totals are summed side by side.
+AT_ONCE = 8
+
+
 def _crash_pairs(analysis: int, label: str, sides: Sequence[DataFrame]) -> DataFrame:
     """Per crash and ``label``, the pairs or triples of ``sides``; the last side holds the label."""
     linked = [side.where(F.col(A.KEY) != UNLINKED_CRASH_ID) for side in sides]
@@ -122,15 +126,18 @@ def top_five_stability(
         _crash_pairs(10, "VEH_MAKE_ID", A.speeding_sides(charges, persons, units)),
     ])
 
-    # Few rows become many here, so they are dealt to all tasks first, in blocks of resamples.
+    # Few rows mean much work here, so they are dealt to all tasks first, a frequent label to several of them. A row
+    # then adds to the totals of several resamples at once, which saves most of the time.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    block = 100
-    dealt = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1), F.lit(block)))).repartition(
-        tasks, A.KEY, "block")
-    last = F.least(F.col("block") + block, F.lit(resamples)) - 1
-    drawn = dealt.withColumn("resample", F.explode(F.sequence("block", last))).withColumn(
-        "bits", F.xxhash64(A.KEY, "resample")).withColumn("times", _times_drawn("bits")).where("times > 0")
-    totals = drawn.groupBy("analysis", "resample", "label").agg(F.sum(F.col("pairs") * F.col("times")).alias("total"))
+    dealt = pairs.repartition(tasks, "analysis", "label", F.pmod(A.KEY, F.lit(16)))
+    blocks = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1), F.lit(AT_ONCE))))
+    drawn = blocks.select("analysis", "label", "block", "pairs", *[
+        F.xxhash64(A.KEY, F.col("block") + i).alias(f"bits{i}") for i in range(AT_ONCE)])
+    summed = drawn.groupBy("analysis", "label", "block").agg(*[
+        F.sum(F.col("pairs") * _times_drawn(f"bits{i}")).alias(f"total{i}") for i in range(AT_ONCE)])
+    totals = summed.select("analysis", "label", F.explode(F.array(*[
+        F.struct((F.col("block") + i).alias("resample"), F.col(f"total{i}").alias("total")) for i in range(AT_ONCE)
+    ])).alias("drawn")).select("analysis", "label", "drawn.*").where((F.col("total") > 0) & (F.col("resample") < resamples))
     place = F.row_number().over(
         Window.partitionBy("analysis", "resample").orderBy(*descending_then_key("total", "label")))
     kept = totals.withColumn("place", place).where(F.col("place") <= k).groupBy("analysis", "label").agg(

@@ -147,3 +147,10 @@ def test_toll_history_sorts_no_more_rows_per_task_in_a_larger_table(spark, monke
     for rows, tasks in [(400, 8), (2000, 40)]:
         reports = persons(spark, [{"CRASH_ID": n} for n in range(rows)])
         assert A.crash_toll_history(reports).rdd.getNumPartitions() == tasks
+
+
+def test_resamples_are_summed_several_at_once(spark):
+    # A crash's pairs become a row for each block of resamples, not for each resample.
+    text = plan(jobs.top_five_stability(spark, table_folder("sf0.001")))
+    keys = [line for line in text.splitlines() if line.startswith("Keys") and "label" in line and "analysis" in line]
+    assert any("block" in k for k in keys) and len([k for k in keys if "resample" in k]) == 0, keys
