@@ -7,7 +7,8 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from roadstats.plans import forecast, risk
+from roadstats.operators import aggregate
+from roadstats.plans import analyses, forecast, risk
 from roadstats.sources.tables import UNLINKED_CRASH_ID
 from tests.rows import charges, persons, units
 
@@ -39,6 +40,13 @@ def test_young_months_grow_as_older_ones_did(spark):
     assert rows(forecast.toll_forecast(persons(spark, []), date(2021, 4, 1))) == []
 
 
+def test_forecast_follows_changes_in_more_tasks_when_there_are_more_reports(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "ROWS_PER_TASK", 50)
+    p = persons(spark, [{"CRASH_ID": n, "TOT_INJRY_CNT": 1, "RPT_TS": datetime(2021, 1, 15)} for n in range(1000)])
+    assert analyses.toll_changes(p).rdd.getNumPartitions() == 20
+    assert rows(forecast.toll_forecast(p, date(2021, 2, 1))) == [(date(2021, 1, 1), 1000, 1000.0, 1000, 0, 0.0, 0)]
+
+
 def test_small_groups_are_widened_or_withheld(spark):
     zips = ["75001"] * 3 + ["75002-1234", "75003"] + ["80001"] + [None, "7500", "75001\n"]
     p = persons(spark, [{"CRASH_ID": n, "DRVR_ZIP": z, "DEATH_CNT": n % 2} for n, z in enumerate(zips)])
