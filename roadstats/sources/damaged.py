@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from roadstats.sources.csv import TEXT_OPTIONS, read_csv_as_text
 from roadstats.sources.tables import typed_by_name
@@ -38,22 +38,34 @@ def sort_out_csv(spark: SparkSession, path: str, table: str, out: str, multiline
         .option("columnNameOfCorruptRecord", "_record")
         .csv(path)
     )
+    judged = judge_records(read, {c: types[c] for c in columns})
+    judged.write.mode("errorifexists").partitionBy("damage").parquet(out)
+    return spark.read.schema(judged.schema).parquet(out)
+
+
+def judge_records(read: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """The columns of ``types`` with ``damage`` and ``record``, from what Spark's reader made of a CSV file.
+
+    ``read`` also has ``_record``, the text of each record that the reader doubts.
+    """
     # Spark's reader keeps the text of each record that it doubts.  Those few are taken apart again, because it also
     # doubts a quoted empty number and a number beside blanks.
-    fields = F.from_csv("_record", ", ".join(f"`{c}` string" for c in columns), TEXT_OPTIONS)
+    fields = F.from_csv("_record", ", ".join(f"`{c}` string" for c in types), TEXT_OPTIONS)
     doubted = F.col("_record").isNotNull()
-    values = {c: F.when(doubted, F.col(f"_fields.`{c}`").try_cast(types[c])).otherwise(F.col(f"`{c}`")) for c in columns}
+    values = {c: F.when(doubted, F.col(f"_fields.`{c}`").try_cast(types[c])).otherwise(F.col(f"`{c}`")) for c in types}
     unreadable = reduce(lambda a, b: a | b, [
-        (F.coalesce(F.col(f"_fields.`{c}`"), F.lit("")) != "") & values[c].isNull() for c in columns])
-    found = F.length(F.regexp_replace("_record", r'"[^"]*"|[^,]', "")) + 1
+        (F.coalesce(F.col(f"_fields.`{c}`"), F.lit("")) != "") & F.col(f"`{c}`").isNull() for c in types])
+    found = F.col("_found")
     damage = (
-        F.when(~doubted, _GOOD).when(found > len(columns), DAMAGES[0]).when(found < len(columns), DAMAGES[1])
+        F.when(~doubted, _GOOD).when(found > len(types), DAMAGES[0]).when(found < len(types), DAMAGES[1])
         .when(unreadable, DAMAGES[2]).otherwise(_GOOD)
     )
-    judged = read.withColumn("_fields", fields).select(
-        *[values[c].alias(c) for c in columns], damage.alias("damage"), F.when(damage != _GOOD, F.col("_record")).alias("record"))
-    judged.write.mode("errorifexists").partitionBy("damage").parquet(out)
-    return spark.read.schema(judged.schema).parquet(out)
+    # Step by step, so that nothing is worked out again wherever it is used.
+    commas = F.regexp_replace("_record", r'"[^"]*"|[^,"]+|"', "")
+    return read.withColumn("_fields", fields).select(
+        "_record", "_fields", (F.length(commas) + 1).alias("_found"), *[values[c].alias(c) for c in types]
+    ).withColumn("damage", damage).select(
+        *[f"`{c}`" for c in types], "damage", F.when(F.col("damage") != _GOOD, F.col("_record")).alias("record"))
 
 
 def good_rows(sorted_out: DataFrame) -> DataFrame:

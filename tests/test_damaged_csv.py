@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.sql.types import IntegerType
+
 from roadstats.plans import jobs
+from roadstats.sources.damaged import judge_records
+from tests.test_plans import plan
 
 #: Made-up charge records, some of them damaged on purpose.
 RECORDS = [
@@ -45,3 +49,10 @@ def test_damaged_records_are_set_aside(spark, out_dir):
 def test_an_export_without_records_loads(spark, out_dir):
     assert [tuple(r) for r in load(spark, out_dir, [])] == [("crash_charges", 0, 0, 0, 0)]
     assert spark.table("crash_charges").count() == 0
+
+
+def test_doubted_records_are_searched_once(spark):
+    read = spark.range(3).selectExpr("int(id) AS A", "int(id) AS B", "concat(id, ',X') AS _record")
+    judged = judge_records(read, {"A": IntegerType(), "B": IntegerType()})
+    assert plan(judged).count("regexp_replace(") == 1
+    assert {tuple(r) for r in judged.collect()} == {(n, None, "unreadable_value", f"{n},X") for n in range(3)}
